@@ -10,8 +10,10 @@ Jobs that also write results put them in a fresh folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payscope.plans import retention, rfm, spend, trends
+from payscope.plans import customers, distribution, quality, retention, rfm, spend, trends
+from payscope.sources import ingest
 from payscope.sources import lookup as lookups
 from payscope.sources.tables import PaymentTables, enrich
 from payscope.session import new_work_dir
@@ -228,3 +230,125 @@ def rfm_code_transition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows()))
+
+
+
+
+# ---- data quality and ingestion -------------------------------------------------
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_transaction_ids(_tables(spark, data_dir).facts_by_year())
+
+
+def latest_transaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve repeated ids, write the result clustered by transaction_id, return it."""
+    resolved = quality.latest_transaction_status(_tables(spark, data_dir).stacked())
+    path = new_work_dir(spark, "latest_transactions")
+    quality.write_keyed_table(resolved, path, "transaction_id", _write_buckets(spark))
+    return spark.read.parquet(path)
+
+
+def late_arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arriving_rows(_tables(spark, data_dir).facts_by_year())
+
+
+def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.unknown_dimension_keys(t.facts_by_year(), t.scenario, t.status)
+
+
+def dimension_label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.dimension_label_anomalies(t.scenario, t.status)
+
+
+def segment_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.segment_lookup_conflicts(_tables(spark, data_dir).segment_scores, spark.range)
+
+
+def suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.suspect_amounts(_tables(spark, data_dir).facts_by_year())
+
+
+def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.validate_transactions(t.facts_by_year(), t.scenario, t.status, t.years)
+
+
+def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.scenario_coverage(t.stacked(), t.scenario)
+
+
+def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both yearly tables into one year-partitioned table and return it."""
+    path = new_work_dir(spark, "transactions")
+    ingest.load_transactions(_tables(spark, data_dir).facts_by_year(), path)
+    return ingest.read_transactions(spark, path)
+
+
+def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows into clean and quarantined tables; return the quarantined rows."""
+    base = new_work_dir(spark, "quarantine")
+    ingest.write_quarantine(
+        _tables(spark, data_dir).facts_by_year(), f"{base}/clean", f"{base}/quarantined"
+    )
+    bad = spark.read.parquet(f"{base}/quarantined")
+    return bad.select(
+        "transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount",
+        "transaction_time", F.col("source_year").cast("int"), "reasons",
+    )
+
+
+def _write_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# ---- customers and distributions ------------------------------------------------
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.customer_profile(t.stacked(), t.scenario)
+
+
+def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.customer_category_spend(t.stacked(), t.scenario)
+
+
+def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.churned_customers(t.fact(2019), t.fact(2020))
+
+
+def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rolling_spend(_tables(spark, data_dir).stacked())
+
+
+def payment_retry_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.payment_retry_success(_tables(spark, data_dir).stacked())
+
+
+def acquisition_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return customers.acquisition_scenarios(t.stacked(), t.scenario)
+
+
+def median_amount_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return distribution.median_amount_by_subcategory(t.stacked(), t.scenario)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return distribution.approx_amount_quantiles(t.stacked(), t.scenario)
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.approx_monthly_active_customers(_tables(spark, data_dir).stacked())
+
+
+def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distribution.approx_heavy_customers(_tables(spark, data_dir).stacked())
