@@ -130,3 +130,17 @@ def enrich(fact: DataFrame, scenario: DataFrame, status: DataFrame | None = None
 def scenario_ids_where(scenario: DataFrame, condition) -> DataFrame:
     """Scenario ids satisfying a label condition, for semi-joins before a distinct."""
     return scenario.filter(condition).select("scenario_id")
+
+
+ENRICH_TRANSACTIONS_SQL = """
+SELECT f.transaction_id, f.customer_id, f.scenario_id, f.status_id, f.charged_amount, f.transaction_time,
+       f.source_year, s.transaction_type, s.category, s.sub_category, st.status_description
+FROM (SELECT *, 2019 AS source_year FROM fact_transaction_2019
+      UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+LEFT JOIN dim_scenario s ON f.scenario_id = s.scenario_id
+LEFT JOIN dim_status st ON f.status_id = st.status_id
+"""
+
+UNION_DISTINCT_TRANSACTIONS_SQL = """
+SELECT * FROM fact_transaction_2019 UNION SELECT * FROM fact_transaction_2020
+"""
