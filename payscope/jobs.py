@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.plans import customers, distribution, quality, retention, rfm, spend, trends
+from payscope.plans import (
+    customers,
+    distribution,
+    incremental,
+    models,
+    publish,
+    quality,
+    retention,
+    rfm,
+    spend,
+    trends,
+)
+from payscope.streaming import jobs as streams
 from payscope.sources import ingest
 from payscope.sources import lookup as lookups
 from payscope.sources.tables import PaymentTables, enrich
@@ -352,3 +364,62 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.approx_heavy_customers(_tables(spark, data_dir).stacked())
+
+
+# ---- streaming and incremental ------------------------------------------------------
+
+
+def stream_monthly_billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming trend over the folder's fact files until caught up; return the result table."""
+    t = _tables(spark, data_dir)
+    base = new_work_dir(spark, "stream_billing_trend")
+    streams.start_monthly_billing_trend(
+        spark, data_dir, t.scenario, f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    return streams.read_monthly_billing_trend(spark, f"{base}/result")
+
+
+def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "stream_customer_spend")
+    for q in streams.start_customer_spend(spark, data_dir, f"{base}/result", f"{base}/checkpoint"):
+        q.awaitTermination()
+    return streams.read_customer_spend(spark, f"{base}/result")
+
+
+def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "stream_hourly_status")
+    streams.start_hourly_status_counts(
+        spark, data_dir, f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    return streams.read_hourly_status_counts(spark, f"{base}/result")
+
+
+def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every monthly batch of delivered rows into a customer RFM table; return it."""
+    base = new_work_dir(spark, "customer_rfm")
+    for key, batch in incremental.monthly_batches(_tables(spark, data_dir).stacked()):
+        incremental.merge_batch(spark, base, batch, key)
+    return incremental.read_customer_rfm(spark, base)
+
+
+# ---- models and publishing --------------------------------------------------------------
+
+
+def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rfm_kmeans_clusters(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows()))
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return models.churn_propensity(models.churn_features(t.fact(2019), t.fact(2020)))
+
+
+def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return models.monthly_volume_forecast(t.stacked(), t.scenario)
+
+
+def publish_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven core analyses to folders under the work folder; list them."""
+    out = new_work_dir(spark, "published")
+    return publish.publish_analysis_results(spark, _tables(spark, data_dir), out)
