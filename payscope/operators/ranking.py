@@ -140,8 +140,8 @@ def with_positions(
     position_col: str = "position",
     size_col: str | None = None,
     weight_col: str | None = None,
-    rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
+    rows_per_range: int | None = None,
+    max_ranges: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within its ``group_by`` group.
 
@@ -150,48 +150,68 @@ def with_positions(
     position becomes the running total of the weights up to and including the
     row. ``size_col`` receives the group's row count (or weight total).
     The input is read several times; callers should persist expensive inputs.
+    Inputs smaller than one range are ranked in a single task.
     """
     group_by = list(group_by)
     keys = [asc(g) for g in group_by] + list(order)
     keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys)))
     template = keyed.schema["_key"].dataType
 
+    rows_per_range = rows_per_range or ROWS_PER_RANGE
+    max_ranges = max_ranges or MAX_RANGES
     n = keyed.count()
     ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
     splits = _choose_splits(keyed, n, ranges)
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
 
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    group_eq = group_by
-    counts = ranged.groupBy("_range", *group_eq).agg(F.sum(weight).alias("_count"))
-    earlier = Window.partitionBy(*group_eq).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        "_range",
-        *group_eq,
-        F.coalesce(F.sum("_count").over(earlier), F.lit(0).cast("long")).alias("_offset"),
-        F.sum("_count").over(Window.partitionBy(*group_eq)).alias("_size"),
-    )
-    if offsets.count() <= OFFSETS_BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
-
-    inside = Window.partitionBy("_range", *group_eq).orderBy("_key")
+    inside = Window.partitionBy("_range", *group_by).orderBy("_key")
     if weight_col:
         local = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     else:
         local = F.row_number().over(inside).cast("long")
     ranked = ranged.withColumn("_local", local)
 
-    cond = [ranked["_range"] == offsets["_range"]] + [
-        ranked[g].eqNullSafe(offsets[g]) for g in group_eq
-    ]
-    joined = ranked.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
-    out = joined.select(
-        *[ranked[c] for c in df.columns],
-        (offsets["_offset"] + ranked["_local"]).alias(position_col),
-        offsets["_size"].alias("_size"),
-    )
+    if not group_by:
+        # At most ``ranges`` counts: turn them into literal offsets, no join needed.
+        totals = dict(
+            (r["_range"], r["_count"] or 0)
+            for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_count")).collect()
+        )
+        offsets, running = [], 0
+        for i in range(len(splits) + 1):
+            offsets.append(running)
+            running += totals.get(i, 0)
+        offset = F.element_at(
+            F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1
+        )
+        out = ranked.select(
+            *[F.col(c) for c in df.columns],
+            (offset + F.col("_local")).alias(position_col),
+            F.lit(running).cast("long").alias("_size"),
+        )
+    else:
+        counts = ranged.groupBy("_range", *group_by).agg(F.sum(weight).alias("_count"))
+        earlier = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        offsets_df = counts.select(
+            "_range",
+            *group_by,
+            F.coalesce(F.sum("_count").over(earlier), F.lit(0).cast("long")).alias("_offset"),
+            F.sum("_count").over(Window.partitionBy(*group_by)).alias("_size"),
+        )
+        if offsets_df.count() <= OFFSETS_BROADCAST_ROWS:
+            offsets_df = F.broadcast(offsets_df)
+        cond = [ranked["_range"] == offsets_df["_range"]] + [
+            ranked[g].eqNullSafe(offsets_df[g]) for g in group_by
+        ]
+        joined = ranked.join(offsets_df, reduce(lambda a, b: a & b, cond), "inner")
+        out = joined.select(
+            *[ranked[c] for c in df.columns],
+            (offsets_df["_offset"] + ranked["_local"]).alias(position_col),
+            offsets_df["_size"].alias("_size"),
+        )
     if size_col:
         out = out.withColumnRenamed("_size", size_col)
     else:
