@@ -61,3 +61,104 @@ def chunked_range_window(
     if keep is not None:
         out = out.filter(keep)
     return out.drop("_chunk", "_target")
+
+
+def _spread_over_chunks(rows: DataFrame, width: int, context_offset: int) -> DataFrame:
+    """Each row as a target in its chunk plus a context copy in chunk ``+context_offset``."""
+    chunk = F.floor(F.col("_t_us") / F.lit(width)).cast("long")
+    copies = F.array(
+        F.struct(chunk.alias("c"), F.lit(True).alias("target")),
+        F.struct((chunk + context_offset).alias("c"), F.lit(False).alias("target")),
+    )
+    return rows.withColumn("_copy", F.explode(copies)).select(
+        "*", F.col("_copy.c").alias("_chunk"), F.col("_copy.target").alias("_target")
+    ).drop("_copy")
+
+
+def trailing_totals(
+    rows: DataFrame,
+    key: list[str],
+    time_col: str,
+    width_us: int,
+    value_col: str,
+    count_name: str,
+    sum_name: str,
+) -> DataFrame:
+    """Count and sum of ``value_col`` over ``(t - width, t]`` per key, peers included.
+
+    Computed as a running total at ``t`` minus the running total at
+    ``t - width``. The second term comes from a *probe* row placed at
+    ``t - width``: probes carry no weight, and because probe times are in the
+    same order as their targets' times, the k-th probe belongs to the k-th
+    target. Both steps are running windows (linear per partition), unlike a
+    sliding range frame that re-aggregates its whole frame for every row.
+    Key timelines are cut into chunks of ``width`` with the previous chunk as
+    context, so a busy key is spread over many tasks.
+    """
+    t = rows.withColumn("_t_us", micros_since_epoch(F.col(time_col)))
+    spread = _spread_over_chunks(t, width_us, +1)
+    events = spread.select(
+        "*",
+        F.lit(False).alias("_probe"),
+        F.col("_t_us").alias("_at"),
+        F.lit(1).cast("long").alias("_w"),
+        F.col(value_col).cast("long").alias("_v"),
+    )
+    probes = spread.filter(F.col("_target")).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in spread.schema.fields if f.name not in (*key, "_chunk", "_target")],
+        *key,
+        "_chunk",
+        F.lit(False).alias("_target"),
+        F.lit(True).alias("_probe"),
+        (F.col("_t_us") - F.lit(width_us)).alias("_at"),
+        F.lit(0).cast("long").alias("_w"),
+        F.lit(0).cast("long").alias("_v"),
+    ).select(*events.columns)
+    both = events.unionByName(probes)
+    part = Window.partitionBy(*key, "_chunk")
+    upto = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    # Ordinal of each target among targets, and of each probe among probes, in time order.
+    kind = F.when(F.col("_probe"), F.lit(1)).otherwise(F.when(F.col("_target"), F.lit(2)).otherwise(F.lit(0)))
+    nth = Window.partitionBy(*key, "_chunk", "_kind").orderBy("_at")
+    staged = both.withColumn("_kind", kind).withColumns(
+        {"_cw": F.sum("_w").over(upto), "_cv": F.sum("_v").over(upto)}
+    ).withColumn("_k", F.row_number().over(nth))
+    # Pair the k-th probe with the k-th target: order by (k, probe first) and look one row back.
+    paired_order = part.orderBy("_k", F.col("_probe").desc())
+    matched = staged.filter(F.col("_kind") > 0).withColumns(
+        {
+            "_pw": F.lag("_cw").over(paired_order),
+            "_pv": F.lag("_cv").over(paired_order),
+        }
+    )
+    out = matched.filter(F.col("_kind") == 2).withColumns(
+        {count_name: F.col("_cw") - F.col("_pw"), sum_name: F.col("_cv") - F.col("_pv")}
+    )
+    return out.drop("_t_us", "_chunk", "_target", "_probe", "_at", "_w", "_v", "_kind", "_cw", "_cv", "_k", "_pw", "_pv")
+
+
+def next_flagged_time(
+    rows: DataFrame,
+    key: list[str],
+    time_col: str,
+    flag: Column,
+    horizon_us: int,
+    result_name: str,
+) -> DataFrame:
+    """Per row, the earliest microsecond time of a flagged row of the same key strictly later.
+
+    Only matches within ``horizon_us`` are needed, so timelines are cut into
+    chunks of that width with the next chunk as context, and a running minimum
+    over the later rows (a reverse-ordered running window, linear per task)
+    finds the time. Rows with no flagged successor get NULL. The returned
+    microsecond column ``_t_us`` holds the row's own time.
+    """
+    t = rows.withColumn("_t_us", micros_since_epoch(F.col(time_col))).withColumn("_flag", flag)
+    spread = _spread_over_chunks(t, max(horizon_us, 1), -1)
+    later = Window.partitionBy(*key, "_chunk").orderBy(F.col("_t_us").desc()).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    found = spread.withColumn(
+        result_name, F.min(F.when(F.col("_flag"), F.col("_t_us"))).over(later)
+    ).filter(F.col("_target"))
+    return found.drop("_chunk", "_target", "_flag")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.decimals import rounded_ratio
-from payscope.operators.windows import chunked_range_window
+from payscope.operators.windows import next_flagged_time, trailing_totals
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
 from payscope.sources.tables import enrich
 
@@ -98,8 +98,7 @@ def customer_rolling_spend(stacked: DataFrame, days: int = 30) -> DataFrame:
     """Per successful transaction, the customer's count and spend over the trailing window.
 
     The window covers ``(t - days, t]`` (exactly ``24 * days`` hours), peers at
-    the same instant included. Rows are split by customer and time chunk so a
-    very active customer is spread over many tasks.
+    the same instant included, computed as a difference of running totals.
     """
     rows = stacked.filter(
         (F.col("status_id") == SUCCESS)
@@ -108,16 +107,9 @@ def customer_rolling_spend(stacked: DataFrame, days: int = 30) -> DataFrame:
         & F.col("charged_amount").isNotNull()
     ).distinct()
     width = days * 24 * 3600 * 1_000_000
-    out = chunked_range_window(
-        rows,
-        key=["customer_id"],
-        time_col="transaction_time",
-        lookback_us=width - 1,
-        lookahead_us=0,
-        aggregates={
-            "rolling_30d_count": lambda m: F.count(F.lit(1)).over(m),
-            "rolling_30d_amount": lambda m: F.sum("charged_amount").over(m),
-        },
+    out = trailing_totals(
+        rows, ["customer_id"], "transaction_time", width, "charged_amount",
+        "rolling_30d_count", "rolling_30d_amount",
     )
     return out.select(
         "transaction_id",
@@ -142,8 +134,9 @@ FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_time
 def payment_retry_success(stacked: DataFrame, minutes: int = 60) -> DataFrame:
     """For each failed attempt, whether the customer succeeded in the same scenario soon after.
 
-    A window over each customer and scenario, ordered by time, finds the first
-    success in ``(t, t + minutes]``; no pairs of rows are formed.
+    A reverse running minimum over each customer and scenario finds the first
+    later success; it counts when it falls in ``(t, t + minutes]``. No pairs of
+    rows are formed.
     """
     rows = stacked.distinct().filter(
         F.col("status_id").isNotNull()
@@ -152,20 +145,12 @@ def payment_retry_success(stacked: DataFrame, minutes: int = 60) -> DataFrame:
         & F.col("transaction_time").isNotNull()
     )
     horizon = minutes * 60 * 1_000_000
-    out = chunked_range_window(
-        rows,
-        key=["customer_id", "scenario_id"],
-        time_col="transaction_time",
-        lookback_us=0,
-        lookahead_us=horizon,
-        aggregates={
-            "_next_success": lambda m: F.min(
-                F.when(F.col("status_id") == SUCCESS, F.col("_t_us"))
-            ).over(m)
-        },
-        skip_current_instant=True,
-        keep=F.col("status_id") != SUCCESS,
-    )
+    found = next_flagged_time(
+        rows, ["customer_id", "scenario_id"], "transaction_time",
+        F.col("status_id") == SUCCESS, horizon, "_next",
+    ).filter(F.col("status_id") != SUCCESS)
+    soon = F.col("_next") - F.col("_t_us") <= F.lit(horizon)
+    out = found.withColumn("_next_success", F.when(soon, F.col("_next")))
     delay = F.col("_next_success") - F.col("_t_us")
     return out.select(
         "transaction_id",

@@ -84,3 +84,47 @@ def test_chunked_window_equals_plain_window(spark):
     for i, c, t, _ in rows[:120]:
         inside = [a for _, cc, tt, a in rows if cc == c and t - __import__("datetime").timedelta(days=30) < tt <= t]
         assert got[i] == (len(inside), sum(inside))
+
+
+def _hot_rows(seed, n=800):
+    import datetime as dt
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        cust = 1 if i % 3 else rnd.randint(2, 6)  # customer 1 holds two thirds of the rows
+        minute = rnd.randint(0, 60 * 24 * 75)
+        rows.append((i, cust, ts(2020, 1, 1) + dt.timedelta(minutes=minute - minute % 7), rnd.randint(-3, 9), rnd.random() < 0.3))
+    return rows
+
+
+def test_trailing_totals_equal_brute_force(spark):
+    import datetime as dt
+
+    from payscope.operators.windows import trailing_totals
+
+    rows = _hot_rows(4)
+    df = spark.createDataFrame(rows, "id long, c long, t timestamp_ntz, a long, ok boolean")
+    width = 30 * 24 * 3600 * 1_000_000
+    got = {r.id: (r.k, r.s) for r in trailing_totals(df, ["c"], "t", width, "a", "k", "s").collect()}
+    assert len(got) == len(rows)
+    for i, c, t, _, _ in rows:
+        inside = [a for _, cc, tt, a, _ in rows if cc == c and t - dt.timedelta(days=30) < tt <= t]
+        assert got[i] == (len(inside), sum(inside)), i
+
+
+def test_next_flagged_time_equal_brute_force(spark):
+    import datetime as dt
+
+    from payscope.operators.windows import next_flagged_time
+
+    rows = _hot_rows(9)
+    df = spark.createDataFrame(rows, "id long, c long, t timestamp_ntz, a long, ok boolean")
+    hour = 3600 * 1_000_000
+    out = next_flagged_time(df, ["c"], "t", F.col("ok"), hour, "nxt").collect()
+    got = {r.id: (r.nxt - r._t_us if r.nxt is not None and r.nxt - r._t_us <= hour else None) for r in out}
+    assert len(got) == len(rows)
+    for i, c, t, _, _ in rows:
+        later = [tt for _, cc, tt, _, ok in rows if cc == c and ok and t < tt <= t + dt.timedelta(hours=1)]
+        want = int((min(later) - t).total_seconds() * 1_000_000) if later else None
+        assert got[i] == want, i
