@@ -70,7 +70,7 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    scores = rfm.rfm_scores(rfm.rfm_metrics(t.distinct_rows()))
+    scores = rfm.rfm_scores(rfm.rfm_metrics(t.distinct_rows(rfm.METRICS_CLUSTERING)))
     return rfm.rfm_segments(scores, t.segment_scores)
 
 
@@ -126,11 +126,11 @@ def retention_rates_first_value(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows())
+    return rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows())).select(
+    return rfm.rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))).select(
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
         "rfm_overall",
     )
@@ -155,15 +155,15 @@ def customers_vs_category_average(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.customer_spend_deciles(_tables(spark, data_dir).distinct_rows())
+    return spend.customer_spend_deciles(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
 
 
 def customer_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.customer_spend_rank(_tables(spark, data_dir).distinct_rows())
+    return spend.customer_spend_rank(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
 
 
 def top_transactions_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spend.top_transactions_per_customer(_tables(spark, data_dir).distinct_rows())
+    return spend.top_transactions_per_customer(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_score_distribution(rfm.rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows())))
+    return rfm.rfm_score_distribution(rfm.rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))))
 
 
 def rfm_code_transition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +241,7 @@ def rfm_code_transition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows()))
+    return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING)))
 
 
 
@@ -406,7 +406,7 @@ def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.rfm_kmeans_clusters(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows()))
+    return models.rfm_kmeans_clusters(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING)))
 
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payscope.functions.decimals import rounded_ratio
 from payscope.operators.windows import next_flagged_time, trailing_totals
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
-from payscope.sources.tables import enrich
+from payscope.sources.tables import distinct_clustered, enrich
 
 SUCCESS = 1
 THIRTY_DAYS_US = 720 * 3600 * 1_000_000
@@ -76,7 +76,7 @@ def churned_customers(fact_2019: DataFrame, fact_2020: DataFrame) -> DataFrame:
         return fact.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
 
     active_2020 = kept(fact_2020).select("customer_id").distinct()
-    per = kept(fact_2019).distinct().groupBy("customer_id").agg(
+    per = distinct_clustered(kept(fact_2019), ("customer_id", "transaction_id")).groupBy("customer_id").agg(
         F.max("transaction_time").alias("last_time"),
         F.countDistinct("transaction_id").alias("transactions_2019"),
         F.sum("charged_amount").alias("amount_2019"),

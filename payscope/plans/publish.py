@@ -19,7 +19,7 @@ def core_analyses(t: PaymentTables) -> dict[str, DataFrame]:
         "monthly_category_trend": trends.monthly_category_trend(t.stacked(), t.scenario),
         "subcategory_trend_pivot": trends.subcategory_trend_pivot(t.stacked(), t.scenario),
         "cohort_retention_matrix": retention.cohort_retention_matrix(t.fact(2019), t.scenario),
-        "rfm_segments": rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(t.distinct_rows())), t.segment_scores),
+        "rfm_segments": rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(t.distinct_rows(rfm.METRICS_CLUSTERING))), t.segment_scores),
     }
 
 

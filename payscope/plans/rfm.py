@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from payscope.functions.calendar import days_until
 from payscope.operators.ranking import asc, desc, with_tiles
 from payscope.plans.sqltext import DISTINCT_FACTS
+from payscope.sources.tables import distinct_clustered
+
+# De-duplicate on this clustering so the distinct-id count reuses its shuffle.
+METRICS_CLUSTERING = ("customer_id", "transaction_id")
 
 SUCCESS = 1
 AS_OF = "2020-12-31"
@@ -154,7 +158,7 @@ def rfm_code_transition(
     """How customers move between RFM codes from one yearly snapshot to the next."""
 
     def snapshot(fact: DataFrame, as_of: str, name: str) -> DataFrame:
-        rows = fact.filter(F.col("customer_id").isNotNull()).distinct()
+        rows = distinct_clustered(fact.filter(F.col("customer_id").isNotNull()), METRICS_CLUSTERING)
         return rfm_scores(rfm_metrics(rows, as_of)).select(
             "customer_id", F.col("rfm_overall").alias(name)
         )

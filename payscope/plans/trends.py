@@ -22,15 +22,20 @@ def _year_month():
     ]
 
 
-def category_rows(stacked: DataFrame, scenario: DataFrame, category: str = "Billing") -> DataFrame:
-    """Distinct successful rows of one category, with scenario labels.
+def category_rows(
+    stacked: DataFrame, scenario: DataFrame, category: str = "Billing", labels: bool = False
+) -> DataFrame:
+    """Distinct successful rows of one category, optionally with scenario labels.
 
     Status and scenario are part of the row, so both filters are applied before
-    the whole-row distinct: only rows that can count are shuffled.
+    the whole-row distinct: only rows that can count are shuffled. Scenario ids
+    are unique in the dimension, so the semi-join keeps exactly the rows a
+    left join plus a category filter would.
     """
     ids = scenario.filter(F.col("category") == category).select("scenario_id")
     kept = stacked.filter(F.col("status_id") == SUCCESS).join(ids, "scenario_id", "left_semi")
-    return enrich(kept.select(*stacked.columns).distinct(), scenario)
+    distinct = kept.select(*stacked.columns).distinct()
+    return enrich(distinct, scenario) if labels else distinct
 
 
 def monthly_category_trend(stacked: DataFrame, scenario: DataFrame, category: str = "Billing") -> DataFrame:
@@ -69,7 +74,7 @@ def subcategory_trend_pivot(
     A cell is NULL when the month has no row of that sub-category; months with
     only other sub-categories still appear.
     """
-    rows = category_rows(stacked, scenario, category)
+    rows = category_rows(stacked, scenario, category, labels=True)
     counted = F.when(F.col("transaction_id").isNotNull(), 1).otherwise(0).cast("long")
     return _pivot_by_sub_category(rows, counted, values)
 
@@ -90,7 +95,7 @@ def subcategory_amount_pivot(
     stacked: DataFrame, scenario: DataFrame, category: str = "Billing", values=PIVOT_SUB_CATEGORIES
 ) -> DataFrame:
     """Monthly successful spend of one category, one column per listed sub-category."""
-    rows = category_rows(stacked, scenario, category)
+    rows = category_rows(stacked, scenario, category, labels=True)
     return _pivot_by_sub_category(rows, F.col("charged_amount"), values)
 
 

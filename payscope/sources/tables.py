@@ -88,9 +88,12 @@ class PaymentTables:
         """All yearly tables stacked as delivered; copies stay copies."""
         return union_all([self.fact(y) for y in self.years])
 
-    def distinct_rows(self) -> DataFrame:
-        """All yearly tables stacked with whole-row duplicates removed (NULL equals NULL)."""
-        return self.stacked().distinct()
+    def distinct_rows(self, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+        """All yearly tables stacked with whole-row duplicates removed (NULL equals NULL).
+
+        See ``distinct_clustered`` for ``cluster_by``.
+        """
+        return distinct_clustered(self.stacked(), cluster_by)
 
     @cached_property
     def scenario(self) -> DataFrame:
@@ -108,6 +111,19 @@ class PaymentTables:
         return broadcast_if_small(df)
 
 
+def distinct_clustered(df: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Whole-row distinct whose shuffle is keyed on ``cluster_by`` when given.
+
+    A later aggregation grouping on (a superset of) those columns then reuses
+    the distinct's partitioning instead of shuffling every row again. Choose
+    near-unique columns (such as customer and transaction id) so a busy
+    customer still spreads over many tasks.
+    """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
+    return df.distinct()
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
