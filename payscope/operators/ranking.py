@@ -174,10 +174,15 @@ def with_positions(
 
     if not group_by:
         # At most ``ranges`` counts: turn them into literal offsets, no join needed.
-        totals = dict(
-            (r["_range"], r["_count"] or 0)
-            for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_count")).collect()
-        )
+        if splits:
+            totals = dict(
+                (r["_range"], r["_count"] or 0)
+                for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_count")).collect()
+            )
+        elif weight_col:
+            totals = {0: ranged.agg(F.sum(weight)).first()[0] or 0}
+        else:
+            totals = {0: n}
         offsets, running = [], 0
         for i in range(len(splits) + 1):
             offsets.append(running)

@@ -37,9 +37,9 @@ def current_version(spark: SparkSession, table_dir: str) -> int | None:
     return None if row is None else row[0]
 
 
-def read_customer_rfm(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: one row per customer with recency, frequency and monetary."""
-    version = current_version(spark, table_dir)
+def read_customer_rfm(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
+    """The current table (or a given version): one row per customer with its metrics."""
+    version = current_version(spark, table_dir) if version is None else version
     _, versions, _ = _paths(table_dir)
     if version is None:
         return spark.createDataFrame(
@@ -48,31 +48,51 @@ def read_customer_rfm(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{versions}/v={version}").select(*METRIC_COLUMNS)
 
 
-def batch_contribution(batch: DataFrame) -> DataFrame:
-    """Distinct successful rows of a batch, reduced per customer and transaction id."""
-    rows = batch.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull()).distinct()
-    return rows.groupBy("customer_id", "transaction_id").agg(
+def monthly_batch_key(ts: F.Column) -> F.Column:
+    """Batch name of a row: ``month_YYYY_MM`` of its time, or ``no_time``."""
+    return F.when(ts.isNull(), F.lit("no_time")).otherwise(
+        F.format_string("month_%04d_%02d", F.year(ts), F.month(ts))
+    )
+
+
+def batch_contribution(rows: DataFrame) -> DataFrame:
+    """Distinct successful rows per batch, reduced per customer and transaction id.
+
+    ``rows`` carry a ``batch`` column. Whole-row copies share a time and hence
+    a batch, so de-duplicating within each batch de-duplicates globally.
+    """
+    kept = rows.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
+    kept = kept.repartition("customer_id", "transaction_id").distinct()
+    return kept.groupBy("batch", "customer_id", "transaction_id").agg(
         F.sum("charged_amount").alias("amount"), F.max("transaction_time").alias("last_time")
     )
 
 
-def merge_batch(
-    spark: SparkSession,
-    table_dir: str,
-    batch: DataFrame,
-    batch_key: str,
-    as_of: str | dt.date = "2020-12-31",
+def merge_batches(
+    spark: SparkSession, table_dir: str, rows: DataFrame, as_of: str | dt.date = "2020-12-31"
 ) -> int:
-    """Merge one batch of delivered rows; returns the new table version."""
+    """Merge the batches present in ``rows`` (a ``batch`` column names them) in one run.
+
+    Each batch's ledger partition is replaced, the customers it touches are
+    recomputed from the whole ledger, and a new table version is published.
+    Returns the new version number.
+    """
     ledger, versions, log = _paths(table_dir)
-    contribution = batch_contribution(batch).withColumn("batch", F.lit(batch_key))
+    contribution = batch_contribution(rows)
+    # Range-cluster by batch then customer: each task writes one or two batch
+    # folders instead of a small file into every batch folder.
+    contribution = contribution.repartitionByRange("batch", "customer_id")
     (
         contribution.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(ledger)
     )
-    touched = spark.read.parquet(ledger).filter(F.col("batch") == batch_key).select("customer_id").distinct()
+    touched = (
+        rows.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
+        .select("customer_id")
+        .distinct()
+    )
     recomputed = (
         spark.read.parquet(ledger)
         .join(touched, "customer_id", "left_semi")
@@ -82,18 +102,30 @@ def merge_batch(
             F.countDistinct("transaction_id").alias("frequency"),
             F.sum("amount").alias("monetary"),
         )
+        .select(*METRIC_COLUMNS)
     )
     previous = current_version(spark, table_dir)
     merged = recomputed
     if previous is not None:
-        kept = read_customer_rfm(spark, table_dir).join(touched, "customer_id", "left_anti")
-        merged = kept.unionByName(recomputed.select(*METRIC_COLUMNS))
+        kept = read_customer_rfm(spark, table_dir, previous).join(touched, "customer_id", "left_anti")
+        merged = kept.unionByName(recomputed)
     version = 0 if previous is None else previous + 1
-    merged.select(*METRIC_COLUMNS).write.mode("overwrite").parquet(f"{versions}/v={version}")
+    merged.write.mode("overwrite").parquet(f"{versions}/v={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(log)
     return version
 
 
+def merge_batch(
+    spark: SparkSession,
+    table_dir: str,
+    batch: DataFrame,
+    batch_key: str,
+    as_of: str | dt.date = "2020-12-31",
+) -> int:
+    """Merge one batch of delivered rows under the name ``batch_key``."""
+    return merge_batches(spark, table_dir, batch.withColumn("batch", F.lit(batch_key)), as_of)
+
+
 def monthly_batches(stacked: DataFrame) -> list[tuple[str, DataFrame]]:
     """Delivered rows split by calendar month of their time; NULL times form one more batch.
 

@@ -143,8 +143,10 @@ def label_against_mean(totals: DataFrame, partition: list[str] | None = None) ->
         s, c = F.col("_s"), F.col("_c")
     else:
         joined = totals
-        s = totals.agg(F.sum("total_amount")).scalar()
-        c = totals.agg(F.count("total_amount")).scalar()
+        stats = totals.agg(
+            F.struct(F.sum("total_amount").alias("s"), F.count("total_amount").alias("c"))
+        ).scalar()
+        s, c = stats.getField("s"), stats.getField("c")
     wide = "decimal(38,0)"
     above = F.col("total_amount").cast(wide) * c.cast(wide) > s.cast(wide)
     out = joined.withColumn("avg_amount", rounded_ratio(s, c, 6, 24)).withColumn(
@@ -168,10 +170,10 @@ CUSTOMERS_VS_AVERAGE_SQL = f"""
 WITH t AS ({CUSTOMER_SPEND_SQL}),
 s AS (SELECT CAST(sum(total_amount) AS HUGEINT) AS s, count(total_amount) AS c FROM t)
 SELECT t.customer_id, t.total_amount,
-       {ratio_sql('s.s', 's.c', 6, 24)} AS avg_amount,
-       CASE WHEN CAST(t.total_amount AS HUGEINT) * s.c > s.s THEN 'greater_than_average'
-            ELSE 'lower_than_average' END AS group_customer
-FROM t CROSS JOIN s
+       {ratio_sql('(SELECT s FROM s)', '(SELECT c FROM s)', 6, 24)} AS avg_amount,
+       CASE WHEN CAST(t.total_amount AS HUGEINT) * (SELECT c FROM s) > (SELECT s FROM s)
+            THEN 'greater_than_average' ELSE 'lower_than_average' END AS group_customer
+FROM t
 """
 
 
