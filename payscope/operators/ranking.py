@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 
 # Rows per key range; the number of ranges grows with the input up to MAX_RANGES.
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
-# Sampled keys per range used to choose split points.
-SAMPLE_PER_RANGE = 64
+MAX_RANGES = 8192
+# Sampled keys per range used to choose split points (the sample is bounded by
+# MAX_RANGES * SAMPLE_PER_RANGE keys).
+SAMPLE_PER_RANGE = 24
 # Offsets tables up to this many rows are broadcast; larger ones are joined.
 OFFSETS_BROADCAST_ROWS = 1_000_000
 
@@ -103,17 +104,39 @@ def _literal_key(values: tuple, template: T.StructType) -> Column:
     )
 
 
-def _range_of(key: Column, splits: list[tuple], template: T.StructType) -> Column:
-    """Index of the key range holding ``key``: binary search over literal split points."""
-    lits = [_literal_key(s, template) for s in splits]
+# Up to this many split points the range search is a nested CASE (fully code-generated);
+# beyond it, a loop over a literal array keeps the expression small.
+NESTED_SEARCH_MAX_SPLITS = 63
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < lits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
 
-    return build(0, len(splits))
+def _range_of(key: Column, splits: list[tuple], template: T.StructType) -> Column:
+    """Index of the key range holding ``key``: the number of split points ``<= key``."""
+    lits = [_literal_key(s, template) for s in splits]
+    if len(lits) <= NESTED_SEARCH_MAX_SPLITS:
+
+        def build(lo: int, hi: int) -> Column:
+            if lo == hi:
+                return F.lit(lo)
+            mid = (lo + hi + 1) // 2
+            return F.when(key < lits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
+
+        return build(0, len(lits))
+
+    # Binary search as a fixed number of halving steps over a constant array.
+    points = F.array(*lits)
+    steps = math.ceil(math.log2(len(lits) + 1))
+
+    def halve(acc: Column, _step: Column) -> Column:
+        lo, hi = acc.getField("lo"), acc.getField("hi")
+        mid = F.shiftright(lo + hi, 1)
+        at_or_below = F.element_at(points, mid + 1) <= key
+        narrowed = F.when(
+            at_or_below, F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        ).otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
+        return F.when(lo < hi, narrowed).otherwise(acc)
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(lits)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve).getField("lo")
 
 
 def _choose_splits(keyed: DataFrame, n: int, ranges: int) -> list[tuple]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payscope.plans.sqltext import FACTS_BY_YEAR
 from payscope.schemas import FACT_COLUMNS
 from payscope.sources.lookup import strip_edges
+from payscope.sources.tables import distinct_clustered
 
 SUCCESS = 1
 INT32_MAX = 2147483647
@@ -51,7 +52,8 @@ def latest_transaction_status(stacked: DataFrame) -> DataFrame:
     Ties on time go to the largest status, amount, customer and scenario, NULL
     lowest; a struct maximum expresses that order and aggregates map-side.
     """
-    rows = stacked.filter(F.col("transaction_id").isNotNull()).distinct()
+    # De-duplicate clustered by id, so the per-id aggregation needs no second shuffle.
+    rows = distinct_clustered(stacked.filter(F.col("transaction_id").isNotNull()), ("transaction_id",))
     order = F.struct(
         "transaction_time", "status_id", "charged_amount", "customer_id", "scenario_id"
     )
@@ -308,7 +310,7 @@ def validate_transactions(facts_by_year: DataFrame, scenario: DataFrame, status:
         F.count(F.when(c("charged_amount") > INT32_MAX, 1)).alias("amount_over_int32"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    distinct = facts_by_year.distinct()
+    distinct = distinct_clustered(facts_by_year, ("source_year", "transaction_id"))
     per_year_distinct = distinct.groupBy("source_year").agg(F.count(F.lit(1)).alias("_distinct"))
     repeated = (
         distinct.filter(c("transaction_id").isNotNull())

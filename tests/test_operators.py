@@ -128,3 +128,14 @@ def test_next_flagged_time_equal_brute_force(spark):
         later = [tt for _, cc, tt, _, ok in rows if cc == c and ok and t < tt <= t + dt.timedelta(hours=1)]
         want = int((min(later) - t).total_seconds() * 1_000_000) if later else None
         assert got[i] == want, i
+
+
+def test_positions_with_hundreds_of_ranges(spark):
+    # Enough ranges to take the array-search path instead of the nested CASE.
+    df = spark.range(30000).select(F.col("id").alias("cid"), (F.col("id") % 7).alias("f"))
+    out = with_positions(df, [desc("f"), asc("cid")], position_col="p", rows_per_range=100)
+    from pyspark.sql import Window
+
+    ref = df.withColumn("rp", F.row_number().over(Window.orderBy(F.col("f").desc(), F.col("cid"))))
+    assert out.join(ref, "cid").filter("p != rp").count() == 0
+    assert out.count() == 30000
