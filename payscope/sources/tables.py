@@ -51,10 +51,13 @@ def read_table(
     """Read a Parquet table with a declared schema.
 
     With ``strict`` the stored schema (from file footers only) must match the
-    declared one. Column order follows the declared schema.
+    declared one; the footer read then also serves the scan. Column order
+    follows the declared schema.
     """
     if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
+        found = spark.read.parquet(path)
+        check_schema(found.schema, schema, path)
+        return found.select(*schema.fieldNames())
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -70,12 +73,15 @@ class PaymentTables:
         self.spark = spark
         self.data_dir = data_dir
         self.years = tuple(years)
+        self._facts: dict[int, DataFrame] = {}
 
     def fact(self, year: int) -> DataFrame:
         """One delivery year's transactions, exactly as delivered."""
-        return read_table(
-            self.spark, table_path(self.data_dir, f"fact_transaction_{year}"), FACT_SCHEMA
-        )
+        if year not in self._facts:
+            self._facts[year] = read_table(
+                self.spark, table_path(self.data_dir, f"fact_transaction_{year}"), FACT_SCHEMA
+            )
+        return self._facts[year]
 
     def facts_by_year(self) -> DataFrame:
         """All yearly tables stacked as delivered, with ``source_year`` from the table."""
@@ -95,20 +101,30 @@ class PaymentTables:
         """
         return distinct_clustered(self.stacked(), cluster_by)
 
+    def _small(self, name: str, schema: T.StructType) -> DataFrame:
+        return read_table(self.spark, table_path(self.data_dir, name), schema)
+
+    def _dimension(self, name: str) -> DataFrame:
+        return broadcast_if_small(self._small(name, _SMALL_TABLES[name]))
+
     @cached_property
     def scenario(self) -> DataFrame:
-        df = read_table(self.spark, table_path(self.data_dir, "dim_scenario"), SCENARIO_SCHEMA)
-        return broadcast_if_small(df)
+        return self._dimension("dim_scenario")
 
     @cached_property
     def status(self) -> DataFrame:
-        df = read_table(self.spark, table_path(self.data_dir, "dim_status"), STATUS_SCHEMA)
-        return broadcast_if_small(df)
+        return self._dimension("dim_status")
 
     @cached_property
     def segment_scores(self) -> DataFrame:
-        df = read_table(self.spark, table_path(self.data_dir, "segment_scores"), SEGMENT_SCHEMA)
-        return broadcast_if_small(df)
+        return self._dimension("segment_scores")
+
+
+_SMALL_TABLES = {
+    "dim_scenario": SCENARIO_SCHEMA,
+    "dim_status": STATUS_SCHEMA,
+    "segment_scores": SEGMENT_SCHEMA,
+}
 
 
 def distinct_clustered(df: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
