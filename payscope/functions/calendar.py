@@ -44,8 +44,3 @@ def inside_years(ts: Column, first: int, last: int) -> Column:
     return (ts >= F.lit(f"{first}-01-01 00:00:00").cast("timestamp_ntz")) & (
         ts < F.lit(f"{last + 1}-01-01 00:00:00").cast("timestamp_ntz")
     )
-
-
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a time-zone-free timestamp."""
-    return F.unix_micros(ts.cast("timestamp_ntz").cast("string").cast("timestamp"))

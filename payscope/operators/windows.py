@@ -1,20 +1,18 @@
-"""Time-range windows per key that stay balanced when one key is very busy.
+"""Time-range lookups per key that stay balanced when one key is very busy.
 
 A plain ``Window.partitionBy(key).orderBy(time)`` puts every row of a key in
-one task. Here each key's timeline is cut into chunks at least as wide as the
-window reach; every row is a *target* in its own chunk and a *context* copy in
-the neighbouring chunk(s) the window can reach. Windows then run per key and
-chunk, and only target rows are returned, so results are exact while a hot
-key is spread over as many tasks as it has chunks.
+one task, and a sliding range frame re-aggregates its whole frame for every
+row. Here each key's timeline is cut into chunks at least as wide as the
+reach; every row is a *target* in its own chunk and a *context* copy in the
+neighbouring chunk the lookup can reach. Only running (linear) windows run per
+key and chunk, and only target rows are returned, so results are exact while a
+hot key is spread over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -23,46 +21,6 @@ def micros_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
 
 
-def chunked_range_window(
-    rows: DataFrame,
-    key: list[str],
-    time_col: str,
-    lookback_us: int,
-    lookahead_us: int,
-    aggregates: dict[str, Callable[[WindowSpec], Column]],
-    skip_current_instant: bool = False,
-    keep: Column | None = None,
-    min_chunk_us: int = 3600 * 1_000_000,
-) -> DataFrame:
-    """Evaluate range-window aggregates over ``[t - lookback, t + lookahead]`` per key.
-
-    With ``skip_current_instant`` the frame is ``(t, t + lookahead]`` instead.
-    ``aggregates`` maps output names to functions of the window spec; the
-    microsecond time is available to them as column ``_t_us``. ``keep``
-    restricts which rows are returned (all rows still feed the windows).
-    """
-    width = max(lookback_us, lookahead_us, min_chunk_us)
-    t = rows.withColumn("_t_us", micros_since_epoch(F.col(time_col)))
-    chunk = F.floor(F.col("_t_us") / F.lit(width)).cast("long")
-    copies = [F.struct(chunk.alias("c"), F.lit(True).alias("target"))]
-    if lookback_us > 0:
-        copies.append(F.struct((chunk + 1).alias("c"), F.lit(False).alias("target")))
-    if lookahead_us > 0:
-        copies.append(F.struct((chunk - 1).alias("c"), F.lit(False).alias("target")))
-    spread = t.withColumn("_copy", F.explode(F.array(*copies))).select(
-        "*", F.col("_copy.c").alias("_chunk"), F.col("_copy.target").alias("_target")
-    ).drop("_copy")
-    lo = 1 if skip_current_instant else -lookback_us
-    frame = (
-        Window.partitionBy(*key, "_chunk").orderBy("_t_us").rangeBetween(lo, lookahead_us)
-    )
-    out = spread.withColumns({name: f(frame) for name, f in aggregates.items()})
-    out = out.filter(F.col("_target"))
-    if keep is not None:
-        out = out.filter(keep)
-    return out.drop("_chunk", "_target")
-
-
 def _spread_over_chunks(rows: DataFrame, width: int, context_offset: int) -> DataFrame:
     """Each row as a target in its chunk plus a context copy in chunk ``+context_offset``."""
     chunk = F.floor(F.col("_t_us") / F.lit(width)).cast("long")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.calendar import inside_years
+from payscope.functions.calendar import inside_years, year_month_label
 from payscope.functions.decimals import rounded_ratio
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
 from payscope.sources.tables import enrich
@@ -42,7 +42,7 @@ def monthly_category_trend(stacked: DataFrame, scenario: DataFrame, category: st
     """Successful transactions of one category per calendar month."""
     rows = category_rows(stacked, scenario, category)
     out = rows.groupBy(*_year_month()).agg(
-        F.date_format(F.min("transaction_time"), "yyyyMM").alias("time_calendar"),
+        year_month_label(F.min("transaction_time")).alias("time_calendar"),
         F.count("transaction_id").alias("number_trans"),
     )
     return out.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())

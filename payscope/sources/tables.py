@@ -159,11 +159,6 @@ def enrich(fact: DataFrame, scenario: DataFrame, status: DataFrame | None = None
     return out
 
 
-def scenario_ids_where(scenario: DataFrame, condition) -> DataFrame:
-    """Scenario ids satisfying a label condition, for semi-joins before a distinct."""
-    return scenario.filter(condition).select("scenario_id")
-
-
 ENRICH_TRANSACTIONS_SQL = """
 SELECT f.transaction_id, f.customer_id, f.scenario_id, f.status_id, f.charged_amount, f.transaction_time,
        f.source_year, s.transaction_type, s.category, s.sub_category, st.status_description

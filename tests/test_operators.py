@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from payscope.operators.quantiles import exact_percentiles
 from payscope.operators.ranking import asc, desc, with_positions, with_tiles
-from payscope.operators.windows import chunked_range_window
 from tests.helpers import ts
 
 
@@ -67,25 +66,6 @@ def test_exact_percentiles_match_definition(spark):
         assert out[g] == (n, pick(1, 2), pick(9, 10))
 
 
-def test_chunked_window_equals_plain_window(spark):
-    rnd = random.Random(11)
-    rows = []
-    for i in range(600):
-        cust = 1 if i % 3 else rnd.randint(2, 6)  # customer 1 holds two thirds of the rows
-        rows.append((i, cust, ts(2020, 1, 1) + __import__("datetime").timedelta(hours=rnd.randint(0, 24 * 90)), rnd.randint(1, 9)))
-    df = spark.createDataFrame(rows, "id long, c long, t timestamp_ntz, a long")
-    width = 30 * 24 * 3600 * 1_000_000
-    out = chunked_range_window(
-        df, ["c"], "t", width - 1, 0,
-        {"s": lambda w: F.sum("a").over(w), "k": lambda w: F.count(F.lit(1)).over(w)},
-    )
-    got = {r.id: (r.k, r.s) for r in out.collect()}
-    assert len(got) == len(rows)
-    for i, c, t, _ in rows[:120]:
-        inside = [a for _, cc, tt, a in rows if cc == c and t - __import__("datetime").timedelta(days=30) < tt <= t]
-        assert got[i] == (len(inside), sum(inside))
-
-
 def _hot_rows(seed, n=800):
     import datetime as dt
 
