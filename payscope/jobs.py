@@ -276,7 +276,7 @@ def dimension_label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.segment_lookup_conflicts(_tables(spark, data_dir).segment_scores, spark.range)
+    return quality.segment_lookup_conflicts(_tables(spark, data_dir).segment_scores)
 
 
 def suspect_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,12 +195,12 @@ def dimension_label_anomalies(scenario: DataFrame, status: DataFrame) -> DataFra
     return out.filter(F.size("issues") > 0)
 
 
-def segment_lookup_conflicts(lookup: DataFrame, spark_range) -> DataFrame:
+def segment_lookup_conflicts(lookup: DataFrame) -> DataFrame:
     """Missing, doubled ('multiple'), repeated and malformed codes in the segment lookup.
 
-    ``spark_range`` is ``spark.range``, used to generate the 125 valid codes.
+    The 125 valid codes are generated from a range of 125 numbers.
     """
-    codes = spark_range(125).select(
+    codes = lookup.sparkSession.range(125).select(
         F.concat(
             (F.floor(F.col("id") / 25) + 1).cast("string"),
             (F.floor(F.col("id") / 5) % 5 + 1).cast("string"),

@@ -3,6 +3,7 @@ deciles and ranks."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,10 +128,11 @@ LIMIT 10
 def label_against_mean(totals: DataFrame, partition: list[str] | None = None) -> DataFrame:
     """Add the mean of ``total_amount`` (6 places) and an above/not-above label.
 
-    Without ``partition`` the mean is one uncorrelated scalar subquery; with it,
-    a per-partition aggregate joined back (its size is bounded by the number of
-    partitions values, checked before broadcasting).
+    Without ``partition`` the mean comes from one aggregate over the persisted
+    totals; with it, a per-partition aggregate is joined back (its size is
+    bounded by the number of partition values, checked before broadcasting).
     """
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
     if partition:
         stats = totals.groupBy(*partition).agg(
             F.sum("total_amount").alias("_s"), F.count("total_amount").alias("_c")
@@ -142,11 +144,12 @@ def label_against_mean(totals: DataFrame, partition: list[str] | None = None) ->
         )
         s, c = F.col("_s"), F.col("_c")
     else:
+        # One pass over the persisted totals yields the two numbers of the mean;
+        # they enter the plan as literals.
         joined = totals
-        stats = totals.agg(
-            F.struct(F.sum("total_amount").alias("s"), F.count("total_amount").alias("c"))
-        ).scalar()
-        s, c = stats.getField("s"), stats.getField("c")
+        total, count = joined.agg(F.sum("total_amount"), F.count("total_amount")).first()
+        s = F.lit(total).cast("decimal(38,0)")
+        c = F.lit(count).cast("long")
     wide = "decimal(38,0)"
     above = F.col("total_amount").cast(wide) * c.cast(wide) > s.cast(wide)
     out = joined.withColumn("avg_amount", rounded_ratio(s, c, 6, 24)).withColumn(
