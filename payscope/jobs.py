@@ -240,6 +240,11 @@ def rfm_code_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_code_transition(t.fact(2019), t.fact(2020))
 
 
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rfm.rfm_segment_migration(t.fact(2019), t.fact(2020), t.segment_scores)
+
+
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING)))
 

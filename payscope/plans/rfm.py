@@ -152,21 +152,52 @@ FROM sc GROUP BY 1, 2, 3
 """
 
 
+def rfm_snapshot(fact: DataFrame, as_of: str) -> DataFrame:
+    """RFM codes of one yearly table alone: distinct rows, successful, known customers."""
+    rows = distinct_clustered(fact.filter(F.col("customer_id").isNotNull()), METRICS_CLUSTERING)
+    return rfm_scores(rfm_metrics(rows, as_of)).select("customer_id", "rfm_overall")
+
+
 def rfm_code_transition(
     fact_2019: DataFrame, fact_2020: DataFrame, as_of_2019: str = "2019-12-31", as_of_2020: str = "2020-12-31"
 ) -> DataFrame:
     """How customers move between RFM codes from one yearly snapshot to the next."""
+    a = rfm_snapshot(fact_2019, as_of_2019).withColumnRenamed("rfm_overall", "code_2019")
+    b = rfm_snapshot(fact_2020, as_of_2020).withColumnRenamed("rfm_overall", "code_2020")
+    both = a.join(b, "customer_id", "full")
+    return both.groupBy("code_2019", "code_2020").agg(F.count(F.lit(1)).alias("customers"))
+
+
+UNSEGMENTED = "unsegmented"
+
+
+def rfm_segment_migration(
+    fact_2019: DataFrame,
+    fact_2020: DataFrame,
+    lookup: DataFrame,
+    as_of_2019: str = "2019-12-31",
+    as_of_2020: str = "2020-12-31",
+) -> DataFrame:
+    """Customers moving between segments from the 2019 snapshot to the 2020 snapshot.
 
-    def snapshot(fact: DataFrame, as_of: str, name: str) -> DataFrame:
-        rows = distinct_clustered(fact.filter(F.col("customer_id").isNotNull()), METRICS_CLUSTERING)
-        return rfm_scores(rfm_metrics(rows, as_of)).select(
-            "customer_id", F.col("rfm_overall").alias(name)
+    A segment is NULL when the customer is absent from that snapshot and
+    ``unsegmented`` when their code has no lookup row. A code listed under two
+    segments counts its customers under both.
+    """
+
+    def segmented(fact: DataFrame, as_of: str, name: str) -> DataFrame:
+        codes = rfm_snapshot(fact, as_of)
+        joined = codes.join(lookup, codes["rfm_overall"] == lookup["scores"], "left")
+        return joined.select(
+            codes["customer_id"], F.coalesce(lookup["segment"], F.lit(UNSEGMENTED)).alias(name)
         )
 
-    a = snapshot(fact_2019, as_of_2019, "code_2019")
-    b = snapshot(fact_2020, as_of_2020, "code_2020")
+    a = segmented(fact_2019, as_of_2019, "segment_2019")
+    b = segmented(fact_2020, as_of_2020, "segment_2020")
     both = a.join(b, "customer_id", "full")
-    return both.groupBy("code_2019", "code_2020").agg(F.count(F.lit(1)).alias("customers"))
+    return both.groupBy("segment_2019", "segment_2020").agg(
+        F.countDistinct("customer_id").alias("customers")
+    )
 
 
 def _snapshot_sql(table: str, as_of: str) -> str:
@@ -219,3 +250,17 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, accuracy: int = 1000)
         "rfm_overall",
         F.concat_ws("", *[F.col(s).cast("string") for _, _, s in specs]),
     )
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH a AS ({_scores_sql(_snapshot_sql('fact_transaction_2019', '2019-12-31'))}),
+b AS ({_scores_sql(_snapshot_sql('fact_transaction_2020', '2020-12-31'))}),
+sa AS (SELECT a.customer_id, coalesce(l.segment, 'unsegmented') AS segment_2019
+       FROM a LEFT JOIN segment_scores l ON l.scores = a.rfm_overall),
+sb AS (SELECT b.customer_id, coalesce(l.segment, 'unsegmented') AS segment_2020
+       FROM b LEFT JOIN segment_scores l ON l.scores = b.rfm_overall)
+SELECT sa.segment_2019, sb.segment_2020,
+       count(DISTINCT coalesce(sa.customer_id, sb.customer_id)) AS customers
+FROM sa FULL OUTER JOIN sb ON sa.customer_id = sb.customer_id
+GROUP BY 1, 2
+"""
