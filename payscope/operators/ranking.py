@@ -21,6 +21,7 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,12 +173,17 @@ def with_positions(
     every key get distinct but arbitrary positions. With ``weight_col`` the
     position becomes the running total of the weights up to and including the
     row. ``size_col`` receives the group's row count (or weight total).
-    The input is read several times; callers should persist expensive inputs.
-    Inputs smaller than one range are ranked in a single task.
+    The keyed input is persisted (memory and disk) because it is read for the
+    count, the sample, the range totals and the result; a lost block is
+    recomputed from deterministic lineage. Inputs smaller than one range are
+    ranked in a single task.
     """
     group_by = list(group_by)
     keys = [asc(g) for g in group_by] + list(order)
-    keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys)))
+    # Read for the count, the sample, the range totals and the result: keep one copy.
+    keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     template = keyed.schema["_key"].dataType
 
     rows_per_range = rows_per_range or ROWS_PER_RANGE

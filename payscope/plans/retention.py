@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payscope.functions.calendar import inside_year, inside_years, month_index
 from payscope.functions.decimals import rounded_ratio
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
-from payscope.sources.tables import broadcast_if_small, enrich
+from payscope.sources.tables import enrich
 
 SUCCESS = 1
 OFFSETS = 12
@@ -44,9 +44,8 @@ def cohort_assignment(
     """Tag each kept row with its customer's first month and the month offset from it."""
     rows = cohort_rows(fact, scenario, year, sub_category)
     firsts = rows.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    # One row per customer; broadcast only when its counted size allows, else a
-    # shuffle join whose hot keys adaptive execution splits.
-    firsts = broadcast_if_small(firsts)
+    # One row per customer: no hint. Adaptive execution broadcasts it when its
+    # measured size is small, else keeps a shuffle join and splits hot keys.
     out = rows.join(firsts, "customer_id", "inner")
     return out.select(
         "customer_id",
@@ -96,8 +95,9 @@ FROM t GROUP BY 1, 2
 
 def _with_cohort_size(counts: DataFrame, cohort: list[str], offset: str, count: str, size: str) -> DataFrame:
     """Attach the count at offset 0 of each cohort (a tiny per-cohort table)."""
-    sizes = counts.filter(F.col(offset) == 0).select(*cohort, F.col(count).alias(size))
-    sizes = broadcast_if_small(sizes)
+    # One row per cohort: at most one per month (times the sub-categories of the
+    # dimension when cohorts are per sub-category), so the broadcast is bounded.
+    sizes = F.broadcast(counts.filter(F.col(offset) == 0).select(*cohort, F.col(count).alias(size)))
     cond = [counts[c].eqNullSafe(sizes[c]) for c in cohort]
     joined = counts.join(sizes, cond[0] if len(cond) == 1 else cond, "left")
     return joined.select(counts["*"], sizes[size])

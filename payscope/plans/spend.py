@@ -17,7 +17,7 @@ from payscope.operators.ranking import (
     with_tiles,
 )
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
-from payscope.sources.tables import broadcast_if_small, enrich
+from payscope.sources.tables import enrich
 
 SUCCESS = 1
 
@@ -137,7 +137,8 @@ def label_against_mean(totals: DataFrame, partition: list[str] | None = None) ->
         stats = totals.groupBy(*partition).agg(
             F.sum("total_amount").alias("_s"), F.count("total_amount").alias("_c")
         )
-        stats = broadcast_if_small(stats)
+        # One row per partition value (a category of the dimension): bounded.
+        stats = F.broadcast(stats)
         cond = [totals[p].eqNullSafe(stats[p]) for p in partition]
         joined = totals.join(stats, cond[0] if len(cond) == 1 else cond, "inner").select(
             totals["*"], stats["_s"], stats["_c"]
@@ -306,7 +307,8 @@ def customer_spend_rank(distinct_facts: DataFrame) -> DataFrame:
         (F.col("_through") - F.col("_k") + 1).alias("spend_rank"),
         F.col("_n"),
     )
-    ranked_values = broadcast_if_small(ranked_values)
+    # One row per distinct total: no hint. Adaptive execution broadcasts it when
+    # its measured size is small, else keeps a shuffle join and splits hot totals.
     out = totals.join(ranked_values, "total_amount", "inner")
     pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
         (F.col("spend_rank") - 1).cast("double") / (F.col("_n") - 1).cast("double")
