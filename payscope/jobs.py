@@ -146,7 +146,7 @@ def failed_payments_top_percent_by_month(spark: SparkSession, data_dir: str) ->
 
 def top_customers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return spend.top_customers_per_category(t.distinct_rows(), t.scenario)
+    return spend.top_customers_per_category(t.distinct_rows(rfm.METRICS_CLUSTERING), t.scenario)
 
 
 def customers_vs_category_average(spark: SparkSession, data_dir: str) -> DataFrame:

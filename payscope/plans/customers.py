@@ -45,10 +45,8 @@ WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
 
 def customer_category_spend(stacked: DataFrame, scenario: DataFrame) -> DataFrame:
     """Each customer's successful spend per category and its share of their total."""
-    rows = enrich(
-        stacked.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull()).distinct(),
-        scenario,
-    )
+    kept = stacked.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
+    rows = enrich(distinct_clustered(kept, ("customer_id", "transaction_id")), scenario)
     per = rows.groupBy("customer_id", "category").agg(
         F.countDistinct("transaction_id").alias("transactions"),
         F.sum("charged_amount").alias("amount"),
