@@ -26,12 +26,15 @@ FACT_FILES = "fact_transaction_*.parquet"
 
 
 def fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Transactions as a stream of the folder's yearly fact files."""
+    """Transactions as a stream of the folder's yearly fact tables.
+
+    The path glob matches the yearly tables whether each is one file or a
+    folder of part files; new files are picked up as they arrive.
+    """
     return (
         spark.readStream.schema(FACT_SCHEMA)
-        .option("pathGlobFilter", FACT_FILES)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{FACT_FILES}")
     )
 
 

@@ -66,3 +66,14 @@ def test_incremental_merge_any_order_and_repeats(spark):
     )
     assert got == want
     assert dict((r[0], r[2]) for r in got)[7] == 2
+
+
+def test_stream_reads_tables_stored_as_folders(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    work = tempfile.mkdtemp(prefix="stream-folders-")
+    for year in (2019, 2020):
+        name = f"fact_transaction_{year}.parquet"
+        spark.read.parquet(os.path.join(src, name)).repartition(3).write.parquet(os.path.join(work, "in", name))
+    out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
+    streams.start_hourly_status_counts(spark, os.path.join(work, "in"), out, cp).awaitTermination()
+    assert_same(streams.read_hourly_status_counts(spark, out), src, streams.STREAM_HOURLY_STATUS_COUNTS_SQL)
