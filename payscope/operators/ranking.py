@@ -166,6 +166,7 @@ def with_positions(
     weight_col: str | None = None,
     rows_per_range: int | None = None,
     max_ranges: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within its ``group_by`` group.
 
@@ -175,20 +176,21 @@ def with_positions(
     row. ``size_col`` receives the group's row count (or weight total).
     The keyed input is persisted (memory and disk) because it is read for the
     count, the sample, the range totals and the result; a lost block is
-    recomputed from deterministic lineage. Inputs smaller than one range are
-    ranked in a single task.
+    recomputed from deterministic lineage. ``row_count``, when the caller knows
+    it, saves the count (and, for inputs of one range, the persist). Inputs
+    smaller than one range are ranked in a single task.
     """
     group_by = list(group_by)
     keys = [asc(g) for g in group_by] + list(order)
-    # Read for the count, the sample, the range totals and the result: keep one copy.
-    keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys)))
     template = keyed.schema["_key"].dataType
-
     rows_per_range = rows_per_range or ROWS_PER_RANGE
     max_ranges = max_ranges or MAX_RANGES
-    n = keyed.count()
+    known = row_count is not None and math.ceil(row_count / rows_per_range) <= 1 and not weight_col
+    if not known:
+        # Read for the count, the sample, the range totals and the result: keep one copy.
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    n = row_count if row_count is not None else keyed.count()
     ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
     splits = _choose_splits(keyed, n, ranges)
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
@@ -272,9 +274,12 @@ def with_tiles(
     tiles: int,
     tile_col: str,
     group_by: list[str] | tuple[str, ...] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add an equal-count tile number (``NTILE(tiles)``) over ``order``, distributed."""
-    ranked = with_positions(df, order, group_by, position_col="_pos", size_col="_n")
+    ranked = with_positions(
+        df, order, group_by, position_col="_pos", size_col="_n", row_count=row_count
+    )
     return ranked.withColumn(tile_col, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop(
         "_pos", "_n"
     )

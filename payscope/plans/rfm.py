@@ -51,16 +51,17 @@ FROM {DISTINCT_FACTS} f WHERE status_id = 1 GROUP BY customer_id
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     """Equal-count tiles for recency, frequency and monetary value, and their code.
 
-    Each tiling is an exact distributed ranking; the ranking operator persists
-    its input, so each stage reads the previous one once.
+    Each tiling is an exact distributed ranking. The metrics are persisted and
+    counted once; tiling keeps every row, so the count holds for all three.
     """
-    cur = metrics
+    cur = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    customers = cur.count()
     for order, name in (
         (RECENCY_ORDER, "r_score"),
         (FREQUENCY_ORDER, "f_score"),
         (MONETARY_ORDER, "m_score"),
     ):
-        cur = with_tiles(cur, order, tiles, name)
+        cur = with_tiles(cur, order, tiles, name, row_count=customers)
     return cur.withColumn(
         "rfm_overall",
         F.concat_ws(
