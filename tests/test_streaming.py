@@ -1,9 +1,11 @@
-"""Streaming jobs restart from their checkpoint without losing or double counting rows."""
+"""Streaming jobs and incremental merges: restarts, replays and crashes lose or double count nothing."""
 
 import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from payscope.plans import incremental, rfm
 from payscope.sources.tables import PaymentTables
 from payscope.streaming import jobs as streams
@@ -77,3 +79,27 @@ def test_stream_reads_tables_stored_as_folders(spark):
     out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
     streams.start_hourly_status_counts(spark, os.path.join(work, "in"), out, cp).awaitTermination()
     assert_same(streams.read_hourly_status_counts(spark, out), src, streams.STREAM_HOURLY_STATUS_COUNTS_SQL)
+
+
+def test_incremental_merge_recovers_from_a_crash_before_publishing(spark):
+    rows = [
+        (1, 7, 1, 1, 10, ts(2020, 1, 5)),
+        (2, 7, 1, 1, 30, ts(2020, 2, 9)),
+        (3, 8, 1, 1, 5, ts(2020, 2, 10)),
+    ]
+    df = facts(spark, rows)
+    batches = dict(incremental.monthly_batches(df))
+    table = tempfile.mkdtemp(prefix="rfm-crash-")
+    incremental.merge_batch(spark, table, batches["month_2020_01"], "month_2020_01")
+    before = sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect())
+    # A merge that dies after writing its ledger partition, before publishing a version.
+    ledger = f"{table}/ledger"
+    (
+        incremental.batch_contribution(batches["month_2020_02"].withColumn("batch", F.lit("month_2020_02")))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger)
+    )
+    assert sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect()) == before
+    incremental.merge_batch(spark, table, batches["month_2020_02"], "month_2020_02")
+    got = sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect())
+    want = sorted(tuple(r) for r in rfm.rfm_metrics(df.distinct()).collect())
+    assert got == want
