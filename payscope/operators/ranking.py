@@ -193,9 +193,23 @@ def with_positions(
     n = row_count if row_count is not None else keyed.count()
     ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
     splits = _choose_splits(keyed, n, ranges)
-    ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
-
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+
+    if not splits and not group_by:
+        # One range: a single ordered pass, built as one projection.
+        whole = Window.orderBy("_key")
+        if weight_col:
+            local = F.sum(weight).over(whole.rowsBetween(Window.unboundedPreceding, 0))
+            total = keyed.agg(F.sum(weight)).first()[0] or 0
+        else:
+            local = F.row_number().over(whole).cast("long")
+            total = n
+        cols = [F.col(c) for c in df.columns] + [local.alias(position_col)]
+        if size_col:
+            cols.append(F.lit(total).cast("long").alias(size_col))
+        return keyed.select(*cols)
+
+    ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
     inside = Window.partitionBy("_range", *group_by).orderBy("_key")
     if weight_col:
         local = F.sum(weight).over(inside.rowsBetween(Window.unboundedPreceding, 0))
@@ -280,9 +294,7 @@ def with_tiles(
     ranked = with_positions(
         df, order, group_by, position_col="_pos", size_col="_n", row_count=row_count
     )
-    return ranked.withColumn(tile_col, tile_of(F.col("_pos"), F.col("_n"), tiles)).drop(
-        "_pos", "_n"
-    )
+    return ranked.select(*df.columns, tile_of(F.col("_pos"), F.col("_n"), tiles).alias(tile_col))
 
 
 def percent_cut(size: Column, percent: int) -> Column:
