@@ -3,7 +3,7 @@
 Each micro-batch writes the rows it changed into its own ``batch_id=<n>``
 folder, replacing that folder if the batch is replayed after a restart, so a
 replay never double-counts. Reading takes, per key, the row of the highest
-batch id. Compaction is a plain rewrite of the current view.
+batch id; ``snapshot`` writes that current view as a plain table elsewhere.
 """
 
 from __future__ import annotations
@@ -24,3 +24,9 @@ def read_current(spark: SparkSession, path: str, keys: list[str], values: list[s
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def snapshot(spark: SparkSession, path: str, keys: list[str], values: list[str], out_path: str) -> None:
+    """Write the current view as a plain table clustered by its keys (e.g. for consumers)."""
+    current = read_current(spark, path, keys, values)
+    current.repartition(*keys).write.mode("overwrite").parquet(out_path)

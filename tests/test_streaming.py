@@ -103,3 +103,13 @@ def test_incremental_merge_recovers_from_a_crash_before_publishing(spark):
     got = sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect())
     want = sorted(tuple(r) for r in rfm.rfm_metrics(df.distinct()).collect())
     assert got == want
+
+
+def test_keyed_log_snapshot(spark):
+    path = tempfile.mkdtemp(prefix="keyed-log-snap-")
+    keyed_log.write_update(spark.createDataFrame([(1, 10), (None, 5)], "k long, v long"), path, 0)
+    keyed_log.write_update(spark.createDataFrame([(1, 11)], "k long, v long"), path, 1)
+    out = os.path.join(tempfile.mkdtemp(prefix="snap-"), "current")
+    keyed_log.snapshot(spark, path, ["k"], ["v"], out)
+    got = sorted((r.k is None, r.k or 0, r.v) for r in spark.read.parquet(out).collect())
+    assert got == [(False, 1, 11), (True, 0, 5)]
