@@ -35,6 +35,15 @@ def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 7, max_iter:
             "_m": _log1p_nonneg("monetary"),
         }
     )
+    if rows.isEmpty():
+        return rows.select(
+            "customer_id",
+            "recency",
+            "frequency",
+            "monetary",
+            F.lit(None).cast("int").alias("cluster"),
+            *[F.lit(None).cast("double").alias(c) for c in ("recency_scaled", "frequency_scaled", "monetary_scaled", "distance_sq")],
+        )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
@@ -128,6 +137,13 @@ def fit_churn_model(features: DataFrame):
 def churn_propensity(features: DataFrame, model=None) -> DataFrame:
     """Logistic-regression probability that a 2019 customer has no 2020 success."""
     prepared = _prepared(features)
+    if model is None and prepared.isEmpty():
+        return prepared.select(
+            "customer_id",
+            *CHURN_FEATURES,
+            F.col("churned").cast("int").alias("churned"),
+            F.lit(None).cast("double").alias("churn_probability"),
+        )
     model = model or _churn_pipeline().fit(prepared)
     scored = model.transform(prepared)
     return scored.select(

@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from payscope import jobs
-from payscope.plans import models
+from payscope.plans import models, rfm
 from payscope.sources.tables import PaymentTables
 from tests.conftest import data_root
 
@@ -45,3 +45,15 @@ def test_forecast_matches_least_squares(spark):
     for r in out:
         slope, intercept = np.polyfit(np.arange(24), series[r.category], 1)
         assert abs(r.slope - slope) < 1e-6 and abs(r.intercept - intercept) < 1e-6
+
+
+def test_models_on_empty_input_return_empty_results(spark):
+    from tests.helpers import facts, scenario
+
+    empty = facts(spark, [])
+    clusters = models.rfm_kmeans_clusters(rfm.rfm_metrics(empty))
+    assert clusters.count() == 0 and "cluster" in clusters.columns
+    churn = models.churn_propensity(models.churn_features(empty, empty))
+    assert churn.count() == 0 and "churn_probability" in churn.columns
+    forecast = models.monthly_volume_forecast(empty, scenario(spark))
+    assert forecast.count() == 0
