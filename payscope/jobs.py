@@ -311,11 +311,7 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     ingest.write_quarantine(
         _tables(spark, data_dir).facts_by_year(), f"{base}/clean", f"{base}/quarantined"
     )
-    bad = spark.read.parquet(f"{base}/quarantined")
-    return bad.select(
-        "transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount",
-        "transaction_time", F.col("source_year").cast("int"), "reasons",
-    )
+    return ingest.read_quarantined(spark, f"{base}/quarantined")
 
 
 def _write_buckets(spark: SparkSession) -> int:

@@ -20,6 +20,10 @@ from payscope.functions.calendar import days_until
 
 SUCCESS = 1
 METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
+LEDGER_SCHEMA = (
+    "customer_id bigint, transaction_id bigint, amount bigint, "
+    "last_time timestamp_ntz, batch string"
+)
 
 
 def _paths(table_dir: str) -> tuple[str, str, str]:
@@ -94,7 +98,7 @@ def merge_batches(
         .distinct()
     )
     recomputed = (
-        spark.read.parquet(ledger)
+        spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
         .join(touched, "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payscope.schemas import FACT_SCHEMA
 
@@ -31,10 +32,20 @@ def load_transactions(facts_by_year: DataFrame, path: str) -> None:
     _overwrite_partitions(facts_by_year, path, "source_year")
 
 
+INGESTED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("source_year", T.IntegerType(), True)])
+QUARANTINE_SCHEMA = T.StructType(
+    INGESTED_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType()), True)]
+)
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Read the ingested table back with the declared columns and ``source_year``."""
-    df = spark.read.parquet(path)
-    return df.select(*FACT_SCHEMA.fieldNames(), F.col("source_year").cast("int"))
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGESTED_SCHEMA.fieldNames())
+
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Read quarantined rows back with their reasons."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def with_quarantine_reasons(facts_by_year: DataFrame) -> DataFrame:
