@@ -21,7 +21,9 @@ def _row_struct() -> F.Column:
 
 def duplicate_transaction_ids(facts_by_year: DataFrame) -> DataFrame:
     """Transaction ids on two or more delivered rows, with row and version counts."""
-    rows = facts_by_year.filter(F.col("transaction_id").isNotNull())
+    # Ids are near-unique: one shuffle on the id serves both the distinct-version
+    # count and the per-id aggregate.
+    rows = facts_by_year.filter(F.col("transaction_id").isNotNull()).repartition("transaction_id")
     per = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct(_row_struct()).alias("versions"),
