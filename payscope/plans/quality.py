@@ -117,22 +117,33 @@ WHERE transaction_time IS NOT NULL AND year(transaction_time) <> source_year
 
 
 def unknown_dimension_keys(facts_by_year: DataFrame, scenario: DataFrame, status: DataFrame) -> DataFrame:
-    """Scenario and status ids used by facts but absent from their dimensions."""
+    """Scenario and status ids used by facts but absent from their dimensions.
 
-    def missing(key: str, dim: DataFrame, name: str) -> DataFrame:
-        rows = facts_by_year.filter(F.col(key).isNotNull()).join(
-            dim.select(key), key, "left_anti"
-        )
-        return rows.groupBy("source_year", F.col(key).alias("id")).agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min("transaction_time").alias("first_time"),
-            F.max("transaction_time").alias("last_time"),
-        ).select(
-            "source_year", F.lit(name).alias("dimension"), "id", "row_count", "first_time", "last_time"
+    One pass over the facts: both dimensions' keys are looked up (broadcast),
+    each row yields zero, one or two unknown-key entries, and those aggregate.
+    """
+    known_s = scenario.select("scenario_id", F.lit(True).alias("_known_s"))
+    known_t = status.select("status_id", F.lit(True).alias("_known_t"))
+    rows = facts_by_year.join(known_s, "scenario_id", "left").join(known_t, "status_id", "left")
+    unknown = F.array_compact(
+        F.array(
+            F.when(
+                F.col("scenario_id").isNotNull() & F.col("_known_s").isNull(),
+                F.struct(F.lit("scenario").alias("dimension"), F.col("scenario_id").alias("id")),
+            ),
+            F.when(
+                F.col("status_id").isNotNull() & F.col("_known_t").isNull(),
+                F.struct(F.lit("status").alias("dimension"), F.col("status_id").alias("id")),
+            ),
         )
-
-    return missing("scenario_id", scenario, "scenario").unionByName(
-        missing("status_id", status, "status")
+    )
+    entries = rows.select("source_year", "transaction_time", F.explode(unknown).alias("_u"))
+    return entries.groupBy(
+        "source_year", F.col("_u.dimension").alias("dimension"), F.col("_u.id").alias("id")
+    ).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("transaction_time").alias("first_time"),
+        F.max("transaction_time").alias("last_time"),
     )
 
 
@@ -296,36 +307,41 @@ VALIDATION_RULES = (
 
 
 def validate_transactions(facts_by_year: DataFrame, scenario: DataFrame, status: DataFrame, years=(2019, 2020)) -> DataFrame:
-    """Rule-violation counts per delivery year; every rule and year appears, zeros included."""
+    """Rule-violation counts per delivery year; every rule and year appears, zeros included.
+
+    One scan and one shuffle: rows are clustered by (year, id), each distinct
+    whole row is counted with its multiplicity, per-id version counts follow on
+    the same partitioning, and the per-year totals are a small final aggregate.
+    """
     known_s = scenario.select("scenario_id", F.lit(True).alias("_known_s"))
     known_t = status.select("status_id", F.lit(True).alias("_known_t"))
-    rows = facts_by_year.join(known_s, "scenario_id", "left").join(known_t, "status_id", "left")
     c = F.col
-    counts = rows.groupBy("source_year").agg(
-        *[F.count(F.when(c(col).isNull(), 1)).alias(f"null_{col}") for col in FACT_COLUMNS],
-        F.count(F.when(c("scenario_id").isNotNull() & c("_known_s").isNull(), 1)).alias("unknown_scenario"),
-        F.count(F.when(c("status_id").isNotNull() & c("_known_t").isNull(), 1)).alias("unknown_status"),
-        F.count(
-            F.when(c("transaction_time").isNotNull() & (F.year("transaction_time") != c("source_year")), 1)
-        ).alias("outside_year"),
-        F.count(F.when(c("charged_amount") < 0, 1)).alias("negative_amount"),
-        F.count(F.when(c("charged_amount") > INT32_MAX, 1)).alias("amount_over_int32"),
-        F.count(F.lit(1)).alias("_rows"),
+    rows = (
+        facts_by_year.join(known_s, "scenario_id", "left")
+        .join(known_t, "status_id", "left")
+        .repartition("source_year", "transaction_id")
+    )
+    # The two flags depend only on the row's ids, so they never split a whole-row group.
+    whole = rows.groupBy(*FACT_COLUMNS, "source_year", "_known_s", "_known_t").agg(
+        F.count(F.lit(1)).alias("_m")
     )
-    distinct = distinct_clustered(facts_by_year, ("source_year", "transaction_id"))
-    per_year_distinct = distinct.groupBy("source_year").agg(F.count(F.lit(1)).alias("_distinct"))
-    repeated = (
-        distinct.filter(c("transaction_id").isNotNull())
-        .groupBy("source_year", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_v"))
-        .filter(c("_v") >= 2)
-        .groupBy("source_year")
-        .agg(F.count(F.lit(1)).alias("repeated_id"))
+    rules = {
+        **{f"null_{col}": c(col).isNull() for col in FACT_COLUMNS},
+        "unknown_scenario": c("scenario_id").isNotNull() & c("_known_s").isNull(),
+        "unknown_status": c("status_id").isNotNull() & c("_known_t").isNull(),
+        "outside_year": c("transaction_time").isNotNull() & (F.year("transaction_time") != c("source_year")),
+        "negative_amount": c("charged_amount") < 0,
+        "amount_over_int32": c("charged_amount") > INT32_MAX,
+    }
+    per_id = whole.groupBy("source_year", "transaction_id").agg(
+        *[F.sum(F.when(cond, c("_m")).otherwise(0)).alias(name) for name, cond in rules.items()],
+        F.sum("_m").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
     )
-    wide = (
-        counts.join(per_year_distinct, "source_year", "left")
-        .join(repeated, "source_year", "left")
-        .withColumn("duplicate_row", c("_rows") - c("_distinct"))
+    wide = per_id.groupBy("source_year").agg(
+        *[F.sum(name).alias(name) for name in rules],
+        (F.sum("_rows") - F.sum("_versions")).alias("duplicate_row"),
+        F.count(F.when(c("transaction_id").isNotNull() & (c("_versions") >= 2), 1)).alias("repeated_id"),
     )
     spark = facts_by_year.sparkSession
     grid = spark.createDataFrame([(int(y),) for y in years], "source_year int")
