@@ -28,7 +28,7 @@ from payscope.streaming import jobs as streams
 from payscope.sources import ingest
 from payscope.sources import lookup as lookups
 from payscope.sources.tables import PaymentTables, enrich
-from payscope.session import new_work_dir
+from payscope.session import new_work_dir, shuffle_partitions
 
 
 def _tables(spark: SparkSession, data_dir: str) -> PaymentTables:
@@ -262,7 +262,7 @@ def latest_transaction_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve repeated ids, write the result clustered by transaction_id, return it."""
     resolved = quality.latest_transaction_status(_tables(spark, data_dir).stacked())
     path = new_work_dir(spark, "latest_transactions")
-    quality.write_keyed_table(resolved, path, "transaction_id", _write_buckets(spark))
+    quality.write_keyed_table(resolved, path, "transaction_id", shuffle_partitions(spark))
     return spark.read.parquet(path)
 
 
@@ -314,10 +314,6 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     return ingest.read_quarantined(spark, f"{base}/quarantined")
 
 
-def _write_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 # ---- customers and distributions ------------------------------------------------
 
 

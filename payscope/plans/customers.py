@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from payscope.functions.decimals import rounded_ratio
 from payscope.operators.windows import next_flagged_time, trailing_totals
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
+from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import distinct_clustered, enrich
 
-SUCCESS = 1
-THIRTY_DAYS_US = 720 * 3600 * 1_000_000
-ONE_HOUR_US = 3600 * 1_000_000
+SUCCESS = SUCCESS_STATUS_ID
 
 
 def customer_profile(stacked: DataFrame, scenario: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from payscope.operators.quantiles import exact_percentiles
 from payscope.plans.sqltext import DISTINCT_FACTS
+from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import enrich
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 
 
 def _successful_amounts(stacked: DataFrame, scenario: DataFrame) -> DataFrame:

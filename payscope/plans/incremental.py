@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.calendar import days_until
+from payscope.schemas import SUCCESS_STATUS_ID
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
 LEDGER_SCHEMA = (
     "customer_id bigint, transaction_id bigint, amount bigint, "

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.calendar import days_until, inside_years
+from payscope.schemas import SUCCESS_STATUS_ID
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 
 
 def _log1p_nonneg(col: str) -> F.Column:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.plans.sqltext import FACTS_BY_YEAR
-from payscope.schemas import FACT_COLUMNS
+from payscope.schemas import FACT_COLUMNS, SUCCESS_STATUS_ID
 from payscope.sources.lookup import strip_edges
 from payscope.sources.tables import distinct_clustered
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 INT32_MAX = 2147483647
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from payscope.functions.calendar import inside_year, inside_years, month_index
 from payscope.functions.decimals import rounded_ratio
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
+from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import enrich
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 OFFSETS = 12
 
 

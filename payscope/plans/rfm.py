@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from payscope.functions.calendar import days_until
 from payscope.operators.ranking import asc, desc, with_tiles
 from payscope.plans.sqltext import DISTINCT_FACTS
+from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import distinct_clustered
 
 # De-duplicate on this clustering so the distinct-id count reuses its shuffle.
 METRICS_CLUSTERING = ("customer_id", "transaction_id")
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 AS_OF = "2020-12-31"
 
 # Orderings from worst to best, so tile 5 is always best. Ties break on customer_id.

@@ -17,9 +17,10 @@ from payscope.operators.ranking import (
     with_tiles,
 )
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
+from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import enrich
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 
 
 def failed_payments(tx: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.schemas import FACT_COLUMNS, FACT_SCHEMA
+from payscope.schemas import FACT_COLUMNS, FACT_SCHEMA, SUCCESS_STATUS_ID
 from payscope.streaming import keyed_log
 
-SUCCESS = 1
+SUCCESS = SUCCESS_STATUS_ID
 FACT_FILES = "fact_transaction_*.parquet"
 
 
