@@ -123,3 +123,19 @@ def test_empty_facts_give_empty_results_with_full_schema(spark):
     assert out.count() == 0 and out.columns == ["transaction_id", "transaction_type", "charged_amount"]
     sc = rfm.rfm_scores(rfm.rfm_metrics(f))
     assert sc.count() == 0 and "rfm_overall" in sc.columns
+
+
+def test_rounded_ratio_matches_exact_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, localcontext
+
+    rnd = random.Random(7)
+    rows = [(rnd.randint(-10**15, 10**15), rnd.choice([1, 3, 7, 800, 10001, rnd.randint(1, 10**9), -rnd.randint(1, 10**6)])) for _ in range(400)]
+    rows += [(1, 8), (-1, 8), (5, 10**5), (-5, 10**5), (0, 5)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = df.select("a", "b", rounded_ratio(F.col("a"), F.col("b"), 4, 24).alias("r")).collect()
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for r in got:
+            want = (Decimal(r.a) / Decimal(r.b)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+            assert r.r == want, (r.a, r.b, r.r, want)
