@@ -46,3 +46,11 @@ def test_scans_read_only_needed_columns(spark):
     plan = _formatted(jobs.monthly_active_customers(spark, d))
     schemas = [line for line in plan.split("\n") if line.startswith("ReadSchema") and "transaction_id" in line]
     assert schemas and all("charged_amount" not in s and "scenario_id" not in s for s in schemas)
+
+
+def test_year_restriction_reaches_the_scan_as_a_time_range(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    for fn in (jobs.cohort_retention_matrix, jobs.year_over_year_monthly):
+        plan = _formatted(fn(spark, d))
+        pushed = [line for line in plan.split("\n") if line.startswith("PushedFilters") and "transaction_time" in line]
+        assert pushed and all("GreaterThanOrEqual(transaction_time" in p and "LessThan(transaction_time" in p for p in pushed), fn.__name__
