@@ -119,3 +119,35 @@ def test_positions_with_hundreds_of_ranges(spark):
     ref = df.withColumn("rp", F.row_number().over(Window.orderBy(F.col("f").desc(), F.col("cid"))))
     assert out.join(ref, "cid").filter("p != rp").count() == 0
     assert out.count() == 30000
+
+
+def test_weighted_grouped_running_totals_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.integers(-5, 5), st.integers(0, 4)),
+        min_size=0,
+        max_size=60,
+    )
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows_strategy)
+    def check(raw):
+        rows = [(g, v, w, i) for i, (g, v, w) in enumerate(raw)]
+        df = spark.createDataFrame(rows, "g string, v long, w long, id long")
+        out = with_positions(
+            df, [desc("v"), asc("id")], group_by=["g"], position_col="run", size_col="tot",
+            weight_col="w", rows_per_range=7,
+        )
+        got = {r.id: (r.run, r.tot) for r in out.collect()}
+        for g in ("a", "b", None):
+            members = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[3]))
+            total = sum(r[2] for r in members)
+            running = 0
+            for r in members:
+                running += r[2]
+                assert got[r[3]] == (running, total)
+        assert len(got) == len(rows)
+
+    check()
