@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payscope.llm.common import read_table
 
@@ -137,37 +138,64 @@ def language_prototypes(labelled: DataFrame) -> dict[str, list[float]]:
     return {row["lang"]: row["vector"] for row in found.orderBy("lang").collect()}
 
 
+class Identifier:
+    """Finds the closest of some prototypes for each text."""
+
+    def __init__(self, prototypes: dict[str, list[float]]) -> None:
+        self.names = sorted(prototypes)
+        table = np.array([prototypes[name] for name in self.names], np.float64)
+        self.table = _unit(table.reshape(len(self.names), -1))
+
+    def predict(self, encoder: Encoder, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        langs: list[str] = []
+        scores: list[float] = []
+        for _, found in encoder.in_blocks(texts):
+            if not self.names:
+                langs += [UNDETERMINED] * len(found)
+                scores += [0.0] * len(found)
+                continue
+            cosines = _unit(found.astype(np.float64)) @ self.table.T
+            for row, known in zip(cosines, found.any(axis=1)):
+                at = int(row.argmax())
+                langs.append(self.names[at] if known else UNDETERMINED)
+                scores.append(min(1.0, max(0.0, float(row[at]))) if known else 0.0)
+        return langs, scores
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
     """``docs`` with lang_pred and score, the cosine with that language's prototype (0 to 1).
 
     Only the text is used. A null text and one without a letter are ``und`` with
-    score 0, as is everything if there are no prototypes.
+    score 0, as is everything if there are no prototypes. Columns of these
+    names in ``docs`` are replaced.
     """
-    names = sorted(prototypes)
-    table = _unit(np.array([prototypes[n] for n in names], np.float64).reshape(len(names), -1))
+    identifier = Identifier(prototypes)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder()
         for batch in batches:
-            langs: list[str] = []
-            scores: list[float] = []
-            for _, found in encoder.in_blocks(batch["text"].to_pylist()):
-                if not names:
-                    langs += [UNDETERMINED] * len(found)
-                    scores += [0.0] * len(found)
-                    continue
-                cosines = _unit(found.astype(np.float64)) @ table.T
-                best = cosines.argmax(axis=1)
-                for i, (at, known) in enumerate(zip(best.tolist(), found.any(axis=1))):
-                    langs.append(names[at] if known else UNDETERMINED)
-                    scores.append(min(1.0, max(0.0, float(cosines[i, at]))) if known else 0.0)
+            langs, scores = identifier.predict(encoder, batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"],
             )
 
-    schema = docs.drop("lang_pred", "score").schema.add("lang_pred", "string").add("score", "double")
-    return docs.drop("lang_pred", "score").mapInArrow(each, schema)
+    own = docs.drop("lang_pred", "score")
+    schema = StructType([*own.schema, *StructType.fromDDL("lang_pred string, score double")])
+    return own.mapInArrow(each, schema)
+
+
+def with_known_language(docs: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
+    """The rows of ``docs`` whose language can be told; all columns stay as they are."""
+    identifier = Identifier(prototypes)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder()
+        for batch in batches:
+            langs, _ = identifier.predict(encoder, batch["text"].to_pylist())
+            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+
+    return docs.mapInArrow(each, docs.schema)
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:
