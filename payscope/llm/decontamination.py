@@ -15,25 +15,29 @@ from pyspark.sql import functions as F
 
 from payscope.llm.common import broadcast_if_small, read_table, saved
 
-#: Words of letters, digits and everything beyond ASCII; upper case is folded later.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Words of lower-case letters, digits and everything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SHINGLE_WORDS = 3
+#: The key of the one extra position that stands for the document as a whole.
+WHOLE = 0
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text with A-Z lower-cased; texts in plain ASCII take the faster way."""
+    plain = F.octet_length(text) == F.char_length(text)
+    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def _passage(words: str, start: Column | str, length: str) -> Column:
-    """The lower-cased words from 0-based ``start`` on, joined by spaces."""
-    joined = F.array_join(F.slice(words, F.expr(f"{start} + 1"), F.col(length)), " ")
-    return F.translate(joined, UPPER, UPPER.lower())
+def _passage(words: str, start: str, length: str) -> Column:
+    """The words from 0-based ``start`` on, joined by spaces."""
+    return F.array_join(F.slice(words, F.expr(f"{start} + 1"), F.col(length)), " ")
 
 
 def _shingle(words: str, at: str, size: int) -> Column:
     """Key of the ``size`` words from 0-based ``at`` on; equal words give equal keys."""
-    return F.xxhash64(*(F.lower(F.get(words, F.expr(f"{at} + {i}"))) for i in range(size)))
+    return F.xxhash64(*(F.get(words, F.expr(f"{at} + {i}")) for i in range(size)))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -61,58 +65,78 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
     return cut.select("window_id", "length", "offset", "size", key.alias("shingle"))
 
 
-def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """Every position of every document with its shingle, beside the document's words."""
+def _shingle_hits(docs: DataFrame, wanted: DataFrame, sizes: list[int], window: int) -> DataFrame:
+    """Every place in ``docs`` that holds one of the ``wanted`` shingles, with the words around it.
+
+    One more row a document, with the shingle ``WHOLE``, carries its number of words.
+    """
     placed = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words")
-    ).select("*", F.expr("posexplode(words) as (position, word)"))
+    ).select(
+        "*",
+        F.size("words").alias("n_words"),
+        F.posexplode(F.array_append("words", F.lit(""))).alias("position", "word"),
+    )
     keys = [
-        F.when(F.expr(f"position + {size} <= size(words)"), _shingle("words", "position", size))
+        F.when(F.expr(f"position + {size} <= n_words"), _shingle("words", "position", size))
         for size in sizes
     ]
-    if len(keys) == 1:
-        return placed.withColumn("shingle", keys[0])
-    return placed.withColumn("shingle", F.explode(F.array(*keys)))
+    whole = F.when(F.expr("position = n_words"), F.lit(WHOLE).cast("bigint"))
+    keys[0] = F.coalesce(whole, keys[0])
+    shingle = keys[0] if len(keys) == 1 else F.explode(F.array(*keys))
+    known = wanted.union(docs.sparkSession.range(WHOLE, WHOLE + 1).toDF("shingle")).distinct()
+    first = F.greatest(F.lit(0), F.col("position") - (window - 1))
+    return (
+        placed.withColumn("shingle", shingle)
+        .join(broadcast_if_small(saved(known, "shingles")), "shingle")
+        .withColumn("first", first)
+        .select(
+            "doc_id",
+            "text_key",
+            "n_words",
+            "position",
+            "shingle",
+            "first",
+            F.when(F.col("position") < F.col("n_words"), F.expr(f"slice(words, first + 1, {2 * window})"))
+            .alias("around"),
+        )
+    )
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """(doc_id, text_key, start, length, item_ids) for every window found in a document.
+def find_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10
+) -> tuple[DataFrame, DataFrame]:
+    """((doc_id, text_key, start, length, item_ids) of every window found, (doc_id, text_key, n_words)).
 
     ``start`` counts words from 0. ``text_key`` tells apart rows that repeat a
-    doc_id with another text.
+    doc_id with another text. The second table has a row for every document.
     """
     windows = saved(_windows(benchmark, window_words), "windows")
     shingles = saved(_window_shingles(windows), "window-shingles")
     sizes = sorted(row["size"] for row in shingles.select("size").distinct().collect())
-    if not sizes:
-        sizes = [SHINGLE_WORDS]
-    positions = _document_shingles(docs, sizes)
-
-    wanted = broadcast_if_small(saved(shingles.select("shingle").distinct(), "shingles"))
-    seen = positions.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("seen"))
+    hits = saved(
+        _shingle_hits(docs, shingles.select("shingle"), sizes or [SHINGLE_WORDS], window_words),
+        "shingle-hits",
+    )
+    inside = hits.where("position < n_words")
+    seen = inside.groupBy("shingle").agg(F.count("*").alias("seen"))
     rarest = F.min_by(F.struct("shingle", "offset"), F.struct(F.coalesce("seen", F.lit(0)), "offset"))
-    prefixes = saved(
+    prefixes = (
         shingles.join(seen, "shingle", "left")
         .groupBy("window_id", "length")
         .agg(rarest.alias("rarest"))
-        .select("window_id", "length", "rarest.*"),
-        "prefixes",
+        .select("window_id", "length", "rarest.*")
+        .join(windows.drop("length"), "window_id")
     )
     candidates = (
-        positions.join(broadcast_if_small(prefixes), "shingle")
+        inside.join(saved(prefixes, "prefixes"), "shingle")
         .withColumn("start", F.expr("position - offset"))
-        .where("start >= 0 and start + length <= size(words)")
-        .select(
-            "doc_id",
-            "text_key",
-            "start",
-            "length",
-            "window_id",
-            _passage("words", "start", "length").alias("passage"),
-        )
+        .where("start >= 0 and start + length <= n_words")
+        .where(_passage("around", "start - first", "length") == F.col("passage"))
     )
-    return candidates.join(windows.drop("length"), ["window_id", "passage"]).select(
-        "doc_id", "text_key", "start", "length", "item_ids"
+    return (
+        candidates.select("doc_id", "text_key", "start", "length", "item_ids"),
+        hits.where("position = n_words").select("doc_id", "text_key", "n_words"),
     )
 
 
@@ -141,9 +165,9 @@ def contamination_report(
     no words. An item shorter than a window is one window; one without words
     has none. Rows that repeat a doc_id are judged each by its own text.
     """
+    passages, rows = find_passages(docs, benchmark, window_words)
     found = (
-        find_passages(docs, benchmark, window_words)
-        .groupBy("doc_id", "text_key")
+        passages.groupBy("doc_id", "text_key")
         .agg(
             F.collect_set(F.struct("start", "length")).alias("spans"),
             F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("items"),
@@ -155,16 +179,11 @@ def contamination_report(
             F.sort_array("items").alias("items"),
         )
     )
-    rows = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_key"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
-    )
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return rows.join(found, same, "left").select(
         "doc_id",
-        "n_words",
+        F.col("n_words").cast("bigint").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
@@ -176,7 +195,7 @@ def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10
 ) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window."""
-    found = find_passages(docs, benchmark, window_words)
+    found, _ = find_passages(docs, benchmark, window_words)
     hit = saved(found.select("doc_id", "text_key").distinct(), "contaminated")
     same = docs["doc_id"].eqNullSafe(hit["doc_id"]) & (F.xxhash64(docs["text"]) == hit["text_key"])
     return docs.join(broadcast_if_small(hit), same, "left_anti")
