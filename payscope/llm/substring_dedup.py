@@ -36,6 +36,8 @@ WIDTH = REACH - 1 + LENGTH
 #: rules out less, and the sort decides all the same.
 FILTER_BITS, PIECE_BITS = 28, 20
 SPLITTERS_FROM = 20_000
+#: Bytes of text whose anchors are worked on at once, and suffixes of one run.
+BLOCK, RUN = 1 << 21, 1 << 17
 GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -61,23 +63,28 @@ def anchors(text: np.ndarray) -> np.ndarray:
     return np.unique(found).astype(np.int64)
 
 
-def contexts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchors, the text around each, the first and last string that holds it).
+def contexts(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(anchors, the text around each, the first and last string that holds it), in blocks.
 
     A string is numbered by how far it starts before its anchor. Text beyond the
     document's edges is filled with zeros and belongs to no string.
     """
-    at = anchors(text)
     padded = np.concatenate([np.zeros(REACH - 1, np.uint8), text, np.zeros(LENGTH, np.uint8)])
-    around = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[at]
-    limits = np.stack([np.maximum(0, at + LENGTH - len(text)), np.minimum(REACH - 1, at)], axis=1)
-    return at, around, limits.astype(np.uint8)
+    around, last = np.lib.stride_tricks.sliding_window_view(padded, WIDTH), -1
+    for start in range(0, len(text) - LENGTH + 1, BLOCK):
+        at = anchors(text[start : start + BLOCK + LENGTH - 1]) + start
+        at = at[at > last]
+        if len(at):
+            last = at[-1]
+            edges = np.maximum(0, at + LENGTH - len(text)), np.minimum(REACH - 1, at)
+            yield at, around[at], np.stack(edges, axis=1).astype(np.uint8)
 
 
 def _cores(around: np.ndarray) -> np.ndarray:
     """A fingerprint of what every string through the anchor holds on its right."""
-    core = around[:, REACH - 1 : REACH - 1 + CORE].astype(np.uint64)
-    mixed = (core * _factors(CORE)).sum(axis=1, dtype=np.uint64)
+    mixed = np.zeros(len(around), np.uint64)
+    for column, factor in zip(around.T[REACH - 1 : REACH - 1 + CORE], _factors(CORE)):
+        mixed += column * factor
     return (mixed ^ mixed >> np.uint64(29)) * np.uint64(GOLDEN)
 
 
@@ -87,27 +94,27 @@ def _leads(around: np.ndarray) -> np.ndarray:
     return (first.view(">u8")[:, 0] >> np.uint64(1)).astype(np.int64)
 
 
-def _batch_contexts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """(row keys, anchors, contexts, limits) of all texts of a batch."""
-    rows, places, around, limits = [], [], [], []
-    for row, text in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary())):
-        found = contexts(np.frombuffer(text.as_py() or b"", np.uint8))
-        if len(found[0]):
-            rows.append(np.full(len(found[0]), row, np.int64))
-            places.append(found[0])
-            around.append(found[1])
-            limits.append(found[2])
-    if not rows:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros((0, WIDTH), np.uint8), np.zeros((0, 2), np.uint8))
-    return tuple(map(np.concatenate, (rows, places, around, limits)))
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """[row keys, anchors, contexts, limits] of the texts of all batches, in blocks."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+    for batch in batches:
+        for row, text in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary())):
+            for at, around, limits in contexts(np.frombuffer(text.as_py() or b"", np.uint8)):
+                held.append((np.full(len(at), row, np.int64), at, around, limits))
+                size += len(at)
+                if size * REACH // 2 >= BLOCK:
+                    yield [np.concatenate(column) for column in zip(*held)]
+                    held, size = [], 0
+    if held:
+        yield [np.concatenate(column) for column in zip(*held)]
 
 
 def _repeated_cores(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
     """(a bit table of the cores that occur more than once, where to cut the sorted suffixes)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            around = _batch_contexts(batch)[2]
+        for _, _, around, _ in _anchored(batches):
             cores, first, times = np.unique(_cores(around), return_index=True, return_counts=True)
             yield pa.record_batch(
                 {"core": cores.view(np.int64), "lead": _leads(around[first]), "times": times}
@@ -218,17 +225,20 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, i
 def _repeated_strings(around: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Which strings through each anchor (by number) occur at another anchor too."""
     found = np.zeros((len(around), REACH), bool)
-    factors = _factors(WIDTH + 1)
-    sums = np.zeros((len(around), WIDTH + 1), np.uint64)
-    np.cumsum(around * factors[:WIDTH], axis=1, dtype=np.uint64, out=sums[:, 1:])
-    for number in range(REACH):
-        start = REACH - 1 - number
+    columns, factors = np.ascontiguousarray(around.T), _factors(WIDTH)
+    prints = np.zeros(len(around), np.uint64)
+    for start in range(WIDTH - 1, -1, -1):
+        prints += columns[start] * factors[start]
+        if start + LENGTH < WIDTH:
+            prints -= columns[start + LENGTH] * factors[start + LENGTH]
+        number = REACH - 1 - start
+        if number < 0:
+            continue
         rows = np.flatnonzero((limits[:, 0] <= number) & (number <= limits[:, 1]))
-        prints = sums[rows, start + LENGTH] - sums[rows, start]
-        order = np.argsort(prints)
-        same = prints[order][1:] == prints[order][:-1]
-        found[rows[order[1:][same]], number] = True
-        found[rows[order[:-1][same]], number] = True
+        order = rows[np.argsort(prints[rows])]
+        same = prints[order[1:]] == prints[order[:-1]]
+        found[order[1:][same], number] = True
+        found[order[:-1][same], number] = True
     return found
 
 
@@ -264,6 +274,25 @@ def _merge_range(table: pa.Table) -> pa.Table:
     )
 
 
+def _sorted_run(found: list[np.ndarray], splits: list[int]) -> pa.RecordBatch:
+    """Sort suffixes and front-code them, one row for each range that they reach."""
+    rows, places, around, limits = found
+    suffixes = np.ascontiguousarray(around[:, REACH - 1 :])
+    order = np.argsort(suffixes.view(f"S{LENGTH}")[:, 0], kind="stable")
+    target = np.searchsorted(splits, _leads(around)[order], side="right")
+    parts = np.split(order, np.flatnonzero(np.diff(target)) + 1) if len(order) else []
+    coded = [encode_run(suffixes[at]) for at in parts]
+    columns = {"left": around[:, : REACH - 1], "rows": rows, "places": places, "limits": limits}
+    return pa.record_batch(
+        {
+            "range": pa.array(np.unique(target), pa.int32()),
+            "shared": pa.array([shared for shared, _ in coded], pa.binary()),
+            "rest": pa.array([rest for _, rest in coded], pa.binary()),
+            **{k: pa.array([v[at].tobytes() for at in parts], pa.binary()) for k, v in columns.items()},
+        }
+    )
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row, start, end) of stretches made of strings of 200 bytes that also start elsewhere.
 
@@ -273,26 +302,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     table, splits = _repeated_cores(texts)
     known = texts.sparkSession.sparkContext.broadcast(table)
 
+    def repeatable(found: list[np.ndarray]) -> list[np.ndarray]:
+        bit = _cores(found[2]) >> np.uint64(64 - FILTER_BITS)
+        octet = known.value[(bit >> np.uint64(3)).astype(np.int64)]
+        keep = octet >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 == 1
+        return [column[keep] for column in found]
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, places, around, limits = _batch_contexts(batch)
-            bit = _cores(around) >> np.uint64(64 - FILTER_BITS)
-            octet = known.value[(bit >> np.uint64(3)).astype(np.int64)]
-            keep = octet >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 == 1
-            rows, places, around, limits = rows[keep], places[keep], around[keep], limits[keep]
-            suffixes = np.ascontiguousarray(around[:, REACH - 1 :])
-            order = np.argsort(suffixes.view(f"S{LENGTH}")[:, 0], kind="stable")
-            target = np.searchsorted(splits, _leads(around[order]), side="right")
-            out: dict[str, list] = {k: [] for k in ("range", "shared", "rest", "left", "rows", "places", "limits")}
-            for at in np.split(order, np.flatnonzero(np.diff(target)) + 1) if len(order) else []:
-                shared, rest = encode_run(suffixes[at])
-                own = int(np.searchsorted(splits, _leads(around[at[:1]])[0], side="right"))
-                values = (own, shared, rest, around[at, : REACH - 1].tobytes())
-                values += (rows[at].tobytes(), places[at].tobytes(), limits[at].tobytes())
-                for column, value in zip(out.values(), values):
-                    column.append(value)
-            types = [pa.int32()] + [pa.binary()] * 6
-            yield pa.record_batch({k: pa.array(v, t) for (k, v), t in zip(out.items(), types)})
+        held: list[list[np.ndarray]] = []
+        for found in _anchored(batches):
+            held.append(repeatable(found))
+            if sum(len(x[0]) for x in held) >= RUN:
+                yield _sorted_run([np.concatenate(column) for column in zip(*held)], splits)
+                held = []
+        if held:
+            yield _sorted_run([np.concatenate(column) for column in zip(*held)], splits)
 
     runs = texts.mapInArrow(
         each,
