@@ -39,6 +39,8 @@ SHARD_BYTES = 32 << 20
 END_ID = 2
 #: Bits per key and level of the hash: more bits, fewer levels.
 SPREAD = 2
+#: Frequent words whose ids a task keeps for its next batches.
+KEPT_WORDS = 400_000
 #: Separates words that are encoded together; words that hold it are encoded alone.
 MARK = "|"
 
@@ -173,6 +175,24 @@ def _encode_words(path: str, words: list[str]) -> list[np.ndarray]:
     return found
 
 
+@lru_cache(maxsize=1)
+def _kept_words(path: str) -> dict[str, bytes]:
+    """Ids of words met before in this process; only saves encoding them again."""
+    return {}
+
+
+def _known_words(path: str, words: list[str], times: np.ndarray) -> list[np.ndarray]:
+    """The ids of each distinct word; those that occur several times are kept for later."""
+    kept = _kept_words(path)
+    new = [i for i, word in enumerate(words) if word not in kept]
+    found = dict(zip(new, _encode_words(path, [words[i] for i in new])))
+    out = [found[i] if i in found else np.frombuffer(kept[w], np.uint32) for i, w in enumerate(words)]
+    for i in new:
+        if times[i] > 1 and len(kept) < KEPT_WORDS:
+            kept[words[i]] = found[i].tobytes()
+    return out
+
+
 def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts in a row, number of ids of each). A null text is empty.
 
@@ -187,11 +207,12 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
         return flat, np.array([len(ids) for ids in each], np.int64)
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = pc.dictionary_encode(words.flatten())
-    known = _encode_words(path, coded.dictionary.to_pylist())
+    at = coded.indices.to_numpy()
+    times = np.bincount(at, minlength=len(coded.dictionary))
+    known = _known_words(path, coded.dictionary.to_pylist(), times)
     lengths = np.array([len(ids) for ids in known] or [0], np.int64)
     starts = np.cumsum(lengths) - lengths
     table = np.concatenate([np.zeros(0, np.uint32), *known])
-    at = coded.indices.to_numpy()
     sizes = lengths[at]
     ends = np.cumsum(sizes)
     take = np.repeat(starts[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
