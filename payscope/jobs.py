@@ -392,22 +392,13 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a customer RFM table by monthly merges; return the final table.
+    """Keep a customer RFM table by merging one month after the other; return the final table.
 
-    Backfills every month but the latest in one run, then merges the latest
-    month as an incremental run, then merges it again (a re-run changes nothing).
+    Each merge reads the transactions of its own month alone.
     """
     base = new_work_dir(spark, "customer_rfm")
-    stacked = _tables(spark, data_dir).stacked()
-    keyed = stacked.withColumn("batch", incremental.monthly_batch_key(F.col("transaction_time")))
-    latest = stacked.agg(F.max("transaction_time")).first()[0]
-    if latest is None:
-        incremental.merge_batches(spark, base, keyed)
-    else:
-        last_key = f"month_{latest.year:04d}_{latest.month:02d}"
-        incremental.merge_batches(spark, base, keyed.filter(F.col("batch") != last_key))
-        for _ in range(2):
-            incremental.merge_batches(spark, base, keyed.filter(F.col("batch") == last_key))
+    for name, rows in incremental.monthly_batches(_tables(spark, data_dir).stacked()):
+        incremental.merge_batch(spark, base, rows, name)
     return incremental.read_customer_rfm(spark, base)
 
 

@@ -17,7 +17,7 @@ running totals (for exact percentiles and ``RANK``).
 
 from __future__ import annotations
 
-import math
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,14 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per key range; the number of ranges grows with the input up to MAX_RANGES.
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 8192
-# Sampled keys per range used to choose split points (the sample is bounded by
-# MAX_RANGES * SAMPLE_PER_RANGE keys).
+from payscope.session import shuffle_partitions
+
+# Sampled keys per range used to choose split points.
 SAMPLE_PER_RANGE = 24
-# Offsets tables up to this many rows are broadcast; larger ones are joined.
-OFFSETS_BROADCAST_ROWS = 1_000_000
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -96,65 +92,28 @@ def _normalised_fields(df: DataFrame, keys: list[SortKey]) -> list[Column]:
     return fields
 
 
-def _literal_key(values: tuple, template: T.StructType) -> Column:
-    return F.struct(
-        *[
-            F.lit(v).cast(f.dataType).alias(f.name)
-            for v, f in zip(values, template.fields)
-        ]
-    )
-
-
-# Up to this many split points the range search is a nested CASE (fully code-generated);
-# beyond it, a loop over a literal array keeps the expression small.
-NESTED_SEARCH_MAX_SPLITS = 63
-
-
 def _range_of(key: Column, splits: list[tuple], template: T.StructType) -> Column:
-    """Index of the key range holding ``key``: the number of split points ``<= key``."""
-    lits = [_literal_key(s, template) for s in splits]
-    if len(lits) <= NESTED_SEARCH_MAX_SPLITS:
-
-        def build(lo: int, hi: int) -> Column:
-            if lo == hi:
-                return F.lit(lo)
-            mid = (lo + hi + 1) // 2
-            return F.when(key < lits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
+    """Index of the key range holding ``key``: the number of split points ``<= key``.
 
-        return build(0, len(lits))
-
-    # Binary search as a fixed number of halving steps over a constant array.
-    points = F.array(*lits)
-    steps = math.ceil(math.log2(len(lits) + 1))
+    All split points travel in one literal, and each row finds its range in
+    steps of falling powers of two.
+    """
+    rows = [dict(zip(template.fieldNames(), split)) for split in splits]
+    points = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(template))
+    steps = [1 << i for i in reversed(range(len(splits).bit_length()))]
 
-    def halve(acc: Column, _step: Column) -> Column:
-        lo, hi = acc.getField("lo"), acc.getField("hi")
-        mid = F.shiftright(lo + hi, 1)
-        at_or_below = F.element_at(points, mid + 1) <= key
-        narrowed = F.when(
-            at_or_below, F.struct((mid + 1).alias("lo"), hi.alias("hi"))
-        ).otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
-        return F.when(lo < hi, narrowed).otherwise(acc)
+    def step(at: Column, by: Column) -> Column:
+        fits = (at + by <= len(splits)) & (F.get(points, at + by - 1) <= key)
+        return F.when(fits, at + by).otherwise(at)
 
-    start = F.struct(F.lit(0).alias("lo"), F.lit(len(lits)).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve).getField("lo")
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step) if steps else F.lit(0)
 
 
 def _choose_splits(keyed: DataFrame, n: int, ranges: int) -> list[tuple]:
-    if ranges <= 1 or n == 0:
-        return []
-    wanted = ranges * SAMPLE_PER_RANGE
-    fraction = min(1.0, wanted / n)
-    sampled = keyed.select("_key").sample(fraction=fraction, seed=20191231).limit(4 * wanted)
+    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / max(n, 1))
+    sampled = keyed.select("_key").sample(fraction=fraction, seed=20191231)
     keys = sorted(tuple(r[0]) for r in sampled.collect())
-    if not keys:
-        return []
-    splits = []
-    for i in range(1, ranges):
-        s = keys[(i * len(keys)) // ranges]
-        if not splits or s > splits[-1]:
-            splits.append(s)
-    return splits
+    return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges) if keys})
 
 
 def with_positions(
@@ -164,8 +123,7 @@ def with_positions(
     position_col: str = "position",
     size_col: str | None = None,
     weight_col: str | None = None,
-    rows_per_range: int | None = None,
-    max_ranges: int | None = None,
+    ranges: int | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within its ``group_by`` group.
@@ -177,38 +135,19 @@ def with_positions(
     The keyed input is persisted (memory and disk) because it is read for the
     count, the sample, the range totals and the result; a lost block is
     recomputed from deterministic lineage. ``row_count``, when the caller knows
-    it, saves the count (and, for inputs of one range, the persist). Inputs
-    smaller than one range are ranked in a single task.
+    it, saves the count. There are as many key ranges as shuffle partitions
+    unless ``ranges`` says otherwise.
     """
     group_by = list(group_by)
     keys = [asc(g) for g in group_by] + list(order)
     keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys)))
     template = keyed.schema["_key"].dataType
-    rows_per_range = rows_per_range or ROWS_PER_RANGE
-    max_ranges = max_ranges or MAX_RANGES
-    known = row_count is not None and math.ceil(row_count / rows_per_range) <= 1 and not weight_col
-    if not known:
-        # Read for the count, the sample, the range totals and the result: keep one copy.
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read for the count, the sample, the range totals and the result: keep one copy.
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     n = row_count if row_count is not None else keyed.count()
-    ranges = max(1, min(max_ranges, math.ceil(n / rows_per_range)))
-    splits = _choose_splits(keyed, n, ranges)
+    splits = _choose_splits(keyed, n, ranges or shuffle_partitions(df.sparkSession))
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
-    if not splits and not group_by:
-        # One range: a single ordered pass, built as one projection.
-        whole = Window.orderBy("_key")
-        if weight_col:
-            local = F.sum(weight).over(whole.rowsBetween(Window.unboundedPreceding, 0))
-            total = keyed.agg(F.sum(weight)).first()[0] or 0
-        else:
-            local = F.row_number().over(whole).cast("long")
-            total = n
-        cols = [F.col(c) for c in df.columns] + [local.alias(position_col)]
-        if size_col:
-            cols.append(F.lit(total).cast("long").alias(size_col))
-        return keyed.select(*cols)
-
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
     inside = Window.partitionBy("_range", *group_by).orderBy("_key")
     if weight_col:
@@ -219,22 +158,16 @@ def with_positions(
 
     if not group_by:
         # At most ``ranges`` counts: turn them into literal offsets, no join needed.
-        if splits:
-            totals = dict(
-                (r["_range"], r["_count"] or 0)
-                for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_count")).collect()
-            )
-        elif weight_col:
-            totals = {0: ranged.agg(F.sum(weight)).first()[0] or 0}
-        else:
-            totals = {0: n}
+        totals = {
+            r["_range"]: r["_count"] or 0
+            for r in ranged.groupBy("_range").agg(F.sum(weight).alias("_count")).collect()
+        }
         offsets, running = [], 0
         for i in range(len(splits) + 1):
             offsets.append(running)
             running += totals.get(i, 0)
-        offset = F.element_at(
-            F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1
-        )
+        table = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
+        offset = F.get(table, F.col("_range"))
         out = ranked.select(
             *[F.col(c) for c in df.columns],
             (offset + F.col("_local")).alias(position_col),
@@ -251,8 +184,6 @@ def with_positions(
             F.coalesce(F.sum("_count").over(earlier), F.lit(0).cast("long")).alias("_offset"),
             F.sum("_count").over(Window.partitionBy(*group_by)).alias("_size"),
         )
-        if offsets_df.count() <= OFFSETS_BROADCAST_ROWS:
-            offsets_df = F.broadcast(offsets_df)
         cond = [ranked["_range"] == offsets_df["_range"]] + [
             ranked[g].eqNullSafe(offsets_df[g]) for g in group_by
         ]

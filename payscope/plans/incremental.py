@@ -1,19 +1,18 @@
-"""Incremental RFM metrics: merge monthly batches into a table keyed by customer.
-
-Each merged batch is first reduced to a per-(customer, transaction id) ledger
-partition named after the batch, written with dynamic partition overwrite, so
-merging a batch again replaces its own contribution instead of adding to it.
-The customers the batch touches are then recomputed from the ledger and the
-new table version is written beside the old one; it becomes current only when
-its number is appended to the version log, so a failed merge leaves the
-previous version in place.
+"""Incremental RFM metrics: merge batches of transactions into a table keyed by customer.
+
+Every merge reduces its batch to a ledger of (customer, transaction id) in a
+folder of its own and publishes a new version of the table. A version names the
+ledgers that it includes, one for each batch, so merging a batch again replaces
+what it held before. Nothing counts until its version is appended to the log:
+what a failed merge leaves behind belongs to no version and is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.calendar import days_until
@@ -22,24 +21,31 @@ from payscope.schemas import SUCCESS_STATUS_ID
 SUCCESS = SUCCESS_STATUS_ID
 METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
 LEDGER_SCHEMA = (
-    "customer_id bigint, transaction_id bigint, amount bigint, "
-    "last_time timestamp_ntz, batch string"
+    "customer_id bigint, transaction_id bigint, amount bigint, last_time timestamp_ntz"
 )
+LOG_SCHEMA = "version int, batch string, ledger string"
 
 
 def _paths(table_dir: str) -> tuple[str, str, str]:
     return f"{table_dir}/ledger", f"{table_dir}/versions", f"{table_dir}/version_log"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
+def _current_ledgers(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[str, str]]:
+    """(current version, the ledger of each batch that it includes)."""
     _, _, log = _paths(table_dir)
     try:
-        row = spark.read.parquet(log).agg(F.max("version")).first()
+        rows = spark.read.schema(LOG_SCHEMA).parquet(log)
+        newest = rows.withColumn("newest", F.max("version").over(Window.partitionBy()))
+        found = newest.where("version = newest").collect()
     except Exception as err:  # no version log yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return None, {}
         raise
-    return None if row is None else row[0]
+    return (found[0]["version"] if found else None), {r["batch"]: r["ledger"] for r in found}
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    return _current_ledgers(spark, table_dir)[0]
 
 
 def read_customer_rfm(spark: SparkSession, table_dir: str, version: int | None = None) -> DataFrame:
@@ -53,71 +59,49 @@ def read_customer_rfm(spark: SparkSession, table_dir: str, version: int | None =
     return spark.read.parquet(f"{versions}/v={version}").select(*METRIC_COLUMNS)
 
 
-def monthly_batch_key(ts: F.Column) -> F.Column:
-    """Batch name of a row: ``month_YYYY_MM`` of its time, or ``no_time``."""
-    return F.when(ts.isNull(), F.lit("no_time")).otherwise(
-        F.format_string("month_%04d_%02d", F.year(ts), F.month(ts))
-    )
-
-
 def batch_contribution(rows: DataFrame) -> DataFrame:
-    """Distinct successful rows per batch, reduced per customer and transaction id.
+    """Distinct successful rows of a batch, reduced per customer and transaction id.
 
-    ``rows`` carry a ``batch`` column. Whole-row copies share a time and hence
-    a batch, so de-duplicating within each batch de-duplicates globally.
+    Whole-row copies share a time and hence a batch, so de-duplicating within
+    each batch de-duplicates globally.
     """
     kept = rows.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
     kept = kept.repartition("customer_id", "transaction_id").distinct()
-    return kept.groupBy("batch", "customer_id", "transaction_id").agg(
+    return kept.groupBy("customer_id", "transaction_id").agg(
         F.sum("charged_amount").alias("amount"), F.max("transaction_time").alias("last_time")
     )
 
 
-def merge_batches(
-    spark: SparkSession, table_dir: str, rows: DataFrame, as_of: str | dt.date = "2020-12-31"
-) -> int:
-    """Merge the batches present in ``rows`` (a ``batch`` column names them) in one run.
+def _touched_metrics(ledger: DataFrame, touched: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Metrics from ``ledger`` of the customers in ``touched``.
 
-    Each batch's ledger partition is replaced, the customers it touches are
-    recomputed from the whole ledger, and a new table version is published.
-    Returns the new version number.
+    Marks travel through the same aggregation instead of a join, so a customer
+    with very many transactions is combined before any shuffle on the customer.
     """
-    ledger, versions, log = _paths(table_dir)
-    contribution = batch_contribution(rows)
-    # Range-cluster by batch then customer: each task writes one or two batch
-    # folders instead of a small file into every batch folder.
-    contribution = contribution.repartitionByRange("batch", "customer_id")
-    (
-        contribution.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(ledger)
-    )
-    touched = (
-        rows.filter((F.col("status_id") == SUCCESS) & F.col("customer_id").isNotNull())
-        .select("customer_id")
-        .distinct()
+    marks = touched.select("customer_id", F.lit(True).alias("touched"))
+    by_id = (
+        ledger.withColumn("touched", F.lit(False))
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy("customer_id", "transaction_id")
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.max("last_time").alias("last_time"),
+            F.max("touched").alias("touched"),
+            F.min("touched").alias("only_marks"),
+        )
     )
-    recomputed = (
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-        .join(touched, "customer_id", "left_semi")
-        .groupBy("customer_id")
+    return (
+        by_id.groupBy("customer_id")
         .agg(
             days_until(F.max("last_time"), as_of).alias("recency"),
-            F.countDistinct("transaction_id").alias("frequency"),
+            F.count("transaction_id").alias("frequency"),
             F.sum("amount").alias("monetary"),
+            F.max("touched").alias("touched"),
+            F.min("only_marks").alias("only_marks"),
         )
+        .where("touched and not only_marks")
         .select(*METRIC_COLUMNS)
     )
-    previous = current_version(spark, table_dir)
-    merged = recomputed
-    if previous is not None:
-        kept = read_customer_rfm(spark, table_dir, previous).join(touched, "customer_id", "left_anti")
-        merged = kept.unionByName(recomputed)
-    version = 0 if previous is None else previous + 1
-    merged.write.mode("overwrite").parquet(f"{versions}/v={version}")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(log)
-    return version
 
 
 def merge_batch(
@@ -127,8 +111,32 @@ def merge_batch(
     batch_key: str,
     as_of: str | dt.date = "2020-12-31",
 ) -> int:
-    """Merge one batch of delivered rows under the name ``batch_key``."""
-    return merge_batches(spark, table_dir, batch.withColumn("batch", F.lit(batch_key)), as_of)
+    """Merge one batch of delivered rows under the name ``batch_key``; returns the new version.
+
+    Recomputes every customer in the batch and every customer in what it
+    replaces, so one who is missing from a corrected delivery loses what the
+    first delivery added.
+    """
+    ledgers, versions, log = _paths(table_dir)
+    previous, included = _current_ledgers(spark, table_dir)
+    own = f"{batch_key}-{uuid.uuid4().hex[:12]}"
+    batch_contribution(batch).write.parquet(f"{ledgers}/{own}")
+    replaced = [own, *([included[batch_key]] if batch_key in included else [])]
+    included = {**included, batch_key: own}
+
+    def read(names: list[str]) -> DataFrame:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(*(f"{ledgers}/{name}" for name in names))
+
+    touched = read(replaced).select("customer_id").distinct()
+    merged = _touched_metrics(read(list(included.values())), touched, as_of)
+    if previous is not None:
+        kept = read_customer_rfm(spark, table_dir, previous).join(touched, "customer_id", "left_anti")
+        merged = kept.unionByName(merged)
+    version = 0 if previous is None else previous + 1
+    merged.write.mode("overwrite").parquet(f"{versions}/v={version}")
+    entries = [(version, name, ledger) for name, ledger in included.items()]
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    return version
 
 
 def monthly_batches(stacked: DataFrame) -> list[tuple[str, DataFrame]]:

@@ -25,17 +25,17 @@ SUCCESS = SUCCESS_STATUS_ID
 FACT_FILES = "fact_transaction_*.parquet"
 
 
-def fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def fact_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Transactions as a stream of the folder's yearly fact tables.
 
     The path glob matches the yearly tables whether each is one file or a
-    folder of part files; new files are picked up as they arrive.
+    folder of part files; new files are picked up as they arrive. A micro-batch
+    takes all files that have arrived unless ``files_per_batch`` limits it.
     """
-    return (
-        spark.readStream.schema(FACT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{source_dir.rstrip('/')}/{FACT_FILES}")
-    )
+    reader = spark.readStream.schema(FACT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{FACT_FILES}")
 
 
 def _run(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -32,7 +32,7 @@ def test_tiles_match_brute_force_with_skew_and_nulls(spark, n):
     df = spark.createDataFrame(rows, "f long, cid long")
     out = with_tiles(df, [asc("f"), asc("cid")], 5, "tile")
     # force several key ranges too
-    many = with_positions(df, [asc("f"), asc("cid")], position_col="pos", rows_per_range=37)
+    many = with_positions(df, [asc("f"), asc("cid")], position_col="pos", ranges=17)
     expected = dict(zip([tuple(r) for r in sorted(rows, key=_sort_key)], brute_ntile(n, 5)))
     got = {(r.f, r.cid): r.tile for r in out.collect()}
     assert got == expected
@@ -44,7 +44,7 @@ def test_positions_within_groups_descending(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 5), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, v long, id long")
-    out = with_positions(df, [desc("v"), asc("id")], group_by=["g"], rows_per_range=50)
+    out = with_positions(df, [desc("v"), asc("id")], group_by=["g"], ranges=12)
     got = {r.id: r.position for r in out.collect()}
     for g in ("a", "b", None):
         members = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
@@ -113,7 +113,7 @@ def test_next_flagged_time_equal_brute_force(spark):
 def test_positions_with_hundreds_of_ranges(spark):
     # Enough ranges to take the array-search path instead of the nested CASE.
     df = spark.range(30000).select(F.col("id").alias("cid"), (F.col("id") % 7).alias("f"))
-    out = with_positions(df, [desc("f"), asc("cid")], position_col="p", rows_per_range=100)
+    out = with_positions(df, [desc("f"), asc("cid")], position_col="p", ranges=10)
     from pyspark.sql import Window
 
     ref = df.withColumn("rp", F.row_number().over(Window.orderBy(F.col("f").desc(), F.col("cid"))))
@@ -138,7 +138,7 @@ def test_weighted_grouped_running_totals_property(spark):
         df = spark.createDataFrame(rows, "g string, v long, w long, id long")
         out = with_positions(
             df, [desc("v"), asc("id")], group_by=["g"], position_col="run", size_col="tot",
-            weight_col="w", rows_per_range=7,
+            weight_col="w", ranges=9,
         )
         got = {r.id: (r.run, r.tot) for r in out.collect()}
         for g in ("a", "b", None):
@@ -151,3 +151,11 @@ def test_weighted_grouped_running_totals_property(spark):
         assert len(got) == len(rows)
 
     check()
+
+
+def test_thousands_of_ranges_are_set_up_at_once(spark):
+    df = spark.range(20_000).select(F.expr("id % 97").alias("v"), "id")
+    out = with_positions(df, [desc("v"), asc("id")], position_col="p", ranges=4000)
+    got = out.orderBy("p").select("v", "id", "p").collect()
+    assert [r["p"] for r in got] == list(range(1, 20_001))
+    assert [(-r["v"], r["id"]) for r in got] == sorted((-(i % 97), i) for i in range(20_000))

@@ -3,7 +3,6 @@
 import os
 
 from payscope import jobs
-from payscope.operators import ranking
 from tests.conftest import data_root
 
 
@@ -11,9 +10,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_core_plans_stay_distributed_and_jvm_side(spark, monkeypatch):
-    # Small ranges make the test tables behave like large ones: several key ranges.
-    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 40)
+def test_core_plans_stay_distributed_and_jvm_side(spark):
     d = os.path.join(data_root(), "sf0.001")
     for fn in (jobs.monthly_category_trend, jobs.rfm_segments, jobs.cohort_retention_matrix,
                jobs.top_percent_failed_payments, jobs.customer_spend_deciles):

@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from payscope.plans import incremental, rfm
@@ -81,28 +82,46 @@ def test_stream_reads_tables_stored_as_folders(spark):
     assert_same(streams.read_hourly_status_counts(spark, out), src, streams.STREAM_HOURLY_STATUS_COUNTS_SQL)
 
 
-def test_incremental_merge_recovers_from_a_crash_before_publishing(spark):
+def _table_rows(df):
+    return sorted(tuple(r) for r in df.filter("customer_id IS NOT NULL").collect())
+
+
+def test_crashed_merge_leaves_nothing_to_later_merges(spark, monkeypatch):
     rows = [
         (1, 7, 1, 1, 10, ts(2020, 1, 5)),
         (2, 7, 1, 1, 30, ts(2020, 2, 9)),
         (3, 8, 1, 1, 5, ts(2020, 2, 10)),
+        (4, 7, 1, 1, 70, ts(2020, 3, 1)),
     ]
-    df = facts(spark, rows)
-    batches = dict(incremental.monthly_batches(df))
+    batches = dict(incremental.monthly_batches(facts(spark, rows)))
     table = tempfile.mkdtemp(prefix="rfm-crash-")
     incremental.merge_batch(spark, table, batches["month_2020_01"], "month_2020_01")
-    before = sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect())
-    # A merge that dies after writing its ledger partition, before publishing a version.
-    ledger = f"{table}/ledger"
-    (
-        incremental.batch_contribution(batches["month_2020_02"].withColumn("batch", F.lit("month_2020_02")))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(ledger)
-    )
-    assert sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect()) == before
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(incremental, "_touched_metrics", fail)  # after the ledger is written
+        incremental.merge_batch(spark, table, batches["month_2020_02"], "month_2020_02")
+    incremental.merge_batch(spark, table, batches["month_2020_03"], "month_2020_03")
+    without = rfm.rfm_metrics(facts(spark, [rows[0], rows[3]]))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(without)
     incremental.merge_batch(spark, table, batches["month_2020_02"], "month_2020_02")
-    got = sorted(tuple(r) for r in incremental.read_customer_rfm(spark, table).collect())
-    want = sorted(tuple(r) for r in rfm.rfm_metrics(df.distinct()).collect())
-    assert got == want
+    everything = rfm.rfm_metrics(facts(spark, rows))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(everything)
+
+
+def test_corrected_batch_removes_what_it_no_longer_holds(spark):
+    first = [(1, 7, 1, 1, 10, ts(2020, 1, 5)), (2, 8, 1, 1, 30, ts(2020, 1, 9)), (3, 8, 1, 1, 4, ts(2020, 2, 1))]
+    table = tempfile.mkdtemp(prefix="rfm-corrected-")
+    for key, rows in incremental.monthly_batches(facts(spark, first)):
+        incremental.merge_batch(spark, table, rows, key)
+    incremental.merge_batch(spark, table, facts(spark, first[:1]), "month_2020_01")
+    want = rfm.rfm_metrics(facts(spark, [first[0], first[2]]))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
+    incremental.merge_batch(spark, table, facts(spark, first[:1]).limit(0), "month_2020_01")
+    want = rfm.rfm_metrics(facts(spark, first[2:]))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
 
 
 def test_keyed_log_snapshot(spark):
