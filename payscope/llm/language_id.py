@@ -143,8 +143,8 @@ class Identifier:
 
     def __init__(self, prototypes: dict[str, list[float]]) -> None:
         self.names = sorted(prototypes)
-        table = np.array([prototypes[name] for name in self.names], np.float64)
-        self.table = _unit(table.reshape(len(self.names), -1))
+        vectors = [np.zeros((0, DIMENSIONS)), *([prototypes[name]] for name in self.names)]
+        self.table = _unit(np.concatenate(vectors))
 
     def predict(self, encoder: Encoder, texts: list[str | None]) -> tuple[list[str], list[float]]:
         langs: list[str] = []
