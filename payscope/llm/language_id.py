@@ -24,11 +24,23 @@ GRAM = 3
 SEED = 20240
 #: Characters whose n-grams are counted together, which bounds the memory of a task.
 BLOCK = 1 << 21
+#: Up to this many possible values, distinct ones are found by a table instead of a sort.
+DENSE = 1 << 23
 UNDETERMINED = "und"
 #: The code that stands for everything between words in the table of letters.
 EDGE = 0
 
 
+def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct values, the place of each value among them); values lie below ``limit``."""
+    if limit > DENSE:
+        return np.unique(values, return_inverse=True)
+    found = np.flatnonzero(np.bincount(values, minlength=1))
+    place = np.zeros(limit, np.int32)
+    place[found] = np.arange(len(found))
+    return found, place[values]
+
+
 class Encoder:
     """Turns texts into profiles. Letter vectors depend on the letter and the seed alone."""
 
@@ -46,15 +58,21 @@ class Encoder:
     def _symbols(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Each character as an index into the letters that occur; 0 stands for all others."""
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        found, place = np.unique(codes, return_inverse=True)
+        found, place = _distinct(codes, 0x110000)
         for code in found.tolist():
             if code not in self.is_letter:
                 self.is_letter[code] = chr(code).isalpha()
         keep = np.array([self.is_letter[code] for code in found.tolist()], bool)
         return np.where(keep, np.cumsum(keep), 0)[place], found[keep]
 
-    def profiles(self, texts: list[str]) -> np.ndarray:
-        """One profile a text, of all n-grams with a letter; word edges count as a letter."""
+    def bundles(
+        self, texts: list[str], groups: np.ndarray | None = None, n_groups: int = 0
+    ) -> np.ndarray:
+        """One profile a text, of all n-grams with a letter; word edges count as a letter.
+
+        With ``groups``, one profile a group: the sum of its texts' profiles,
+        each divided by the text's number of n-grams.
+        """
         lowered = [f" {text.lower()} " for text in texts]
         symbols, letters = self._symbols("".join(lowered))
         owner = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
@@ -64,38 +82,43 @@ class Encoder:
             part = symbols[i : i + n]
             key, lettered = key * base + part, lettered | (part > 0)
         used = lettered & (owner[:n] == owner[len(owner) - n :])
-        grams, place = np.unique(key[used], return_inverse=True)
+        grams, place = _distinct(key[used], base**self.gram)
+        owner, rows, share = owner[:n][used], len(texts), None
+        if groups is not None:
+            share = 1 / np.bincount(owner, minlength=rows)[owner] if len(owner) else None
+            owner, rows = groups[owner], n_groups
         if not len(grams):
-            return np.zeros((len(texts), self.dimensions), np.float32)
+            return np.zeros((rows, self.dimensions), np.float32)
         vectors = np.ones((len(grams), self.dimensions), np.int8)
         table = np.stack([self._letter(code) for code in [EDGE, *letters.tolist()]])
         rest = grams
         for i in range(self.gram):
             vectors *= np.roll(table, i, axis=1)[rest % base]
             rest = rest // base
-        counts = np.bincount(
-            owner[:n][used] * len(grams) + place, minlength=len(texts) * len(grams)
-        )
-        weights = counts.reshape(len(texts), len(grams)).astype(np.float32)
-        return weights @ vectors.astype(np.float32)
-
-    def in_blocks(self, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-        """(first index, profiles) of runs of texts; a text beyond a block is added up in parts."""
-        start, chars = 0, 0
-        for i, text in enumerate(texts):
-            if i > start and (chars + len(text or "") > BLOCK or i - start == 512):
-                yield start, self._run(texts[start:i])
-                start, chars = i, 0
-            chars += len(text or "")
-        if texts:
-            yield start, self._run(texts[start:])
-
-    def _run(self, texts: list[str | None]) -> np.ndarray:
-        if len(texts) > 1:
-            return self.profiles([text or "" for text in texts])
-        text, step = texts[0] or "", BLOCK
-        parts = [text[i : i + step + self.gram - 1] for i in range(0, max(1, len(text)), step)]
-        return sum(self.profiles([part]) for part in parts)
+        weights = np.bincount(owner * len(grams) + place, share, minlength=rows * len(grams))
+        return weights.reshape(rows, len(grams)).astype(np.float32) @ vectors.astype(np.float32)
+
+    def profiles(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Profiles of runs of texts; a text beyond a block is added up in parts."""
+        for start, end in runs_of(texts):
+            if end - start > 1:
+                yield self.bundles([text or "" for text in texts[start:end]])
+                continue
+            text = texts[start] or ""
+            parts = range(0, max(1, len(text)), BLOCK)
+            yield sum(self.bundles([text[i : i + BLOCK + self.gram - 1]]) for i in parts)
+
+
+def runs_of(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into runs of bounded length."""
+    start, chars = 0, 0
+    for i, text in enumerate(texts):
+        if i > start and (chars + len(text or "") > BLOCK or i - start == 512):
+            yield start, i
+            start, chars = i, 0
+        chars += len(text or "")
+    if texts:
+        yield start, len(texts)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -113,11 +136,12 @@ def language_prototypes(labelled: DataFrame) -> dict[str, list[float]]:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sums = Encoder(), {}
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            for start, found in encoder.in_blocks(batch["text"].to_pylist()):
-                rows, own = _unit(found), langs[start : start + len(found)]
-                for lang in set(own.tolist()):
-                    sums[lang] = sums.get(lang, 0) + rows[own == lang].sum(axis=0, dtype=np.float64)
+            texts, langs = batch["text"].to_pylist(), batch["lang"].to_pylist()
+            for start, end in runs_of(texts):
+                names = sorted(set(langs[start:end]))
+                groups = np.array([names.index(lang) for lang in langs[start:end]])
+                for lang, found in zip(names, encoder.bundles(texts[start:end], groups, len(names))):
+                    sums[lang] = sums.get(lang, 0) + found.astype(np.float64)
         yield pa.record_batch(
             {
                 "lang": pa.array([k for k, v in sums.items() for _ in v], pa.string()),
@@ -149,7 +173,7 @@ class Identifier:
     def predict(self, encoder: Encoder, texts: list[str | None]) -> tuple[list[str], list[float]]:
         langs: list[str] = []
         scores: list[float] = []
-        for _, found in encoder.in_blocks(texts):
+        for found in encoder.profiles(texts):
             if not self.names:
                 langs += [UNDETERMINED] * len(found)
                 scores += [0.0] * len(found)
