@@ -41,6 +41,8 @@ END_ID = 2
 SPREAD = 2
 #: Frequent words whose ids a task keeps for its next batches.
 KEPT_WORDS = 400_000
+#: Words of a text that are put in place at once.
+TOGETHER = 1 << 18
 #: Separates words that are encoded together; words that hold it are encoded alone.
 MARK = "|"
 
@@ -213,11 +215,15 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
     lengths = np.array([len(ids) for ids in known] or [0], np.int64)
     starts = np.cumsum(lengths) - lengths
     table = np.concatenate([np.zeros(0, np.uint32), *known])
-    sizes = lengths[at]
-    ends = np.cumsum(sizes)
-    take = np.repeat(starts[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-    bounds = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    return table[take], np.diff(bounds)
+    parts = [np.zeros(0, np.uint32)]
+    for i in range(0, len(at), TOGETHER):
+        run = at[i : i + TOGETHER]
+        sizes = lengths[run]
+        ends = np.cumsum(sizes)
+        take = np.repeat(starts[run] - (ends - sizes), sizes) + np.arange(ends[-1])
+        parts.append(table[take])
+    bounds = np.concatenate([[0], np.cumsum(lengths[at])])
+    return np.concatenate(parts), np.diff(bounds[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
 
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
