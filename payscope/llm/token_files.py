@@ -45,6 +45,7 @@ KEPT_WORDS = 400_000
 TOGETHER = 1 << 18
 #: Separates words that are encoded together; words that hold it are encoded alone.
 MARK = "|"
+WORD_END = "</w>"
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -155,26 +156,45 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+@lru_cache(maxsize=2)
+def _word_ends(path: str) -> np.ndarray:
+    """Which ids end a word, for tokenizers that mark them so."""
+    vocabulary = _tokenizer(path).get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+    return ends
+
+
 def _encode_words(path: str, words: list[str]) -> list[np.ndarray]:
-    """The ids of each word. Many words are encoded at once, with a mark between them."""
-    tokenizer = _tokenizer(path)
+    """The ids of each word. Many words are encoded at once and told apart afterwards.
+
+    Words of letters alone are cut where an id ends a word, others at a mark
+    between them. A run whose parts don't add up is encoded word by word.
+    """
+    tokenizer, ends = _tokenizer(path), _word_ends(path)
     mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    plain = [i for i, word in enumerate(words) if MARK not in word]
     found: list[np.ndarray | None] = [None] * len(words)
-    if len(mark) == 1:
-        for i in range(0, len(plain), 1000):
-            run = plain[i : i + 1000]
-            text = f" {MARK} ".join(words[k] for k in run)
-            ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            parts = np.split(ids, np.flatnonzero(ids == mark[0]))
-            if len(parts) == len(run):
-                for k, part in zip(run, parts):
-                    found[k] = part[1:] if k != run[0] else part
-    for k, ids in enumerate(found):
-        if ids is None:
-            ids = tokenizer.encode(words[k], add_special_tokens=False).ids
-            found[k] = np.array(ids, np.uint32)
-    return found
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    letters = [i for i, word in enumerate(words) if word.isalpha()]
+    for i in range(0, len(letters), 1000):
+        run = letters[i : i + 1000]
+        ids = encode(" ".join(words[k] for k in run))
+        cuts = np.flatnonzero(ends[ids]) + 1
+        if len(cuts) == len(run) and cuts[-1] == len(ids):
+            for k, part in zip(run, np.split(ids, cuts[:-1])):
+                found[k] = part
+    marked = [i for i, word in enumerate(words) if found[i] is None and MARK not in word]
+    for i in range(0, len(marked) if len(mark) == 1 else 0, 1000):
+        run = marked[i : i + 1000]
+        ids = encode(f" {MARK} ".join(words[k] for k in run))
+        parts = np.split(ids, np.flatnonzero(ids == mark[0]))
+        if len(parts) == len(run):
+            for k, part in zip(run, parts):
+                found[k] = part[1:] if k != run[0] else part
+    return [encode(words[k]) if ids is None else ids for k, ids in enumerate(found)]
 
 
 @lru_cache(maxsize=1)
