@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.plans import (
+    billing,
     customers,
     distribution,
     incremental,
+    lifetime,
     models,
     publish,
     quality,
@@ -314,6 +316,16 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     return ingest.read_quarantined(spark, f"{base}/quarantined")
 
 
+def build_trusted_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one labelled row per transaction, and unusable rows apart; return the former.
+
+    A second run into the same ``out_dir`` replaces the first one's tables.
+    """
+    t = _tables(spark, data_dir)
+    path = out_dir or new_work_dir(spark, "trusted_transactions")
+    return ingest.build_trusted_transactions(t.facts_by_year(), t.scenario, t.status, path)
+
+
 # ---- customers and distributions ------------------------------------------------
 
 
@@ -345,6 +357,15 @@ def acquisition_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.acquisition_scenarios(t.stacked(), t.scenario)
 
 
+def bill_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return billing.bill_payment_streaks(t.stacked(), t.scenario)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetime.customer_lifetime_value(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
+
+
 def median_amount_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return distribution.median_amount_by_subcategory(t.stacked(), t.scenario)
@@ -391,6 +412,19 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.read_hourly_status_counts(spark, f"{base}/result")
 
 
+def stream_failed_payment_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Watch the folder's transactions until caught up; return each scenario's failure rates.
+
+    A restart with the same ``out_dir`` goes on where the last run stopped.
+    """
+    t = _tables(spark, data_dir)
+    base = out_dir or new_work_dir(spark, "stream_failed_payments")
+    streams.start_failed_payment_alerts(
+        spark, data_dir, t.scenario, t.status, f"{base}/result", f"{base}/checkpoint"
+    ).awaitTermination()
+    return streams.read_failed_payment_alerts(spark, f"{base}/result")
+
+
 def upsert_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a customer RFM table by merging one month after the other; return the final table.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payscope.schemas import FACT_SCHEMA
+from payscope.sources.tables import enrich
 
 # Columns every analysis needs, in sorted order (the order reasons are listed in).
 REQUIRED_COLUMNS = ("customer_id", "status_id", "transaction_id", "transaction_time")
@@ -86,3 +87,38 @@ r AS (SELECT *, list_filter([CASE WHEN customer_id IS NULL THEN 'customer_id' EN
       FROM f)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+def trusted_transactions(clean: DataFrame, scenario: DataFrame, status: DataFrame) -> DataFrame:
+    """One labelled row per transaction_id: the version with the latest time.
+
+    Ties take the largest status, amount, customer and scenario in turn, so the
+    order of rows and repeated deliveries don't matter.
+    """
+    order = ("transaction_time", "status_id", "charged_amount", "customer_id", "scenario_id")
+    latest = clean.groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("latest"))
+    labelled = enrich(latest.select("transaction_id", "latest.*"), scenario, status)
+    return labelled.select(*FACT_SCHEMA.fieldNames(), *scenario.columns[1:], *status.columns[1:])
+
+
+def build_trusted_transactions(
+    facts_by_year: DataFrame, scenario: DataFrame, status: DataFrame, path: str
+) -> DataFrame:
+    """Write ``path``/trusted and ``path``/quarantined, replacing an earlier run's, and read the first."""
+    clean, unusable = quarantine_split(facts_by_year)
+    unusable.write.mode("overwrite").parquet(f"{path}/quarantined")
+    trusted = trusted_transactions(clean, scenario, status)
+    trusted.write.mode("overwrite").parquet(f"{path}/trusted")
+    return facts_by_year.sparkSession.read.schema(trusted.schema).parquet(f"{path}/trusted")
+
+
+BUILD_TRUSTED_TRANSACTIONS_SQL = """
+WITH f AS (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020),
+v AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_time DESC, status_id DESC,
+        charged_amount DESC NULLS LAST, customer_id DESC, scenario_id DESC NULLS LAST) AS version
+      FROM f WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
+        AND status_id IS NOT NULL AND transaction_time IS NOT NULL)
+SELECT v.transaction_id, v.customer_id, v.scenario_id, v.status_id, v.charged_amount, v.transaction_time,
+       s.transaction_type, s.category, s.sub_category, t.status_description
+FROM v LEFT JOIN dim_scenario s USING (scenario_id) LEFT JOIN dim_status t USING (status_id) WHERE version = 1
+"""

@@ -14,10 +14,14 @@ store provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from payscope.functions.decimals import rounded_ratio
+from payscope.plans.sqltext import ratio_sql
 from payscope.schemas import FACT_COLUMNS, FACT_SCHEMA, SUCCESS_STATUS_ID
 from payscope.streaming import keyed_log
 
@@ -149,6 +153,54 @@ def read_hourly_status_counts(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
+# ---- failed payment alerts -----------------------------------------------------------
+
+
+def failed_payment_updates(
+    facts: DataFrame, scenario: DataFrame, status: DataFrame, slide: str = "15 minutes"
+) -> DataFrame:
+    """Running attempts and failures of each payment scenario per sliding hour (copies count)."""
+    payments = scenario.where(F.col("transaction_type") == "Payment").select("scenario_id")
+    outcomes = status.where(F.col("status_description").isNotNull()).select(
+        "status_id", (F.col("status_description") != "Success").cast("long").alias("failed")
+    )
+    attempts = facts.where(F.col("transaction_time").isNotNull()).join(payments, "scenario_id").join(outcomes, "status_id")
+    return attempts.groupBy(
+        F.window("transaction_time", "1 hour", slide).start.alias("window_start"), "scenario_id"
+    ).agg(F.count(F.lit(1)).alias("attempts"), F.sum("failed").alias("failed"))
+
+
+def start_failed_payment_alerts(
+    spark: SparkSession, source_dir: str, scenario: DataFrame, status: DataFrame, out_path: str, checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    updates = failed_payment_updates(fact_stream(spark, source_dir), scenario, status)
+    return _run(updates, out_path, checkpoint, available_now)
+
+
+def read_failed_payment_alerts(spark: SparkSession, out_path: str, threshold: str = "0.25") -> DataFrame:
+    """Failure rates so far, flagged where the exact rate reaches ``threshold``."""
+    keys, counts = ["window_start", "scenario_id"], ["attempts", "failed"]
+    return keyed_log.read_current(spark, out_path, keys, counts).select(
+        *keys,
+        *counts,
+        rounded_ratio(F.col("failed"), F.col("attempts")).alias("failure_rate"),
+        (F.col("failed") >= F.col("attempts") * F.lit(Decimal(threshold))).alias("alert"),
+    )
+
+
+STREAM_FAILED_PAYMENT_ALERTS_SQL = f"""
+SELECT window_start, scenario_id, attempts, failed, {ratio_sql("failed", "attempts", 4, 10)} AS failure_rate,
+       4 * failed >= attempts AS alert
+FROM (
+  SELECT time_bucket(INTERVAL 15 MINUTE, f.transaction_time) - to_minutes(15 * w.back) AS window_start, f.scenario_id,
+         count(*) AS attempts, count(*) FILTER (t.status_description <> 'Success') AS failed
+  FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020) f
+  JOIN dim_scenario s USING (scenario_id) JOIN dim_status t USING (status_id), range(4) w(back)
+  WHERE f.transaction_time IS NOT NULL AND s.transaction_type = 'Payment' AND t.status_description IS NOT NULL
+  GROUP BY 1, 2)
+"""
+
 STREAM_MONTHLY_BILLING_TREND_SQL = """
 SELECT CAST(year(f.transaction_time) AS INTEGER) AS year, CAST(month(f.transaction_time) AS INTEGER) AS month,
        strftime(min(f.transaction_time), '%Y%m') AS time_calendar, count(f.transaction_id) AS number_trans
