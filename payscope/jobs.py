@@ -4,7 +4,9 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet`` (``fact_transaction_2019``, ``fact_transaction_2020``,
 ``dim_scenario``, ``dim_status``, ``segment_scores``), and returns a DataFrame.
 Jobs that also write results put them in a fresh folder under the session's
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. Those that take ``out_dir`` write there instead, and a
+second run with the same folder replaces the first one's tables or, for streams,
+goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -300,16 +302,16 @@ def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.scenario_coverage(t.stacked(), t.scenario)
 
 
-def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest both yearly tables into one year-partitioned table and return it."""
-    path = new_work_dir(spark, "transactions")
+    path = out_dir or new_work_dir(spark, "transactions")
     ingest.load_transactions(_tables(spark, data_dir).facts_by_year(), path)
     return ingest.read_transactions(spark, path)
 
 
-def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split rows into clean and quarantined tables; return the quarantined rows."""
-    base = new_work_dir(spark, "quarantine")
+    base = out_dir or new_work_dir(spark, "quarantine")
     ingest.write_quarantine(
         _tables(spark, data_dir).facts_by_year(), f"{base}/clean", f"{base}/quarantined"
     )
@@ -387,25 +389,25 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming and incremental ------------------------------------------------------
 
 
-def stream_monthly_billing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_billing_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the streaming trend over the folder's fact files until caught up; return the result table."""
     t = _tables(spark, data_dir)
-    base = new_work_dir(spark, "stream_billing_trend")
+    base = out_dir or new_work_dir(spark, "stream_billing_trend")
     streams.start_monthly_billing_trend(
         spark, data_dir, t.scenario, f"{base}/result", f"{base}/checkpoint"
     ).awaitTermination()
     return streams.read_monthly_billing_trend(spark, f"{base}/result")
 
 
-def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_work_dir(spark, "stream_customer_spend")
+def stream_customer_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    base = out_dir or new_work_dir(spark, "stream_customer_spend")
     for q in streams.start_customer_spend(spark, data_dir, f"{base}/result", f"{base}/checkpoint"):
         q.awaitTermination()
     return streams.read_customer_spend(spark, f"{base}/result")
 
 
-def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_work_dir(spark, "stream_hourly_status")
+def stream_hourly_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    base = out_dir or new_work_dir(spark, "stream_hourly_status")
     streams.start_hourly_status_counts(
         spark, data_dir, f"{base}/result", f"{base}/checkpoint"
     ).awaitTermination()

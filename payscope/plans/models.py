@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.session import written
 from payscope.functions.calendar import days_until, inside_years
 from payscope.schemas import SUCCESS_STATUS_ID
 
@@ -24,14 +25,15 @@ def _log1p_nonneg(col: str) -> F.Column:
 def rfm_kmeans_clusters(metrics: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster customers on standardised recency, log frequency and log spend (k-means).
 
-    Customers without a recency (no dated transaction) are left out. The
+    Customers without a recency (no dated transaction) count as the least recent. The
     output carries each customer's cluster, its scaled features and the
     squared distance to the cluster centre.
     """
-    rows = metrics.filter(F.col("customer_id").isNotNull() & F.col("recency").isNotNull())
+    rows = written(metrics.filter(F.col("customer_id").isNotNull()), "rfm-metrics")
+    longest = rows.agg(F.max("recency").alias("recency")).first()["recency"] or 0
     rows = rows.withColumns(
         {
-            "_r": F.col("recency").cast("double"),
+            "_r": F.coalesce("recency", F.lit(longest)).cast("double"),
             "_f": _log1p_nonneg("frequency"),
             "_m": _log1p_nonneg("monetary"),
         }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -39,3 +39,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that it is computed once."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

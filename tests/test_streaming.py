@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from payscope import jobs
 from payscope.plans import incremental, rfm
 from payscope.sources.tables import PaymentTables
 from payscope.streaming import jobs as streams
@@ -132,3 +133,10 @@ def test_keyed_log_snapshot(spark):
     keyed_log.snapshot(spark, path, ["k"], ["v"], out)
     got = sorted((r.k is None, r.k or 0, r.v) for r in spark.read.parquet(out).collect())
     assert got == [(False, 1, 11), (True, 0, 5)]
+
+
+def test_second_run_into_the_same_folder_goes_on(spark):
+    data_dir, out = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="stream-again-")
+    for job in (jobs.stream_failed_payment_alerts, jobs.load_transactions):
+        first = sorted(map(str, job(spark, data_dir, f"{out}/{job.__name__}").collect()))
+        assert first == sorted(map(str, job(spark, data_dir, f"{out}/{job.__name__}").collect()))
