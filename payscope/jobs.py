@@ -305,16 +305,16 @@ def scenario_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest both yearly tables into one year-partitioned table and return it."""
     path = out_dir or new_work_dir(spark, "transactions")
-    ingest.load_transactions(_tables(spark, data_dir).facts_by_year(), path)
+    t = _tables(spark, data_dir)
+    ingest.load_transactions(t.facts_by_year(), path, t.years)
     return ingest.read_transactions(spark, path)
 
 
 def quarantine_invalid_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split rows into clean and quarantined tables; return the quarantined rows."""
     base = out_dir or new_work_dir(spark, "quarantine")
-    ingest.write_quarantine(
-        _tables(spark, data_dir).facts_by_year(), f"{base}/clean", f"{base}/quarantined"
-    )
+    t = _tables(spark, data_dir)
+    ingest.write_quarantine(t.facts_by_year(), f"{base}/clean", f"{base}/quarantined", t.years)
     return ingest.read_quarantined(spark, f"{base}/quarantined")
 
 

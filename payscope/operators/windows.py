@@ -2,19 +2,22 @@
 
 A plain ``Window.partitionBy(key).orderBy(time)`` puts every row of a key in
 one task, and a sliding range frame re-aggregates its whole frame for every
-row. Here each key's timeline is cut into chunks at least as wide as the
-reach; every row is a *target* in its own chunk and a *context* copy in the
-neighbouring chunk the lookup can reach. Only running (linear) windows run per
-key and chunk, and only target rows are returned, so results are exact while a
-hot key is spread over as many tasks as it has chunks.
+row. Here each key's timeline is cut into pieces, only running (linear) windows
+run per key and piece, and a row that counts in another piece too is copied
+there. Results are exact while a hot key is spread over as many tasks as it has
+pieces.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _EPOCH = "1970-01-01 00:00:00"
+#: Trailing totals cut their width into this many buckets, or the most that divide both.
+BUCKETS_PER_WIDTH = 720
 
 
 def micros_since_epoch(ts: Column) -> Column:
@@ -44,55 +47,42 @@ def trailing_totals(
 ) -> DataFrame:
     """Count and sum of ``value_col`` over ``(t - width, t]`` per key, peers included.
 
-    Computed as a running total at ``t`` minus the running total at
-    ``t - width``. The second term comes from a *probe* row placed at
-    ``t - width``: probes carry no weight, and because probe times are in the
-    same order as their targets' times, the k-th probe belongs to the k-th
-    target. Both steps are running windows (linear per partition), unlike a
-    sliding range frame that re-aggregates its whole frame for every row.
-    Key timelines are cut into chunks of ``width`` with the previous chunk as
-    context, so a busy key is spread over many tasks.
+    Timelines are cut into buckets that divide the width (hours, for 30 days).
+    The total at ``t`` is that of the full buckets before ``t``'s own, back to
+    the one that holds ``t - width``, plus a running total inside the bucket:
+    rows enter it at their own time and leave it again one width later. A busy
+    key is thus spread over as many groups as it has buckets.
     """
-    t = rows.withColumn("_t_us", micros_since_epoch(F.col(time_col)))
-    spread = _spread_over_chunks(t, width_us, +1)
-    events = spread.select(
-        "*",
-        F.lit(False).alias("_probe"),
-        F.col("_t_us").alias("_at"),
-        F.lit(1).cast("long").alias("_w"),
-        F.col(value_col).cast("long").alias("_v"),
+    bucket_us = width_us // math.gcd(width_us, BUCKETS_PER_WIDTH)
+    at, width = F.col("_at"), F.lit(width_us)
+    timed = rows.withColumns(
+        {"_at": micros_since_epoch(F.col(time_col)), "_w": F.lit(1).cast("long"), "_v": F.col(value_col).cast("long")}
+    ).withColumn("_bucket", at - F.pmod(at, F.lit(bucket_us)))
+    moves = F.array(
+        F.struct(F.lit(0).cast("long").alias("by"), F.lit(1).alias("sign")),
+        F.struct(width.cast("long").alias("by"), F.lit(-1).alias("sign")),
+    )
+    moved = timed.withColumn("_move", F.explode(moves)).select(
+        *rows.columns,
+        *[(F.col(c) + F.col("_move.by")).alias(c) for c in ("_at", "_bucket")],
+        *[(F.col(c) * F.col("_move.sign")).alias(c) for c in ("_w", "_v")],
+        (F.col("_move.sign") > 0).alias("_target"),
     )
-    probes = spread.filter(F.col("_target")).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in spread.schema.fields if f.name not in (*key, "_chunk", "_target")],
+    # One row per key and bucket: a short window even for the busiest key.
+    before = Window.partitionBy(*key).orderBy("_bucket").rangeBetween(-width_us, -bucket_us)
+    full = timed.groupBy(*key, "_bucket").agg(F.sum("_w").alias("_w"), F.sum("_v").alias("_v"))
+    opening = full.select(
         *key,
-        "_chunk",
+        "_bucket",
+        F.col("_bucket").alias("_at"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_w", "_v")],
         F.lit(False).alias("_target"),
-        F.lit(True).alias("_probe"),
-        (F.col("_t_us") - F.lit(width_us)).alias("_at"),
-        F.lit(0).cast("long").alias("_w"),
-        F.lit(0).cast("long").alias("_v"),
-    ).select(*events.columns)
-    both = events.unionByName(probes)
-    part = Window.partitionBy(*key, "_chunk")
-    upto = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    # Ordinal of each target among targets, and of each probe among probes, in time order.
-    kind = F.when(F.col("_probe"), F.lit(1)).otherwise(F.when(F.col("_target"), F.lit(2)).otherwise(F.lit(0)))
-    nth = Window.partitionBy(*key, "_chunk", "_kind").orderBy("_at")
-    staged = both.withColumn("_kind", kind).withColumns(
-        {"_cw": F.sum("_w").over(upto), "_cv": F.sum("_v").over(upto)}
-    ).withColumn("_k", F.row_number().over(nth))
-    # Pair the k-th probe with the k-th target: order by (k, probe first) and look one row back.
-    paired_order = part.orderBy("_k", F.col("_probe").desc())
-    matched = staged.filter(F.col("_kind") > 0).withColumns(
-        {
-            "_pw": F.lag("_cw").over(paired_order),
-            "_pv": F.lag("_cv").over(paired_order),
-        }
     )
-    out = matched.filter(F.col("_kind") == 2).withColumns(
-        {count_name: F.col("_cw") - F.col("_pw"), sum_name: F.col("_cv") - F.col("_pv")}
+    upto = Window.partitionBy(*key, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    totals = moved.unionByName(opening, allowMissingColumns=True).withColumns(
+        {count_name: F.sum("_w").over(upto), sum_name: F.sum("_v").over(upto)}
     )
-    return out.drop("_t_us", "_chunk", "_target", "_probe", "_at", "_w", "_v", "_kind", "_cw", "_cv", "_k", "_pw", "_pv")
+    return totals.filter("_target").select(*rows.columns, count_name, sum_name)
 
 
 def next_flagged_time(

@@ -17,16 +17,39 @@ SUCCESS = SUCCESS_STATUS_ID
 
 def customer_profile(stacked: DataFrame, scenario: DataFrame) -> DataFrame:
     """One summary row per customer: span, attempts, successes, breadth and spend."""
-    rows = enrich(stacked.filter(F.col("customer_id").isNotNull()).distinct(), scenario)
+    known = stacked.filter(F.col("customer_id").isNotNull())
     ok = F.col("status_id") == SUCCESS
-    return rows.groupBy("customer_id").agg(
-        F.min("transaction_time").alias("first_time"),
-        F.max("transaction_time").alias("last_time"),
-        F.countDistinct("transaction_id").alias("transactions"),
-        F.countDistinct(F.when(ok, F.col("transaction_id"))).alias("successful"),
-        F.countDistinct(F.when(ok, F.col("scenario_id"))).alias("scenarios"),
-        F.countDistinct(F.when(ok, F.col("category"))).alias("categories"),
-        F.sum(F.when(ok, F.col("charged_amount"))).alias("success_amount"),
+    per_id = (
+        distinct_clustered(known, ("customer_id", "transaction_id"))
+        .groupBy("customer_id", "transaction_id")
+        .agg(
+            F.min("transaction_time").alias("first_time"),
+            F.max("transaction_time").alias("last_time"),
+            F.max(F.when(ok, F.col("transaction_id"))).alias("successful_id"),
+            F.sum(F.when(ok, F.col("charged_amount"))).alias("success_amount"),
+        )
+    )
+    activity = per_id.groupBy("customer_id").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.count("transaction_id").alias("transactions"),
+        F.count("successful_id").alias("successful"),
+        F.sum("success_amount").alias("success_amount"),
+    )
+    # At most one row per customer and scenario, so the sets stay small.
+    used = enrich(known.filter(ok).select("customer_id", "scenario_id").distinct(), scenario)
+    breadth = used.groupBy("customer_id").agg(
+        F.size(F.collect_set("scenario_id")).cast("long").alias("scenarios"),
+        F.size(F.collect_set("category")).cast("long").alias("categories"),
+    )
+    return activity.join(breadth, "customer_id", "left").select(
+        "customer_id",
+        "first_time",
+        "last_time",
+        "transactions",
+        "successful",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("scenarios", "categories")],
+        "success_amount",
     )
 
 

@@ -309,7 +309,8 @@ VALIDATION_RULES = (
 def validate_transactions(facts_by_year: DataFrame, scenario: DataFrame, status: DataFrame, years=(2019, 2020)) -> DataFrame:
     """Rule-violation counts per delivery year; every rule and year appears, zeros included.
 
-    One scan and one shuffle: rows are clustered by (year, id), each distinct
+    One scan and one shuffle: rows are clustered by (year, id), those without an
+    id by all their values, so that they don't meet in one task. Each distinct
     whole row is counted with its multiplicity, per-id version counts follow on
     the same partitioning, and the per-year totals are a small final aggregate.
     """
@@ -319,10 +320,11 @@ def validate_transactions(facts_by_year: DataFrame, scenario: DataFrame, status:
     rows = (
         facts_by_year.join(known_s, "scenario_id", "left")
         .join(known_t, "status_id", "left")
-        .repartition("source_year", "transaction_id")
+        .withColumn("_spread", F.when(c("transaction_id").isNull(), F.xxhash64(*FACT_COLUMNS)))
+        .repartition("source_year", "transaction_id", "_spread")
     )
-    # The two flags depend only on the row's ids, so they never split a whole-row group.
-    whole = rows.groupBy(*FACT_COLUMNS, "source_year", "_known_s", "_known_t").agg(
+    # The flags and the spread depend only on the row's values, so they never split a whole-row group.
+    whole = rows.groupBy(*FACT_COLUMNS, "source_year", "_known_s", "_known_t", "_spread").agg(
         F.count(F.lit(1)).alias("_m")
     )
     rules = {
@@ -333,7 +335,7 @@ def validate_transactions(facts_by_year: DataFrame, scenario: DataFrame, status:
         "negative_amount": c("charged_amount") < 0,
         "amount_over_int32": c("charged_amount") > INT32_MAX,
     }
-    per_id = whole.groupBy("source_year", "transaction_id").agg(
+    per_id = whole.groupBy("source_year", "transaction_id", "_spread").agg(
         *[F.sum(F.when(cond, c("_m")).otherwise(0)).alias(name) for name, cond in rules.items()],
         F.sum("_m").alias("_rows"),
         F.count(F.lit(1)).alias("_versions"),

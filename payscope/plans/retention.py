@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions.calendar import inside_year, inside_years, month_index
 from payscope.functions.decimals import rounded_ratio
+from payscope.operators.joins import spread_join
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
 from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.sources.tables import enrich
@@ -45,10 +46,7 @@ def cohort_assignment(
     """Tag each kept row with its customer's first month and the month offset from it."""
     rows = cohort_rows(fact, scenario, year, sub_category)
     firsts = rows.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    # One row per customer: no hint. Adaptive execution broadcasts it when its
-    # measured size is small, else keeps a shuffle join and splits hot keys.
-    out = rows.join(firsts, "customer_id", "inner")
-    return out.select(
+    return spread_join(rows, firsts, "customer_id").select(
         "customer_id",
         "transaction_time",
         "month",

@@ -98,12 +98,17 @@ def top_customers_by_spend(
     rows = successful_payments(
         enrich(fact, scenario, status).filter(F.month("transaction_time") <= through_month)
     )
-    per_customer = rows.groupBy("customer_id").agg(
+    per_scenario = rows.groupBy("customer_id", "scenario_id", "category").agg(
         F.count("transaction_id").alias("number_trans"),
-        F.countDistinct("scenario_id").alias("number_scenarios"),
-        F.countDistinct("category").alias("number_categories"),
         F.sum(F.col("charged_amount").cast("long")).alias("total_amount"),
     )
+    # The sets hold no more than the scenarios of one customer.
+    per_customer = per_scenario.groupBy("customer_id").agg(
+        F.sum("number_trans").alias("number_trans"),
+        F.size(F.collect_set("scenario_id")).cast("long").alias("number_scenarios"),
+        F.size(F.collect_set("category")).cast("long").alias("number_categories"),
+        F.sum("total_amount").alias("total_amount"),
+    )
     return per_customer.orderBy(
         F.col("total_amount").desc_nulls_last(), F.col("customer_id").asc_nulls_first()
     ).limit(n)

@@ -318,13 +318,17 @@ def year_over_year_monthly(stacked: DataFrame, scenario: DataFrame) -> DataFrame
     rows = enrich(
         stacked.filter(
             (F.col("status_id") == SUCCESS) & inside_years(F.col("transaction_time"), 2019, 2020)
-        ).distinct(),
+        ),
         scenario,
     )
-    y = F.year("transaction_time")
-    out = rows.groupBy("category", F.month("transaction_time").alias("month")).agg(
-        F.countDistinct(F.when(y == 2019, F.col("transaction_id"))).alias("count_2019"),
-        F.countDistinct(F.when(y == 2020, F.col("transaction_id"))).alias("count_2020"),
+    monthly = rows.groupBy("category", *_year_month()).agg(
+        F.countDistinct("transaction_id").alias("transactions")
+    )
+    out = monthly.groupBy("category", "month").agg(
+        *[
+            F.sum(F.when(F.col("year") == y, F.col("transactions")).otherwise(0)).alias(f"count_{y}")
+            for y in (2019, 2020)
+        ]
     )
     return out.withColumn(
         "change",

@@ -3,6 +3,8 @@ quarantine split for rows that lack values every analysis needs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,23 +16,27 @@ from payscope.sources.tables import enrich
 REQUIRED_COLUMNS = ("customer_id", "status_id", "transaction_id", "transaction_time")
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+def _replace_years(df: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Write ``df`` partitioned by ``source_year``, replacing each of ``years``.
 
-    Dynamic partition overwrite makes a re-run or restart replace the year
-    partitions it writes instead of appending duplicate rows.
+    A year without rows is replaced too, so nothing of an earlier delivery stays
+    behind. Each write reads only its own year's table.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    for year in years:
+        rows = df.filter(F.col("source_year") == year).drop("source_year")
+        rows.write.mode("overwrite").parquet(f"{path}/source_year={year}")
+
+
+def _years(facts_by_year: DataFrame) -> list[int]:
+    return sorted(r["source_year"] for r in facts_by_year.select("source_year").distinct().collect())
 
 
-def load_transactions(facts_by_year: DataFrame, path: str) -> None:
-    """Write every delivered row once, unchanged, partitioned by ``source_year``."""
-    _overwrite_partitions(facts_by_year, path, "source_year")
+def load_transactions(facts_by_year: DataFrame, path: str, years: Sequence[int] | None = None) -> None:
+    """Write every delivered row once, unchanged, partitioned by ``source_year``.
+
+    ``years`` are the delivered years, if some may hold no rows; else those found.
+    """
+    _replace_years(facts_by_year, path, years or _years(facts_by_year))
 
 
 INGESTED_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField("source_year", T.IntegerType(), True)])
@@ -65,11 +71,17 @@ def quarantine_split(facts_by_year: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def write_quarantine(facts_by_year: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows partitioned by year and quarantined rows (with reasons) apart."""
+def write_quarantine(
+    facts_by_year: DataFrame, clean_path: str, quarantine_path: str, years: Sequence[int] | None = None
+) -> None:
+    """Write clean rows partitioned by year and quarantined rows (with reasons) apart.
+
+    ``years`` is as for ``load_transactions``.
+    """
     clean, bad = quarantine_split(facts_by_year)
-    _overwrite_partitions(clean, clean_path, "source_year")
-    _overwrite_partitions(bad, quarantine_path, "source_year")
+    years = years or _years(facts_by_year)
+    _replace_years(clean, clean_path, years)
+    _replace_years(bad, quarantine_path, years)
 
 
 LOAD_TRANSACTIONS_SQL = """

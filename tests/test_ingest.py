@@ -47,3 +47,18 @@ def test_quarantine_split_is_complete(spark):
     assert bad.filter(F.size("reasons") == 0).count() == 0
     required = ["customer_id", "status_id", "transaction_id", "transaction_time"]
     assert clean.filter(" OR ".join(f"{c} IS NULL" for c in required)).count() == 0
+
+
+def test_corrected_delivery_clears_what_it_no_longer_holds(spark):
+    facts = PaymentTables(spark, os.path.join(data_root(), "odd")).facts_by_year()
+    base = tempfile.mkdtemp(prefix="corrected-")
+    ingest.write_quarantine(facts, f"{base}/clean", f"{base}/bad")
+    corrected, _ = ingest.quarantine_split(facts)
+    ingest.write_quarantine(corrected, f"{base}/clean", f"{base}/bad")
+    assert ingest.read_quarantined(spark, f"{base}/bad").isEmpty()
+    assert ingest.read_transactions(spark, f"{base}/clean").count() == corrected.count()
+
+    ingest.load_transactions(facts, f"{base}/all")
+    ingest.load_transactions(facts.where("source_year = 2019"), f"{base}/all", years=[2019, 2020])
+    left = ingest.read_transactions(spark, f"{base}/all").select("source_year").distinct().collect()
+    assert [r.source_year for r in left] == [2019]
