@@ -39,8 +39,10 @@ SHARD_BYTES = 32 << 20
 END_ID = 2
 #: Bits per key and level of the hash: more bits, fewer levels.
 SPREAD = 2
-#: Frequent words whose ids a task keeps for its next batches.
+#: Words whose ids a task keeps for its next batches.
 KEPT_WORDS = 400_000
+#: Bytes of text that are encoded at once, but for a single longer text.
+SLICE_BYTES = 8 << 20
 #: Words of a text that are put in place at once.
 TOGETHER = 1 << 18
 #: Separates words that are encoded together; words that hold it are encoded alone.
@@ -203,15 +205,14 @@ def _kept_words(path: str) -> dict[str, bytes]:
     return {}
 
 
-def _known_words(path: str, words: list[str], times: np.ndarray) -> list[np.ndarray]:
-    """The ids of each distinct word; those that occur several times are kept for later."""
+def _known_words(path: str, words: list[str]) -> list[np.ndarray]:
+    """The ids of each distinct word; as many words as fit are kept for later."""
     kept = _kept_words(path)
     new = [i for i, word in enumerate(words) if word not in kept]
     found = dict(zip(new, _encode_words(path, [words[i] for i in new])))
     out = [found[i] if i in found else np.frombuffer(kept[w], np.uint32) for i, w in enumerate(words)]
-    for i in new:
-        if times[i] > 1 and len(kept) < KEPT_WORDS:
-            kept[words[i]] = found[i].tobytes()
+    for i in new[: max(0, KEPT_WORDS - len(kept))]:
+        kept[words[i]] = found[i].tobytes()
     return out
 
 
@@ -230,8 +231,7 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = pc.dictionary_encode(words.flatten())
     at = coded.indices.to_numpy()
-    times = np.bincount(at, minlength=len(coded.dictionary))
-    known = _known_words(path, coded.dictionary.to_pylist(), times)
+    known = _known_words(path, coded.dictionary.to_pylist())
     lengths = np.array([len(ids) for ids in known] or [0], np.int64)
     starts = np.cumsum(lengths) - lengths
     table = np.concatenate([np.zeros(0, np.uint32), *known])
@@ -246,6 +246,15 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
     return np.concatenate(parts), np.diff(bounds[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in pieces of bounded text size, so that a task's memory is too."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
@@ -271,7 +280,7 @@ def write_token_shards(
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, ids = [], [], []
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in _slices(whole)):
             found = _with_end(*encode_texts(tokenizer_path, batch["text"], by_word), end_id)
             keys.append(batch["doc_id"].to_numpy())
             ids.append(found[0].astype(np.uint32))
