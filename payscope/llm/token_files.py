@@ -42,7 +42,7 @@ SPREAD = 2
 #: Words whose ids a task keeps for its next batches.
 KEPT_WORDS = 400_000
 #: Bytes of text that are encoded at once, but for a single longer text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words of a text that are put in place at once.
 TOGETHER = 1 << 18
 #: Separates words that are encoded together; words that hold it are encoded alone.
