@@ -11,6 +11,10 @@ front-coded: how much a suffix shares with the one before it, and the rest. The
 runs of a range are merged by a loser tree that remembers how much each
 contender shares with the last winner and compares only what follows. Suffixes
 that share enough with a neighbour are then compared on both sides of the anchor.
+
+Ranges are cut so that each holds a bounded number of suffixes. Where a passage
+is so common that its suffixes alone would fill a range, its strings are counted
+by their fingerprints instead, which tasks add up before they send them.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.common import read_table, saved
+from payscope.llm.common import broadcast_if_small, read_table, saved
 from payscope.session import shuffle_partitions
 
 LENGTH = 200
@@ -35,10 +39,17 @@ WIDTH = REACH - 1 + LENGTH
 #: Bits of the table that tells which suffixes may repeat. Its size is fixed: with more text it
 #: rules out less, and the sort decides all the same.
 FILTER_BITS, PIECE_BITS = 28, 20
-SPLITTERS_FROM = 20_000
+#: Cuts between ranges are chosen from so many suffixes, or so many a range if that is more.
+SPLITTERS_FROM, SPLITTERS_EACH = 20_000, 20
+#: One in so many cores brings its text along, to cut ranges by.
+DRAWN = 16
+#: Suffixes that a range holds on average at most, and anchors with one core that are still sorted.
+RANGE, COMMON = 1 << 17, 1 << 14
 #: Bytes of text whose anchors are worked on at once, and suffixes of one run.
 BLOCK, RUN = 1 << 21, 1 << 17
 GOLDEN = 0x9E3779B97F4A7C15
+#: The factors of the two fingerprints of a string; both are odd.
+PRINTS = (GOLDEN, 0xD6E8FEB86659FD93)
 
 
 def _factors(n: int) -> np.ndarray:
@@ -88,10 +99,9 @@ def _cores(around: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * np.uint64(GOLDEN)
 
 
-def _leads(around: np.ndarray) -> np.ndarray:
-    """The first eight bytes of each suffix as a number in the order of the suffixes."""
-    first = np.ascontiguousarray(around[:, REACH - 1 : REACH + 7])
-    return (first.view(">u8")[:, 0] >> np.uint64(1)).astype(np.int64)
+def _starts(around: np.ndarray) -> np.ndarray:
+    """The bytes of each core, as strings in the order of the suffixes."""
+    return np.ascontiguousarray(around[:, REACH - 1 : REACH - 1 + CORE]).view(f"S{CORE}")[:, 0]
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -110,14 +120,34 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield [np.concatenate(column) for column in zip(*held)]
 
 
-def _repeated_cores(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """(a bit table of the cores that occur more than once, where to cut the sorted suffixes)."""
+def _cuts(repeated: DataFrame) -> np.ndarray:
+    """Where to cut the sorted suffixes into ranges, none of which grows with the text."""
+    sorted_ones = repeated.where(F.col("times") <= COMMON)
+    row = sorted_ones.agg(F.count("*").alias("cores"), F.sum("times").alias("suffixes")).first()
+    ranges = max(shuffle_partitions(repeated.sparkSession), -(-(row["suffixes"] or 0) // RANGE))
+    chance = DRAWN * max(SPLITTERS_FROM, SPLITTERS_EACH * ranges) / max(row["cores"], 1)
+    drawn = sorted_ones.where("start is not null").where(
+        F.pmod(F.xxhash64("core"), F.lit(1 << 20)) < chance * (1 << 20)
+    )
+    sample = sorted((bytes(r["start"]), r["times"]) for r in drawn.select("start", "times").collect())
+    if not sample:
+        return np.zeros(0, f"S{CORE}")
+    ends = np.cumsum([times for _, times in sample])
+    at = np.searchsorted(ends, ends[-1] * np.arange(1, ranges) / ranges)
+    return np.unique(np.array([start for start, _ in sample], f"S{CORE}")[at])
+
+
+def _repeated_cores(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a bit table of the cores that occur more than once, the most common cores, cuts of ranges)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, around, _ in _anchored(batches):
             cores, first, times = np.unique(_cores(around), return_index=True, return_counts=True)
+            drawn = (cores >> np.uint64(20)) % np.uint64(DRAWN) == 0
+            starts = np.full(len(cores), None, object)
+            starts[drawn] = [row.tobytes() for row in around[first[drawn], REACH - 1 : REACH - 1 + CORE]]
             yield pa.record_batch(
-                {"core": cores.view(np.int64), "lead": _leads(around[first]), "times": times}
+                {"core": cores.view(np.int64), "start": pa.array(starts, pa.binary()), "times": times}
             )
 
     def piece(table: pa.Table) -> pa.Table:
@@ -126,13 +156,12 @@ def _repeated_cores(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
         return pa.table({"piece": table["piece"][:1], "bits": [np.packbits(bits).tobytes()]})
 
     repeated = saved(
-        texts.mapInArrow(each, "core bigint, lead bigint, times bigint")
-        .groupBy("core", "lead")
+        texts.mapInArrow(each, "core bigint, start binary, times bigint")
+        .groupBy("core", "start")
         .agg(F.sum("times").alias("times"))
         .where("times > 1"),
         "repeated-cores",
     )
-    count = repeated.count()
     place = F.shiftrightunsigned("core", 64 - FILTER_BITS)
     pieces = (
         repeated.select(place.alias("place"), F.shiftright(place, PIECE_BITS).alias("piece"))
@@ -143,11 +172,15 @@ def _repeated_cores(texts: DataFrame) -> tuple[np.ndarray, list[int]]:
     table = np.zeros((1 << FILTER_BITS - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
     for row in pieces.toLocalIterator():
         table[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
-    chance = SPLITTERS_FROM / max(count, 1)
-    drawn = repeated.where(F.pmod(F.xxhash64("core"), F.lit(1 << 20)) < chance * (1 << 20))
-    sample = sorted(row["lead"] for row in drawn.select("lead").collect())
-    ranges = shuffle_partitions(texts.sparkSession)
-    return table.reshape(-1), sorted({sample[len(sample) * i // ranges] for i in range(1, ranges) if sample})
+    common = repeated.where(F.col("times") > COMMON).select("core").distinct().toArrow()
+    return table.reshape(-1), np.sort(common["core"].to_numpy().view(np.uint64)), _cuts(repeated)
+
+
+def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in an ascending array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -274,12 +307,12 @@ def _merge_range(table: pa.Table) -> pa.Table:
     )
 
 
-def _sorted_run(found: list[np.ndarray], splits: list[int]) -> pa.RecordBatch:
+def _sorted_run(found: list[np.ndarray], splits: np.ndarray) -> pa.RecordBatch:
     """Sort suffixes and front-code them, one row for each range that they reach."""
     rows, places, around, limits = found
     suffixes = np.ascontiguousarray(around[:, REACH - 1 :])
     order = np.argsort(suffixes.view(f"S{LENGTH}")[:, 0], kind="stable")
-    target = np.searchsorted(splits, _leads(around)[order], side="right")
+    target = np.searchsorted(splits, _starts(around)[order], side="right")
     parts = np.split(order, np.flatnonzero(np.diff(target)) + 1) if len(order) else []
     coded = [encode_run(suffixes[at]) for at in parts]
     columns = {"left": around[:, : REACH - 1], "rows": rows, "places": places, "limits": limits}
@@ -293,19 +326,110 @@ def _sorted_run(found: list[np.ndarray], splits: list[int]) -> pa.RecordBatch:
     )
 
 
+def _prints(text: np.ndarray) -> list[np.ndarray]:
+    """Two fingerprints of every string of ``LENGTH`` bytes in ``text``."""
+    found = []
+    for factor in PRINTS:
+        powers = np.cumprod(np.full(len(text), np.uint64(factor)), dtype=np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(text * powers, dtype=np.uint64)])
+        # An odd factor has an inverse, which makes a fingerprint the same wherever its string starts.
+        inverse = np.full(len(text) - LENGTH + 1, np.uint64(pow(factor, -1, 1 << 64)))
+        mixed = (sums[LENGTH:] - sums[:-LENGTH]) * np.cumprod(inverse, dtype=np.uint64)
+        found.append(((mixed ^ mixed >> np.uint64(32)) * np.uint64(GOLDEN)).view(np.int64))
+    return found
+
+
+def _common_strings(
+    batches: Iterator[pa.RecordBatch], common: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row keys, starts, both fingerprints) of the strings around anchors with a common core."""
+    for batch in batches:
+        for row, text in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary())):
+            octets, last = np.frombuffer(text.as_py() or b"", np.uint8), -1
+            for at, around, _ in contexts(octets):
+                at = at[_is_in(_cores(around), common)]
+                if not len(at):
+                    continue
+                low = max(last + 1, at[0] - REACH + 1)
+                high = min(at[-1], len(octets) - LENGTH)
+                if low > high:
+                    continue
+                edges = np.zeros(high - low + 2, np.int64)
+                np.add.at(edges, np.maximum(at - REACH + 1, low) - low, 1)
+                np.add.at(edges, np.minimum(at, high) + 1 - low, -1)
+                near = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+                first, second = _prints(octets[low : high + LENGTH])
+                yield np.full(len(near), row, np.int64), near + low, first[near], second[near]
+                last = high
+
+
+def _common_spans(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """(row, start, end) of the repeated stretches around anchors with a common core."""
+    cores = texts.sparkSession.sparkContext.broadcast(common)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def summed() -> pa.RecordBatch:
+            pairs, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch({"first": pairs["a"], "second": pairs["b"], "times": times})
+
+        for _, _, first, second in _common_strings(batches, cores.value):
+            pairs = np.empty(len(first), [("a", "<i8"), ("b", "<i8")])
+            pairs["a"], pairs["b"] = first, second
+            held.append(pairs)
+            if sum(map(len, held)) >= BLOCK:
+                yield summed()
+                held = []
+        if held:
+            yield summed()
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _common_strings(batches, cores.value):
+            yield pa.record_batch(dict(zip(("row", "start", "first", "second"), found)))
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start = batch["row"].to_numpy(), batch["start"].to_numpy()
+            if len(row):
+                new = np.flatnonzero((np.diff(row) != 0) | (np.diff(start) != 1)) + 1
+                begins, ends = np.append(0, new), np.append(new, len(row)) - 1
+                yield pa.record_batch(
+                    {"row": row[begins], "start": start[begins], "end": start[ends] + LENGTH}
+                )
+
+    repeated = saved(
+        texts.mapInArrow(counted, "first bigint, second bigint, times bigint")
+        .groupBy("first", "second")
+        .agg(F.sum("times").alias("times"))
+        .where("times > 1")
+        .select("first", "second"),
+        "repeated-strings",
+    )
+    return (
+        texts.mapInArrow(located, "row bigint, start bigint, first bigint, second bigint")
+        .join(broadcast_if_small(repeated), ["first", "second"])
+        .select("row", "start")
+        .mapInArrow(joined, "row bigint, start bigint, end bigint")
+    )
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(row, start, end) of stretches made of strings of 200 bytes that also start elsewhere.
 
     Takes (row, text). Stretches of a row may overlap; together they cover all
     of its repeated bytes.
     """
-    table, splits = _repeated_cores(texts)
-    known = texts.sparkSession.sparkContext.broadcast(table)
+    table, common, splits = _repeated_cores(texts)
+    known = texts.sparkSession.sparkContext.broadcast((table, common))
 
     def repeatable(found: list[np.ndarray]) -> list[np.ndarray]:
-        bit = _cores(found[2]) >> np.uint64(64 - FILTER_BITS)
-        octet = known.value[(bit >> np.uint64(3)).astype(np.int64)]
+        table, common = known.value
+        cores = _cores(found[2])
+        bit = cores >> np.uint64(64 - FILTER_BITS)
+        octet = table[(bit >> np.uint64(3)).astype(np.int64)]
         keep = octet >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 == 1
+        keep &= ~_is_in(cores, common)
         return [column[keep] for column in found]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,7 +446,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         each,
         "range int, shared binary, rest binary, left binary, rows binary, places binary, limits binary",
     )
-    return runs.groupBy("range").applyInArrow(_merge_range, "row bigint, start bigint, end bigint")
+    spans = runs.groupBy("range").applyInArrow(_merge_range, "row bigint, start bigint, end bigint")
+    return spans.union(_common_spans(texts, common)) if len(common) else spans
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

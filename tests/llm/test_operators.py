@@ -137,6 +137,34 @@ def test_repeated_strings_equal_brute_force(docs):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == (len(text), gone.sum(), spans, kept)
 
 
+def test_common_passages_are_removed_without_filling_a_range(spark, monkeypatch):
+    """Made-up texts: a passage in most of them, whole copies, and suffixes that start alike."""
+    monkeypatch.setattr(substring_dedup, "COMMON", 20)
+    monkeypatch.setattr(substring_dedup, "RANGE", 100)
+    merged = substring_dedup._merge_range
+
+    def bounded(table):
+        assert sum(len(run["shared"]) for run in table.to_pylist()) <= 400
+        return merged(table)
+
+    monkeypatch.setattr(substring_dedup, "_merge_range", bounded)
+    draw = random.Random(8)
+    passage, copied = sentence(draw, 120), sentence(draw, 150)
+    texts = [f"{sentence(draw, draw.randrange(60))} {passage} {sentence(draw, 40)}" for _ in range(90)]
+    texts += [copied] * 60 + [f"{copied[:300]}{i}{copied[300:]}" for i in range(30)]
+    for _ in range(150):
+        texts += [f"{sentence(draw, 3)} {passage[:12]}{sentence(draw, 60)}"] * 2
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    for r in substring_dedup.without_repeats(frame).collect():
+        text = texts[r["doc_id"]]
+        gone = np.zeros(len(text), bool)
+        for i in range(len(text) - 199):
+            if seen[text[i : i + 200]] > 1:
+                gone[i : i + 200] = True
+        assert bytes(r["kept"]).decode() == "".join(c for c, g in zip(text, gone) if not g)
+
+
 def test_merging_runs_gives_the_order_and_shared_lengths():
     draw = np.random.default_rng(2)
     suffixes = draw.integers(97, 99, (400, 200)).astype(np.uint8)
