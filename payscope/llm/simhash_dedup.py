@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payscope.llm.common import connected_components, read_table, saved
 
@@ -45,17 +46,18 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``, whole texts."""
+    """Every row of ``docs`` with the fingerprint of its whole text in place of the text."""
+    kept = docs.drop("text").columns
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "fingerprint": pa.array(found, pa.int64())}
+                {**{c: batch[c] for c in kept}, "fingerprint": pa.array(found, pa.int64())}
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {kind}, fingerprint bigint")
+    schema = StructType([*docs.drop("text").schema, *StructType.fromDDL("fingerprint bigint")])
+    return docs.mapInArrow(each, schema)
 
 
 def _flips(width: int, most: int) -> list[int]:
@@ -127,24 +129,36 @@ def linked_components(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     is named by its smallest doc_id. Rows without a doc_id belong to components
     but never name one; a component of such rows alone has a null name.
     """
+    return _named_components(prints, max_bits).select("fingerprint", "component_id")
+
+
+def _named_components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, component_id): the component's own key, and its smallest doc_id.
+
+    Fingerprints themselves are what is linked, since documents can share a doc_id.
+    """
     nodes = saved(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"),
+        prints.groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("node", F.col("fingerprint")),
         "fingerprints",
     )
     dense = connected_components(_dense_links(nodes, max_bits))
     members = saved(
         nodes.join(dense, "node", "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("group")
+            "fingerprint", "doc_id", F.coalesce("component", "node").alias("group")
         ),
         "groups",
     )
     merged = connected_components(_segment_links(members, max_bits))
-    return saved(
+    found = saved(
         members.join(merged.withColumnRenamed("node", "group"), "group", "left").select(
-            "fingerprint", F.coalesce("component", "group").alias("component_id")
+            "fingerprint", "doc_id", F.coalesce("component", "group").alias("component")
         ),
         "components",
     )
+    names = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return saved(found.drop("doc_id").join(names, "component"), "named-components")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -153,7 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Uses the columns doc_id (bigint) and text; a null or empty text has no
     words and the fingerprint zero, which is linked like any other.
     """
-    prints = saved(fingerprints(docs, shingle_words), "document-fingerprints")
+    prints = saved(fingerprints(docs.select("doc_id", "text"), shingle_words), "document-fingerprints")
     return prints.join(linked_components(prints, max_bits), "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -162,14 +176,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """The rows of ``docs`` that name their component: one document of each group.
+    """One row of ``docs`` of each group of near copies: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id can't be named
-    and go.
+    Texts that share a doc_id, or have none, are told apart by their text. A row
+    without a doc_id stays only if its whole group has none.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    prints = saved(
+        fingerprints(keyed.select("doc_id", "text_key", "text"), shingle_words), "document-fingerprints"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    kept = (
+        prints.join(_named_components(prints, max_bits).select("fingerprint", "component"), "fingerprint")
+        .groupBy("component")
+        .agg(first.alias("first"))
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    )
+    same = keyed["doc_id"].eqNullSafe(F.col("kept_id")) & (keyed["text_key"] == F.col("kept_key"))
+    return (
+        keyed.join(saved(kept, "kept-documents"), same, "left_semi")
+        .dropDuplicates(["doc_id", "text_key"])
+        .drop("text_key")
+    )
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in found.values()})
 
 
+def test_different_texts_with_one_id_or_none_are_kept(spark):
+    """Made-up texts, two with the same id, two without one, and a near copy of each kind."""
+    draw = random.Random(6)
+    a, b, c, d = (sentence(draw, 300) for _ in range(4))
+    given = [(1, a), (1, b), (2, b), (None, c), (None, d), (None, c), (3, d), (1, a)]
+    kept = simhash_dedup.without_near_duplicates(spark.createDataFrame(given, "doc_id bigint, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (1, b), (None, c), (3, d)])
+
+
 def test_components_of_long_chains(spark):
     order = list(range(300))
     random.Random(1).shuffle(order)
