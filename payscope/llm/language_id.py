@@ -210,14 +210,21 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, list[float]]) -> D
 
 
 def with_known_language(docs: DataFrame, prototypes: dict[str, list[float]]) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; all columns stay as they are."""
+    """The rows of ``docs`` whose language can be told; all columns stay as they are.
+
+    Without prototypes no language can be ruled out, and every text with a letter stays.
+    """
     identifier = Identifier(prototypes)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder()
         for batch in batches:
-            langs, _ = identifier.predict(encoder, batch["text"].to_pylist())
-            yield batch.filter(pa.array([lang != UNDETERMINED for lang in langs], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            if identifier.names:
+                known = [lang != UNDETERMINED for lang in identifier.predict(encoder, texts)[0]]
+            else:
+                known = [any(map(str.isalpha, text or "")) for text in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(each, docs.schema)
 

@@ -242,6 +242,13 @@ def test_texts_without_letters_have_no_language(docs):
     assert language_id.with_known_language(docs, prototypes).columns == docs.columns
 
 
+def test_unlabelled_texts_with_a_letter_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    lettered = {r[0] for r in rows() if any(map(str.isalpha, r[1] or ""))}
+    assert {r["doc_id"] for r in kept.collect()} == lettered
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_token_files_round_trip(docs, by_word):
     from tokenizers import Tokenizer
