@@ -118,11 +118,12 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     return (best & np.uint32(0xFF)).astype(np.uint8)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+def _row_slices(batch: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in pieces whose texts in ``columns`` have a bounded size."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
     edges = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
-    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(texts)]):
-        yield texts.slice(start, end - start)
+    for start, end in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
 
 
 def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -139,13 +140,13 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
         raise ValueError(f"columns {clash} exist already")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in _row_slices(whole, list(columns))):
             # Row by row, so that texts of one row, which tend to share words, are counted together.
             by_row = np.arange(len(columns) * batch.num_rows).reshape(len(columns), -1).T.ravel()
             texts = pa.concat_arrays([pc.fill_null(batch[c], "") for c in columns])
             coded = pc.dictionary_encode(texts.take(pa.array(by_row)))
-            digits = [row.tobytes().hex() for part in _slices(coded.dictionary) for row in fingerprints(part)]
-            found = pc.take(pa.array(digits, pa.string()), coded.indices)
+            digits = pa.array([row.tobytes().hex() for row in fingerprints(coded.dictionary)], pa.string())
+            found = digits.take(coded.indices)
             new = {
                 name: found.take(pa.array(np.arange(i, len(found), len(columns))))
                 for i, name in enumerate(columns.values())
