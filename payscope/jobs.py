@@ -18,11 +18,13 @@ from payscope.plans import (
     billing,
     customers,
     distribution,
+    history,
     incremental,
     lifetime,
     models,
     publish,
     quality,
+    recommendations,
     retention,
     rfm,
     spend,
@@ -249,10 +251,16 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_segment_migration(t.fact(2019), t.fact(2020), t.segment_scores)
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING)))
+def customer_rfm_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated history of every customer's RFM code over 24 month-ends; return the table."""
+    path = out_dir or new_work_dir(spark, "customer_rfm_history")
+    found = history.customer_rfm_history(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING))
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.approx_rfm_scores(rfm.rfm_metrics(_tables(spark, data_dir).distinct_rows(rfm.METRICS_CLUSTERING)))
 
 
 # ---- data quality and ingestion -------------------------------------------------
@@ -359,6 +367,12 @@ def acquisition_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.acquisition_scenarios(t.stacked(), t.scenario)
 
 
+def next_service_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three services that each paying customer is most likely to take up next."""
+    t = _tables(spark, data_dir)
+    return recommendations.recommend_services(recommendations.paid_services(t.stacked(), t.scenario))
+
+
 def bill_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return billing.bill_payment_streaks(t.stacked(), t.scenario)

@@ -1,4 +1,4 @@
-"""Exact positions in a total order, computed without a single-partition window.
+"""Exact positions and tiles in a total order, computed without a single-partition window.
 
 ``Window.orderBy`` with no partitioning moves every row into one task. Here the
 ordered rows are cut into key ranges whose split points come from a bounded
@@ -11,22 +11,27 @@ tie-breaker: one hot metric value is still spread over many ranges.
 Positions may be computed within groups (``group_by``); the group columns
 become the leading part of the order, so groups are also spread over ranges.
 
-Built on this: equal-count tiles (``NTILE``), top-percent cuts and weighted
-running totals (for exact percentiles and ``RANK``).
+Built on this: top-percent cuts and weighted running totals (for exact
+percentiles and ``RANK``).
+
+Equal-count tiles (``NTILE``) need no position for every row. The same key ranges
+tell where each tile begins; only the rows of those ranges are sorted, to find the
+first key of each tile. All rows are then compared with these few keys.
 """
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payscope.session import shuffle_partitions
+from payscope.session import shuffle_partitions, written
 
 # Sampled keys per range used to choose split points.
 SAMPLE_PER_RANGE = 24
@@ -124,7 +129,6 @@ def with_positions(
     size_col: str | None = None,
     weight_col: str | None = None,
     ranges: int | None = None,
-    row_count: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` within its ``group_by`` group.
 
@@ -132,20 +136,16 @@ def with_positions(
     every key get distinct but arbitrary positions. With ``weight_col`` the
     position becomes the running total of the weights up to and including the
     row. ``size_col`` receives the group's row count (or weight total).
-    The keyed input is persisted (memory and disk) because it is read for the
-    count, the sample, the range totals and the result; a lost block is
-    recomputed from deterministic lineage. ``row_count``, when the caller knows
-    it, saves the count. There are as many key ranges as shuffle partitions
-    unless ``ranges`` says otherwise.
+    The keyed input is written to the work folder, because it is read for the
+    count, the sample, the range totals and the result. There are as many key
+    ranges as shuffle partitions unless ``ranges`` says otherwise.
     """
     group_by = list(group_by)
     keys = [asc(g) for g in group_by] + list(order)
     keyed = df.withColumn("_key", F.struct(*_normalised_fields(df, keys)))
     template = keyed.schema["_key"].dataType
-    # Read for the count, the sample, the range totals and the result: keep one copy.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    n = row_count if row_count is not None else keyed.count()
-    splits = _choose_splits(keyed, n, ranges or shuffle_partitions(df.sparkSession))
+    keyed = written(keyed, "ranked")
+    splits = _choose_splits(keyed, keyed.count(), ranges or shuffle_partitions(df.sparkSession))
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
 
     ranged = keyed.withColumn("_range", _range_of(F.col("_key"), splits, template))
@@ -200,32 +200,111 @@ def with_positions(
     return out
 
 
-def tile_of(position: Column, size: Column, tiles: int) -> Column:
-    """Equal-count tile (1..tiles) of a 1-based position among ``size`` rows.
+def _tile_starts(size: int, tiles: int) -> list[int]:
+    """Positions at which tiles 2, 3, ... begin among ``size`` rows; empty tiles have none.
 
     The first ``size mod tiles`` tiles hold one extra row, as SQL ``NTILE`` does.
     """
-    q = F.floor(size / tiles).cast("long")
-    e = (size % tiles).cast("long")
-    cut = e * (q + 1)
-    return F.when(position <= cut, F.floor((position - 1) / (q + 1)) + 1).otherwise(
-        e + F.floor((position - 1 - cut) / F.greatest(q, F.lit(1))) + 1
-    ).cast("int")
+    each, extra = divmod(size, tiles)
+    return [t * each + min(t, extra) + 1 for t in range(1, min(tiles, size))]
+
+
+def _first_keys(
+    keyed: DataFrame, keys: list[str], tiles: int, group: str, ranges: int
+) -> dict[tuple[int, object], list[tuple]]:
+    """The key with which each tile after the first begins, by (number of the key column, group)."""
+    share = min(1.0, ranges * SAMPLE_PER_RANGE / max(keyed.count(), 1))
+    sample = keyed.select(*keys).sample(fraction=share, seed=20191231).collect()
+
+    def in_range(key: str) -> Column:
+        found = sorted(tuple(row[key]) for row in sample)
+        splits = sorted({found[i * len(found) // ranges] for i in range(1, ranges) if found})
+        return _range_of(F.col(key), splits, keyed.schema[key].dataType)
+
+    # One row for each row and key column, which holds that key alone.
+    rows = keyed.select(
+        group,
+        F.posexplode(F.array(*map(in_range, keys))).alias("_order", "_range"),
+        *keys,
+    ).select(
+        group, "_order", "_range", *(F.when(F.col("_order") == i, F.col(k)).alias(k) for i, k in enumerate(keys))
+    )
+    counts = rows.groupBy("_order", group, "_range").count().collect()
+    by_group: dict[tuple[int, object], list[tuple[int, int]]] = {}
+    for row in counts:
+        by_group.setdefault((row["_order"], row[group]), []).append((row["_range"], row["count"]))
+    wanted: dict[tuple[int, object, int], list[int]] = {}
+    for (order, value), sizes in by_group.items():
+        sizes.sort()
+        ends = list(accumulate(count for _, count in sizes))
+        for start in _tile_starts(ends[-1], tiles):
+            at = bisect_left(ends, start)
+            wanted.setdefault((order, value, sizes[at][0]), []).append(start - ends[at] + sizes[at][1])
+    if not wanted:
+        return {}
+    kind = keyed.schema[group].dataType.simpleString()
+    asked = keyed.sparkSession.createDataFrame(
+        [(*at, places) for at, places in wanted.items()],
+        f"_in_order int, _in_group {kind}, _in_range int, _places array<int>",
+    )
+    same = (F.col("_order") == F.col("_in_order")) & (F.col("_range") == F.col("_in_range"))
+    same &= F.col(group).eqNullSafe(F.col("_in_group"))
+    inside = Window.partitionBy("_order", group, "_range").orderBy(*keys)
+    found = (
+        rows.join(F.broadcast(asked), same)
+        .withColumn("_place", F.row_number().over(inside))
+        .where(F.array_contains("_places", F.col("_place")))
+        .select("_order", group, *keys)
+        .collect()
+    )
+    first: dict[tuple[int, object], list[tuple]] = {}
+    for row in found:
+        first.setdefault((row["_order"], row[group]), []).append(tuple(row[keys[row["_order"]]]))
+    return {at: sorted(own) for at, own in first.items()}
 
 
 def with_tiles(
     df: DataFrame,
-    order: list[SortKey],
+    orders: dict[str, list[SortKey]],
     tiles: int,
-    tile_col: str,
-    group_by: list[str] | tuple[str, ...] = (),
-    row_count: int | None = None,
+    group_by: str | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Add an equal-count tile number (``NTILE(tiles)``) over ``order``, distributed."""
-    ranked = with_positions(
-        df, order, group_by, position_col="_pos", size_col="_n", row_count=row_count
+    """Add an equal-count tile number (``NTILE(tiles)``) for each of ``orders``, named by its key.
+
+    ``df`` is read several times, so it should be a table or ``written``. Orders
+    must be total: rows that tie on every key share a tile. With ``group_by``,
+    tiles are counted within each of its values, which must be few: the keys
+    at which tiles begin pass through the driver.
+    """
+    names, keys = list(orders), [f"_key{i}" for i in range(len(orders))]
+    group = "_group"
+    own_group = F.col(group_by) if group_by else F.lit(0)
+    keyed = df.withColumns(
+        {group: own_group} | {k: F.struct(*_normalised_fields(df, order)) for k, order in zip(keys, orders.values())}
+    )
+    first = _first_keys(keyed, keys, tiles, group, ranges or shuffle_partitions(df.sparkSession))
+    if not group_by:
+        scores = {
+            name: (_range_of(F.col(k), first.get((i, 0), []), keyed.schema[k].dataType) + 1).cast("int")
+            for i, (name, k) in enumerate(zip(names, keys))
+        }
+        return keyed.withColumns(scores).select(*df.columns, *names)
+    values = {value for _, value in first}
+    table = T.StructType(
+        [T.StructField("_of", keyed.schema[group].dataType)]
+        + [T.StructField(f"_first{i}", T.ArrayType(keyed.schema[k].dataType)) for i, k in enumerate(keys)]
+    )
+    rows = [(value, *(first.get((i, value), []) for i in range(len(keys)))) for value in values]
+    cuts = F.broadcast(df.sparkSession.createDataFrame(rows, table))
+
+    def score(i: int) -> Column:
+        passed = [F.when(F.get(f"_first{i}", F.lit(t)) <= F.col(keys[i]), 1).otherwise(0) for t in range(tiles - 1)]
+        return reduce(lambda a, b: a + b, passed, F.lit(1))
+
+    return keyed.join(cuts, F.col(group).eqNullSafe(F.col("_of")), "left").select(
+        *df.columns, *(score(i).cast("int").alias(name) for i, name in enumerate(names))
     )
-    return ranked.select(*df.columns, tile_of(F.col("_pos"), F.col("_n"), tiles).alias(tile_col))
 
 
 def percent_cut(size: Column, percent: int) -> Column:

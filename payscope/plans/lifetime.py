@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.calendar import days_until, month_index
 from payscope.plans.rfm import AS_OF
 from payscope.schemas import SUCCESS_STATUS_ID
+from payscope.session import written
 
 DAYS_A_MONTH = 365.25 / 12
 
@@ -27,7 +27,7 @@ def customer_lifetime_value(distinct_facts: DataFrame, as_of: str | dt.date = AS
     """
     end = dt.date.fromisoformat(str(as_of))
     month = month_index(F.col("transaction_time"))
-    customers = (
+    customers = written(
         distinct_facts.where((F.col("status_id") == SUCCESS_STATUS_ID) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -35,8 +35,8 @@ def customer_lifetime_value(distinct_facts: DataFrame, as_of: str | dt.date = AS
             F.countDistinct("transaction_id").alias("frequency"),
             F.sum("charged_amount").alias("monetary"),
             F.collect_set(month).alias("active"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        ),
+        "customer-months",
     )
     now = end.year * 12 + end.month - 1
     before = F.filter("active", lambda m: m < now)
@@ -46,7 +46,8 @@ def customer_lifetime_value(distinct_facts: DataFrame, as_of: str | dt.date = AS
     ahead = sum(stays**month for month in range(1, months + 1))
     since_first = F.greatest(now - F.array_min("active") + 1, F.lit(1))
     silent = F.greatest(F.col("recency"), F.lit(0)) / DAYS_A_MONTH
-    projected = F.greatest("monetary", F.lit(0)) / since_first * F.pow(F.lit(stays), silent) * ahead
+    expected = F.greatest("monetary", F.lit(0)) / since_first * F.pow(F.lit(stays), silent) * ahead
+    projected = F.when(F.col("recency").isNotNull(), expected)
     return customers.select(
         "customer_id", "recency", "frequency", "monetary",
         F.coalesce(projected, F.lit(0.0)).alias("projected_amount"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from payscope.functions.calendar import days_until
 from payscope.operators.ranking import asc, desc, with_tiles
 from payscope.plans.sqltext import DISTINCT_FACTS
 from payscope.schemas import SUCCESS_STATUS_ID
+from payscope.session import written
 from payscope.sources.tables import distinct_clustered
 
 # De-duplicate on this clustering so the distinct-id count reuses its shuffle.
@@ -49,29 +49,18 @@ FROM {DISTINCT_FACTS} f WHERE status_id = 1 GROUP BY customer_id
 """
 
 
-def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
+SCORES = {"r_score": RECENCY_ORDER, "f_score": FREQUENCY_ORDER, "m_score": MONETARY_ORDER}
+
+
+def rfm_scores(metrics: DataFrame, tiles: int = 5, snapshot: str | None = None) -> DataFrame:
     """Equal-count tiles for recency, frequency and monetary value, and their code.
 
-    Each tiling is an exact distributed ranking. The metrics are persisted and
-    counted once; tiling keeps every row, so the count holds for all three.
+    ``snapshot`` names a column by whose values customers are scored apart. The
+    metrics are written to the work folder, since finding the tiles reads them
+    several times.
     """
-    cur = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    customers = cur.count()
-    for order, name in (
-        (RECENCY_ORDER, "r_score"),
-        (FREQUENCY_ORDER, "f_score"),
-        (MONETARY_ORDER, "m_score"),
-    ):
-        cur = with_tiles(cur, order, tiles, name, row_count=customers)
-    return cur.withColumn(
-        "rfm_overall",
-        F.concat_ws(
-            "",
-            F.col("r_score").cast("string"),
-            F.col("f_score").cast("string"),
-            F.col("m_score").cast("string"),
-        ),
-    )
+    scored = with_tiles(written(metrics, "rfm-metrics"), SCORES, tiles, group_by=snapshot)
+    return scored.withColumn("rfm_overall", F.concat_ws("", *(F.col(c).cast("string") for c in SCORES)))
 
 
 def _scores_sql(metrics_sql: str) -> str:
@@ -234,7 +223,7 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = 5, accuracy: int = 1000)
     then a per-row comparison with a handful of literals, so no ordering or
     ranking pass over the customers is needed at all.
     """
-    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = written(metrics, "rfm-metrics")
     qs = [k / tiles for k in range(1, tiles)]
     specs = [("recency", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score")]
     cuts = metrics.agg(

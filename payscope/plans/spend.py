@@ -3,7 +3,6 @@ deciles and ranks."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from payscope.operators.ranking import (
 )
 from payscope.plans.sqltext import DISTINCT_FACTS, ratio_sql
 from payscope.schemas import SUCCESS_STATUS_ID
+from payscope.session import written
 from payscope.sources.tables import enrich
 
 SUCCESS = SUCCESS_STATUS_ID
@@ -134,11 +134,11 @@ LIMIT 10
 def label_against_mean(totals: DataFrame, partition: list[str] | None = None) -> DataFrame:
     """Add the mean of ``total_amount`` (6 places) and an above/not-above label.
 
-    Without ``partition`` the mean comes from one aggregate over the persisted
+    Without ``partition`` the mean comes from one aggregate over the written
     totals; with it, a per-partition aggregate is joined back (its size is
     bounded by the number of partition values, checked before broadcasting).
     """
-    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = written(totals, "totals")
     if partition:
         stats = totals.groupBy(*partition).agg(
             F.sum("total_amount").alias("_s"), F.count("total_amount").alias("_c")
@@ -151,7 +151,7 @@ def label_against_mean(totals: DataFrame, partition: list[str] | None = None) ->
         )
         s, c = F.col("_s"), F.col("_c")
     else:
-        # One pass over the persisted totals yields the two numbers of the mean;
+        # One pass over the written totals yields the two numbers of the mean;
         # they enter the plan as literals.
         joined = totals
         total, count = joined.agg(F.sum("total_amount"), F.count("total_amount")).first()
@@ -276,10 +276,9 @@ def successful_customer_totals(distinct_facts: DataFrame, require_amount: bool =
 
 def customer_spend_deciles(distinct_facts: DataFrame, tiles: int = 10) -> DataFrame:
     """Ten equal-count spend groups over all successful customers (1 = lowest spend)."""
-    totals = successful_customer_totals(distinct_facts)
-    return with_tiles(
-        totals, [asc("total_amount", nulls_first=True), asc("customer_id")], tiles, "decile"
-    ).select("customer_id", "total_amount", "decile")
+    totals = written(successful_customer_totals(distinct_facts), "customer-totals")
+    order = [asc("total_amount", nulls_first=True), asc("customer_id")]
+    return with_tiles(totals, {"decile": order}, tiles).select("customer_id", "total_amount", "decile")
 
 
 CUSTOMER_SPEND_DECILES_SQL = f"""
@@ -300,7 +299,7 @@ def customer_spend_rank(distinct_facts: DataFrame) -> DataFrame:
     Ranks come from running totals over the distinct spend values, so a spend
     value shared by many customers is one row, and the result joins back on it.
     """
-    totals = successful_customer_totals(distinct_facts, require_amount=True)
+    totals = written(successful_customer_totals(distinct_facts, require_amount=True), "customer-totals")
     per_value = totals.groupBy("total_amount").agg(F.count(F.lit(1)).alias("_k"))
     ranked_values = with_positions(
         per_value,

@@ -16,12 +16,13 @@ def test_more_or_later_spend_never_lowers_a_projection(spark):
         (3, 2, 1, 1, 100, ts(2020, 1, 5)), (4, 2, 1, 1, 900, ts(2020, 6, 5)),
         (5, 3, 1, 1, 100, ts(2020, 1, 5)), (6, 3, 1, 1, 100, ts(2020, 2, 5)),
         (7, 4, 1, 1, -50, ts(2020, 2, 5)), (8, 5, 1, 1, None, None),
+        (9, 6, 1, 1, 100, None),
     ]
     short, long = (
         {r["customer_id"]: r["projected_amount"] for r in customer_lifetime_value(facts(spark, rows), months=m).collect()}
         for m in (3, 12)
     )
-    assert long[2] > long[1] > long[3] > 0 == long[4] == long[5]
+    assert long[2] > long[1] > long[3] > 0 == long[4] == long[5] == long[6]
     assert all(long[c] >= short[c] for c in long)
 
 

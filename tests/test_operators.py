@@ -30,7 +30,7 @@ def test_tiles_match_brute_force_with_skew_and_nulls(spark, n):
     # One hot value holds about a third of the rows; ids are unique, one is NULL.
     rows = [(rnd.choice([3, 3, 3, None, 1, 7, 100, -5]), i if i else None) for i in range(n)]
     df = spark.createDataFrame(rows, "f long, cid long")
-    out = with_tiles(df, [asc("f"), asc("cid")], 5, "tile")
+    out = with_tiles(df, {"tile": [asc("f"), asc("cid")]}, 5)
     # force several key ranges too
     many = with_positions(df, [asc("f"), asc("cid")], position_col="pos", ranges=17)
     expected = dict(zip([tuple(r) for r in sorted(rows, key=_sort_key)], brute_ntile(n, 5)))
@@ -40,6 +40,28 @@ def test_tiles_match_brute_force_with_skew_and_nulls(spark, n):
     assert pos == {k: i + 1 for i, k in enumerate(tuple(r) for r in sorted(rows, key=_sort_key))}
 
 
+@pytest.mark.parametrize("ranges", [1, 13])
+def test_several_tilings_within_groups(spark, ranges):
+    rnd = random.Random(ranges)
+    rows = [(rnd.choice(["a", "a", "b", None]), rnd.choice([None, 1, 2, 2, 9]), i) for i in range(400)] + [("c", 1, 900), ("c", 1, 901)]
+    df = spark.createDataFrame(rows, "g string, v long, id long")
+    orders = {"up": [asc("v"), asc("id")], "down": [desc("v"), desc("id")]}
+    got = {r["id"]: (r["up"], r["down"]) for r in with_tiles(df, orders, 4, group_by="g", ranges=ranges).collect()}
+    assert len(got) == len(rows)
+    for g in ("a", "b", "c", None):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        tiles = brute_ntile(len(members), 4)
+        assert [got[r[2]][0] for r in members] == tiles
+        assert [got[r[2]][1] for r in reversed(members)] == tiles
+
+
+def test_no_cached_data_is_left(spark):
+    df = spark.createDataFrame([(i % 3, i) for i in range(50)], "v long, id long")
+    with_tiles(df, {"tile": [asc("v"), asc("id")]}, 5).collect()
+    with_positions(df, [asc("v"), asc("id")]).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_positions_within_groups_descending(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["a", "b", None]), rnd.randint(0, 5), i) for i in range(500)]
