@@ -181,9 +181,9 @@ def without_near_duplicates(
     Texts that share a doc_id, or have none, are told apart by their text. A row
     without a doc_id stays only if its whole group has none.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
     prints = saved(
-        fingerprints(keyed.select("doc_id", "text_key", "text"), shingle_words), "document-fingerprints"
+        fingerprints(keyed.select("doc_id", "text_key", "doc.text"), shingle_words), "document-fingerprints"
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
     kept = (
@@ -196,7 +196,7 @@ def without_near_duplicates(
     return (
         keyed.join(saved(kept, "kept-documents"), same, "left_semi")
         .dropDuplicates(["doc_id", "text_key"])
-        .drop("text_key")
+        .select("doc.*")
     )
 
 

@@ -1,17 +1,19 @@
 """Tokenised documents in binary shards with constant-time access by document id.
 
-A shard file holds the raw token ids of a run of documents in ascending doc_id
-order. Its index is a minimal perfect hash: it gives every document id of the
-shard its own slot, without storing a search tree. The slot holds where the
-document's ids begin and a fingerprint of its key, so that an unknown id is
-recognised.
+A shard file holds the raw token ids of a run of documents, in ascending order of
+doc_id or in the order in which they are given. Its index is a minimal perfect hash:
+it gives every document of the shard its own slot, without storing a search tree.
+The slot holds where the document's ids begin and a fingerprint of its key, so that
+an unknown id is recognised. The key is the doc_id and, for documents that a shard
+holds several times, the number of earlier ones.
 
 File layout, little-endian:
 
-    8 bytes    magic "TOKSHRD1"
+    8 bytes    magic "TOKSHRD2"
     4 x int64  documents, ids, bytes per id (2 or 4), bytes of hash levels
     levels     per level: int64 count of 64-bit words, then the words
-    slots      per document: int64 key, uint32 fingerprint, int64 first id, int64 number of ids
+    slots      per document: int64 doc_id, uint32 earlier ones, uint32 fingerprint,
+               int64 first id, int64 number of ids
     payload    the token ids
 """
 
@@ -27,27 +29,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.common import broadcast_if_small, read_table
+from payscope.llm.common import broadcast_if_small, read_table, saved
 from payscope.session import new_work_dir
 
-MAGIC = b"TOKSHRD1"
-SLOT = np.dtype([("key", "<i8"), ("mark", "<u4"), ("first", "<i8"), ("count", "<i8")])
-SHARD_BYTES = 32 << 20
+MAGIC = b"TOKSHRD2"
+SLOT = np.dtype([("key", "<i8"), ("nth", "<u4"), ("mark", "<u4"), ("first", "<i8"), ("count", "<i8")])
+#: Stands for the doc_id of documents that have none.
+NO_ID = -(1 << 63)
+SHARD_BYTES = 16 << 20
 END_ID = 2
 #: Bits per key and level of the hash: more bits, fewer levels.
 SPREAD = 2
 #: Words whose ids a task keeps for its next batches.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 #: Bytes of text that are encoded at once, but for a single longer text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Words of a text that are put in place at once.
 TOGETHER = 1 << 18
 #: Separates words that are encoded together; words that hold it are encoded alone.
 MARK = "|"
 WORD_END = "</w>"
+#: Begins every special token.
+SPECIAL = "<|"
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -99,22 +105,42 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_mix(keys, 1 << 20) >> np.uint64(32)).astype(np.uint32)
 
 
-def pack_shard(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
-    """A shard's bytes: distinct document keys, how many ids each has, and all ids in order."""
-    levels = PerfectHash.build(keys)
-    order = levels.slots(keys)
+def _hash_keys(keys: np.ndarray, nth: np.ndarray) -> np.ndarray:
+    """One number for each document id and number of earlier documents with that id."""
+    return _mix(keys, 1 << 21) + _mix(nth, 1 << 22)
+
+
+def _earlier_ones(keys: np.ndarray) -> np.ndarray:
+    """How many of the keys before each one are equal to it."""
+    order = np.argsort(keys, kind="stable")
+    in_order = keys[order]
+    first = np.searchsorted(in_order, in_order)
+    nth = np.empty(len(keys), np.int64)
+    nth[order] = np.arange(len(keys)) - first
+    return nth
+
+
+def pack_shard(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> Iterator[bytes]:
+    """A shard's bytes in pieces: document ids, how many token ids each has, and all of these in order."""
+    nth = _earlier_ones(keys)
+    hashed_keys = _hash_keys(keys, nth)
+    levels = PerfectHash.build(hashed_keys)
+    order = levels.slots(hashed_keys)
     slots = np.zeros(len(keys), SLOT)
     for name, values in (
         ("key", keys),
-        ("mark", _fingerprints(keys)),
+        ("nth", nth),
+        ("mark", _fingerprints(hashed_keys)),
         ("first", np.cumsum(counts) - counts),
         ("count", counts),
     ):
         slots[name][order] = values
     hashed = b"".join(np.int64(len(x)).tobytes() + x.tobytes() for x in levels.levels)
     width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    head = np.array([len(keys), len(ids), width, len(hashed)], "<i8")
-    return b"".join((MAGIC, head.tobytes(), hashed, slots.tobytes(), ids.astype(f"<u{width}").tobytes()))
+    yield MAGIC + np.array([len(keys), len(ids), width, len(hashed)], "<i8").tobytes()
+    yield hashed
+    yield slots.tobytes()
+    yield ids.astype(f"<u{width}").tobytes()
 
 
 class Shard:
@@ -134,18 +160,21 @@ class Shard:
         self.slots = np.frombuffer(content, SLOT, documents, at)
         self.ids = np.frombuffer(content, f"<u{width}", ids, at + documents * SLOT.itemsize)
 
-    def keys(self) -> np.ndarray:
-        """All document ids, ascending."""
-        return np.sort(self.slots["key"])
+    def documents(self) -> np.ndarray:
+        """The slots of all documents, in the order of the file."""
+        return np.sort(self.slots, order="first")
+
+    def get(self, key: int, nth: int = 0) -> np.ndarray | None:
+        """The token ids of a document, or None if the shard doesn't hold it.
 
-    def get(self, key: int) -> np.ndarray | None:
-        """The token ids of a document, or None if the shard doesn't hold it."""
-        asked = np.array([key], np.int64)
+        ``nth`` asks for a later one of several with that id.
+        """
+        asked = _hash_keys(np.array([key], np.int64), np.array([nth], np.int64))
         slot = int(self.hash.slots(asked)[0])
         if slot < 0 or self.slots["mark"][slot] != _fingerprints(asked)[0]:
             return None
         entry = self.slots[slot]
-        if entry["key"] != key:
+        if (entry["key"], entry["nth"]) != (key, nth):
             return None
         return self.ids[entry["first"] : entry["first"] + entry["count"]]
 
@@ -228,7 +257,9 @@ def encode_texts(path: str, texts: pa.Array, by_word: bool) -> tuple[np.ndarray,
         each = [tokenizer.encode(t.as_py(), add_special_tokens=False).ids for t in texts]
         flat = np.array([i for ids in each for i in ids], np.uint32)
         return flat, np.array([len(ids) for ids in each], np.int64)
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    # Only the exact spelling of a special token is one, so texts that may hold it keep their case.
+    special = pc.match_substring(texts, SPECIAL)
+    words = pc.ascii_split_whitespace(pc.if_else(special, texts, pc.ascii_lower(texts)))
     coded = pc.dictionary_encode(words.flatten())
     at = coded.indices.to_numpy()
     known = _known_words(path, coded.dictionary.to_pylist())
@@ -266,120 +297,120 @@ def write_token_shards(
     end_id: int = END_ID,
     by_word: bool = False,
     shard_bytes: int = SHARD_BYTES,
+    order: list[Column] | None = None,
 ) -> DataFrame:
     """Write the texts of ``docs`` (doc_id, text) as shards in ``folder``, a new or empty one.
 
-    Returns (shard, path, documents, ids) of the files. Rows are in ascending
-    doc_id order over all shards. Rows that repeat a doc_id are joined, in the
-    order of their texts, each with its end id; rows without a doc_id have no
-    key and are left out. A file gets its name only when it is complete, so a
-    task that runs again replaces it by the same bytes.
+    Returns (shard, path, documents, ids) of the files, which are numbered in
+    order. Documents are in the order of the expressions in ``order``, or else
+    of their doc_id, first those without one. Every row is a document of its
+    own. A file gets its name only when it is complete, so a task that runs
+    again replaces it by the same bytes.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // shard_bytes))
+    order = order or [F.col("doc_id"), F.xxhash64("text")]
+    names = [f"order{i}" for i in range(len(order))]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, ids = [], [], []
         for batch in (piece for whole in batches for piece in _slices(whole)):
             found = _with_end(*encode_texts(tokenizer_path, batch["text"], by_word), end_id)
-            keys.append(batch["doc_id"].to_numpy())
+            keys.append(pc.fill_null(batch["doc_id"], NO_ID).to_numpy())
             ids.append(found[0].astype(np.uint32))
             counts.append(found[1])
+        _kept_words.cache_clear()
         if not keys:
             return
-        distinct, first = np.unique(np.concatenate(keys), return_index=True)
-        each_count = np.add.reduceat(np.concatenate(counts), first)
-        content = pack_shard(distinct, each_count, np.concatenate(ids))
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         task = TaskContext.get()
         path = f"{root}/shard-{task.partitionId():06d}.tokens"
         draft = f"{root}/.{task.taskAttemptId()}-{os.getpid()}.draft"
         with store.open_output_stream(draft) as out:
-            out.write(content)
+            for piece in pack_shard(keys, counts, np.concatenate(ids)):
+                out.write(piece)
         store.move(draft, path)
         yield pa.record_batch(
             {
                 "shard": pa.array([task.partitionId()], pa.int32()),
                 "path": pa.array([path]),
-                "documents": pa.array([len(distinct)], pa.int64()),
-                "ids": pa.array([int(each_count.sum())], pa.int64()),
+                "documents": pa.array([len(keys)], pa.int64()),
+                "ids": pa.array([int(counts.sum())], pa.int64()),
             }
         )
+        pa.default_memory_pool().release_unused()
 
     return (
-        docs.where("doc_id is not null")
-        .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .repartitionByRange(parts, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *(o.alias(n) for o, n in zip(order, names)))
+        .repartitionByRange(parts, *names)
+        .sortWithinPartitions(*names)
+        .select("doc_id", "text")
         .mapInArrow(each, "shard int, path string, documents bigint, ids bigint")
     )
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_shards(spark: SparkSession, folder: str, shards: DataFrame) -> DataFrame:
     """Per document in the shards of ``folder``: doc_id, start, n_tokens and ids_crc32.
 
-    ``start`` counts the ids of all documents before it. The checksum covers the
-    document's ids as unsigned 32-bit integers, little-endian.
+    ``shards`` is what ``write_token_shards`` returned. ``start`` counts the ids
+    of all documents before it. The checksum covers the document's ids as
+    unsigned 32-bit integers, little-endian.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
+            for number, content in zip(batch["shard"], batch["content"]):
                 shard = Shard(content.as_buffer())
-                keys = shard.keys()
-                entries = shard.slots[shard.hash.slots(keys)]
+                entries = shard.documents()
                 sums = [
                     zlib.crc32(shard.ids[a : a + n].astype("<u4").tobytes())
                     for a, n in zip(entries["first"].tolist(), entries["count"].tolist())
                 ]
+                keys = np.ascontiguousarray(entries["key"])
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array(keys),
-                        "in_shard": pa.array(entries["first"]),
-                        "n_tokens": pa.array(entries["count"]),
+                        "doc_id": pa.array(keys, mask=keys == NO_ID),
+                        "in_shard": pa.array(np.ascontiguousarray(entries["first"])),
+                        "n_tokens": pa.array(np.ascontiguousarray(entries["count"])),
                         "ids_crc32": pa.array(sums, pa.int64()),
-                        "least": pa.array(np.full(len(keys), keys[:1].sum())),
+                        "in": pa.array([number.as_py()] * len(keys), pa.int32()),
                     }
                 )
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [Shard(content.as_buffer()) for content in batch["content"]]
-            yield pa.record_batch(
-                {
-                    "least": pa.array([int(s.keys()[0]) for s in found], pa.int64()),
-                    "ids": pa.array([len(s.ids) for s in found], pa.int64()),
-                }
-            )
-
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder)
-    ).select("content")
-    earlier = Window.orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.mapInArrow(sizes, "least bigint, ids bigint").select(
-        "least", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("offset")
-    )
-    found = files.mapInArrow(
-        each, "doc_id bigint, in_shard bigint, n_tokens bigint, ids_crc32 bigint, least bigint"
+    number = F.regexp_extract("path", r"shard-(\d+)\.tokens$", 1).cast("int")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder)
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shards.select("shard", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("offset"))
+    found = files.select(number.alias("shard"), "content").mapInArrow(
+        each, "doc_id bigint, in_shard bigint, n_tokens bigint, ids_crc32 bigint, in int"
     )
-    return found.join(broadcast_if_small(offsets), "least").select(
+    return found.join(broadcast_if_small(offsets), F.col("in") == F.col("shard")).select(
         "doc_id", (F.col("offset") + F.col("in_shard")).alias("start"), "n_tokens", "ids_crc32"
     )
 
 
-def tokenised(docs: DataFrame, tokenizer_path: str, by_word: bool = True) -> DataFrame:
+def tokenised(
+    docs: DataFrame, tokenizer_path: str, by_word: bool = True, order: list[Column] | None = None
+) -> DataFrame:
     """Write ``docs`` as token shards in a new shared folder and report them from the files."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "tokens")
     if ":" not in folder:
         folder = f"file://{os.path.abspath(folder)}"
-    written = write_token_shards(docs, folder, tokenizer_path, by_word=by_word)
-    if not written.agg(F.sum("documents")).first()[0]:
+    shards = saved(write_token_shards(docs, folder, tokenizer_path, by_word=by_word, order=order), "token-shards")
+    if shards.isEmpty():
         return spark.createDataFrame(
             [], "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
         )
-    return read_token_shards(spark, folder)
+    return read_token_shards(spark, folder, shards)
+
+
+def stored_order() -> list[Column]:
+    """Orders the rows of a table read from files as they were written."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("bigint")
+    return [part, F.col("_metadata.file_name"), F.col("_metadata.row_index")]
 
 
 def word_tokenizer_path() -> str:

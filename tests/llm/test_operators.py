@@ -23,9 +23,9 @@ from payscope.llm import (
     token_files,
     vector_search,
 )
-from payscope.llm.common import connected_components, range_index
+from payscope.llm.common import connected_components, range_index, saved
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, size int, score double"
+SCHEMA = "doc_id bigint, text string, lang string, source string, size int, text_key double"
 VOCABULARY = [a + b for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "s", "ra", "bel", "")]
 
 
@@ -197,15 +197,27 @@ def test_shards_are_balanced_and_slots_have_no_gaps(docs):
 
 
 def test_mix_meets_targets_and_writes_what_it_plans(docs):
-    plan = mixing.mixing_plan(docs).toPandas()
+    repeated = docs.union(docs.where("doc_id between 3 and 12")).union(docs.where("doc_id = 5"))
+    plan = mixing.mixing_plan(repeated).toPandas()
+    assert len(plan) == repeated.count()
+    assert (plan.taken % plan["size"].clip(1) == 0).all()
     assert (plan.taken <= 3 * plan["size"]).all()
-    assert abs(plan.groupby("target").taken.sum() - plan.groupby("target").target.max().round()).max() < 1
-    mix = mixing.mixed(docs)
+    by_source = plan.groupby(["source_size", "target"])
+    assert (abs(by_source.taken.sum() - by_source.target.max()) <= by_source["size"].max() / 2 + 1).all()
+    mix = mixing.mixed(repeated)
     assert mix.columns == docs.columns
-    words = Counter()
+    words, texts = Counter(), {r[0]: r[1] for r in rows()}
     for r in mix.collect():
+        assert r["text"] == texts[r["doc_id"]]
         words[r["doc_id"]] += len(re.findall(mixing.WORD, r["text"]))
-    assert words == Counter({i: t for i, t in zip(plan.doc_id, plan.taken) if t})
+    assert words == Counter({i: int(t) for i, t in plan.groupby("doc_id").taken.sum().items() if t})
+
+
+def test_documents_come_when_their_source_is_due(docs):
+    plan = mixing.mixing_plan(docs).toPandas().dropna(subset="first_position")
+    first = plan.set_index("doc_id").first_position.to_dict()
+    seen = list(dict.fromkeys(r["doc_id"] for r in mixing.mixed(docs).collect()))
+    assert [first[i] for i in seen] == sorted(first.values())
 
 
 def test_targets_share_the_excess_of_limited_sources(spark):
@@ -235,7 +247,7 @@ def test_languages_of_held_out_documents(spark):
 
 def test_texts_without_letters_have_no_language(docs):
     prototypes = language_id.language_prototypes(docs)
-    found = language_id.identify_languages(docs.drop("score"), prototypes).collect()
+    found = language_id.identify_languages(docs.drop("text_key"), prototypes).collect()
     for r in found:
         assert (r["lang_pred"] == "und") == (not any(map(str.isalpha, r["text"] or "")))
         assert 0 <= r["score"] <= 1
@@ -262,11 +274,37 @@ def test_token_files_round_trip(docs, by_word):
         start += len(ids)
 
 
+def test_special_tokens_keep_their_meaning_in_any_case(spark):
+    from tokenizers import Tokenizer
+
+    path = token_files.word_tokenizer_path()
+    texts = ["a <|EndOfText|> b", "A<|endoftext|>B c", "<|STARTOFTEXT|>", "<|startoftext|> Word", "<| Word |>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["ids_crc32"] for r in token_files.tokenised(docs, path).collect()}
+    for i, text in enumerate(texts):
+        ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, token_files.END_ID]
+        assert found[i] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_shard_finds_its_documents_and_no_others():
-    keys = np.array([-4, 3, 9, 1 << 40])
-    shard = token_files.Shard(token_files.pack_shard(keys, np.array([2, 0, 1, 3]), np.arange(6)))
-    assert [shard.get(int(k)).tolist() for k in keys] == [[0, 1], [], [2], [3, 4, 5]]
-    assert all(shard.get(k) is None for k in range(10, 500))
+    keys = np.array([9, 3, 9, 1 << 40, token_files.NO_ID, 9])
+    packed = token_files.pack_shard(keys, np.array([2, 0, 1, 3, 1, 1]), np.arange(8))
+    shard = token_files.Shard(b"".join(packed))
+    assert [shard.get(9, nth).tolist() for nth in range(3)] == [[0, 1], [2], [7]]
+    assert [shard.get(int(k)).tolist() for k in keys[[1, 3, 4]]] == [[], [3, 4, 5], [6]]
+    assert shard.get(9, 3) is None and all(shard.get(k) is None for k in range(10, 500))
+    assert shard.documents()["key"].tolist() == keys.tolist()
+
+
+def test_token_files_keep_the_order_of_the_mix(spark, docs, tmp_path):
+    unnamed = docs.where("doc_id in (4, 5)").withColumn("doc_id", F.lit(None).cast("bigint"))
+    path = str(tmp_path / "mix")
+    mixing.mixed(docs.union(unnamed)).write.parquet(path)
+    stored = sorted((tmp_path / "mix").glob("part-*.parquet"))
+    expected = [i for part in stored for i in spark.read.parquet(str(part)).toPandas().doc_id.astype("Int64").tolist()]
+    found = corpus_pipeline.write_tokens(spark, spark.read.parquet(path), "").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None if str(i) == "<NA>" else i for i in expected]
+    assert len(expected) > len(set(map(str, expected))) and any(r["doc_id"] is None for r in found)
 
 
 def test_model_scores_and_counts(docs):
@@ -302,10 +340,10 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, docs, tmp_path):
     benchmark = spark.createDataFrame([(1, rows()[3][1])], "item_id bigint, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     for table in (docs.union(docs.limit(5)), docs.limit(0)):
-        for _, stage in corpus_pipeline.STAGES[:-1]:
-            table = stage(spark, table, str(tmp_path))
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            table = saved(stage(spark, table, str(tmp_path)), name.replace(" ", "-"))
             assert table.columns == docs.columns
-        assert corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path)).count() <= docs.count()
+        assert corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path)).count() == table.count()
 
 
 def test_operators_on_empty_tables(spark, docs):
