@@ -34,8 +34,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token ids to binary shards; returns what the files hold, by document."""
-    return token_files.tokenised(docs, token_files.word_tokenizer_path())
+    """Write token ids to binary shards in the order of the mix; returns what the files hold."""
+    path = token_files.word_tokenizer_path()
+    return token_files.tokenised(docs, path, order=token_files.stored_order())
 
 
 STAGES = [
