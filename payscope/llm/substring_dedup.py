@@ -44,9 +44,9 @@ SPLITTERS_FROM, SPLITTERS_EACH = 20_000, 20
 #: One in so many cores brings its text along, to cut ranges by.
 DRAWN = 16
 #: Suffixes that a range holds on average at most, and anchors with one core that are still sorted.
-RANGE, COMMON = 1 << 17, 1 << 14
+RANGE, COMMON = 1 << 15, 1 << 14
 #: Bytes of text whose anchors are worked on at once, and suffixes of one run.
-BLOCK, RUN = 1 << 21, 1 << 17
+BLOCK, RUN = 1 << 20, 1 << 16
 GOLDEN = 0x9E3779B97F4A7C15
 #: The factors of the two fingerprints of a string; both are odd.
 PRINTS = (GOLDEN, 0xD6E8FEB86659FD93)
