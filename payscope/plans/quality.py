@@ -201,7 +201,7 @@ def dimension_label_anomalies(scenario: DataFrame, status: DataFrame) -> DataFra
         F.array(
             F.when(F.col("_forms").isNotNull(), F.lit("case_variant")),
             F.when(F.col("value").isNull(), F.lit("null")),
-            F.when(F.col("value").rlike(r"^\s|\s$"), F.lit("padded")),
+            F.when(F.col("value") != F.col("_trim"), F.lit("padded")),
         )
     )
     out = tagged.select("table_name", "id", "column_name", "value", issues.alias("issues"))

@@ -139,3 +139,12 @@ def test_rounded_ratio_matches_exact_decimal_arithmetic(spark):
         for r in got:
             want = (Decimal(r.a) / Decimal(r.b)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
             assert r.r == want, (r.a, r.b, r.r, want)
+
+
+def test_labels_padded_with_any_white_space_are_flagged(spark):
+    from payscope.plans.quality import dimension_label_anomalies
+
+    labels = ["Gas", "Water\u00a0", "\tFuel", "Rent"]  # made-up labels, some padded on purpose
+    rows = [(i, "Payment", "Billing", label) for i, label in enumerate(labels)]
+    found = dimension_label_anomalies(scenario(spark, rows), status(spark, [(1, "Success")])).collect()
+    assert {r["value"]: r["issues"] for r in found} == {"Water\u00a0": ["padded"], "\tFuel": ["padded"]}
