@@ -12,7 +12,6 @@ goes on where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payscope.plans import (
     billing,
