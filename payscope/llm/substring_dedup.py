@@ -9,8 +9,9 @@ The sort is a distributed merge sort of strings that share long prefixes. Each
 task sorts its suffixes into a run and cuts it by ranges. A run is sent
 front-coded: how much a suffix shares with the one before it, and the rest. The
 runs of a range are merged by a loser tree that remembers how much each
-contender shares with the last winner and compares only what follows. Suffixes
-that share enough with a neighbour are then compared on both sides of the anchor.
+contender shares with the last winner and compares only what follows. What
+neighbours share in the merged order, on the right of their anchors, and what
+the texts on the left share decide which strings repeat.
 
 Ranges are cut so that each holds a bounded number of suffixes. Where a passage
 is so common that its suffixes alone would fill a range, its strings are counted
@@ -255,56 +256,62 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, i
             node //= 2
 
 
-def _repeated_strings(around: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Which strings through each anchor (by number) occur at another anchor too."""
-    found = np.zeros((len(around), REACH), bool)
-    columns, factors = np.ascontiguousarray(around.T), _factors(WIDTH)
-    prints = np.zeros(len(around), np.uint64)
-    for start in range(WIDTH - 1, -1, -1):
-        prints += columns[start] * factors[start]
-        if start + LENGTH < WIDTH:
-            prints -= columns[start + LENGTH] * factors[start + LENGTH]
-        number = REACH - 1 - start
-        if number < 0:
-            continue
+def _left_shared(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order of the texts read leftwards from the anchors, length each shares with the one before)."""
+    backwards = np.ascontiguousarray(left[:, ::-1])
+    order = np.argsort(backwards.view(f"S{left.shape[1]}")[:, 0])
+    shared = np.zeros(len(left), np.uint8)
+    shared[1:] = _shared(backwards[order[1:]], backwards[order[:-1]])
+    return order, shared
+
+
+def repeated_strings(shared: np.ndarray, left: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which strings through each anchor (by number) occur at another anchor too.
+
+    Takes anchors in the merged order of their suffixes, with what each suffix
+    shares with the one before. Suffixes with at least so much in common are
+    neighbours, and so are the texts left of the anchors once those are sorted:
+    a string repeats where two anchors are in one group on both sides.
+    """
+    found = np.zeros((len(left), REACH), bool)
+    order, before = _left_shared(left)
+    on_left = np.empty(len(left), np.int64)
+    for number in range(REACH):
+        on_left[order] = np.cumsum(before < number)
+        on_right = np.cumsum(shared < LENGTH - number)
         rows = np.flatnonzero((limits[:, 0] <= number) & (number <= limits[:, 1]))
-        order = rows[np.argsort(prints[rows])]
-        same = prints[order[1:]] == prints[order[:-1]]
-        found[order[1:][same], number] = True
-        found[order[:-1][same], number] = True
+        groups = (on_right * (len(left) + 1) + on_left)[rows]
+        at = np.argsort(groups)
+        same = np.diff(groups[at]) == 0
+        found[rows[at[1:][same]], number] = True
+        found[rows[at[:-1][same]], number] = True
     return found
 
 
 def _merge_range(table: pa.Table) -> pa.Table:
     """Merge the runs of one range and return the repeated stretches found at its anchors."""
-    runs = table.to_pylist()
-    order: list[list[int]] = [[] for _ in runs]
-    shared = []
-    merged = merge_runs([decode_run(run["shared"], run["rest"]) for run in runs])
-    for place, (run, same) in enumerate(merged):
-        order[run].append(place)
-        shared.append(same)
-    near = np.array([*shared, 0], np.int64) >= CORE
-    near[0] = False
-    near = near[:-1] | near[1:]
-    rows, places, lefts, rights, limits = [], [], [], [], []
-    for run, at in zip(runs, order):
-        keep = near[np.array(at, np.int64)]
-        suffixes = b"".join(s for (s, _), k in zip(decode_run(run["shared"], run["rest"]), keep) if k)
-        rights.append(np.frombuffer(suffixes, np.uint8).reshape(-1, LENGTH))
-        lefts.append(np.frombuffer(run["left"], np.uint8).reshape(-1, REACH - 1)[keep])
-        rows.append(np.frombuffer(run["rows"], np.int64)[keep])
-        places.append(np.frombuffer(run["places"], np.int64)[keep])
-        limits.append(np.frombuffer(run["limits"], np.uint8).reshape(-1, 2)[keep])
-    around = np.concatenate([np.concatenate(lefts), np.concatenate(rights)], axis=1)
-    found = _repeated_strings(around, np.concatenate(limits))
+    runs = [decode_run(a.as_py(), b.as_py()) for a, b in zip(table["shared"], table["rest"])]
+    merged = np.fromiter(merge_runs(runs), np.dtype([("run", "<i4"), ("shared", "u1")]))
+    # Only suffixes that share enough with a neighbour can lie in a repeated string.
+    near = np.append(merged["shared"] >= CORE, False)
+    near = np.flatnonzero(near[:-1] | near[1:])
+    # Runs are sorted: the merge takes the suffixes of each in the order in which they were sent.
+    source = np.empty(len(merged), np.int64)
+    source[np.argsort(merged["run"], kind="stable")] = np.arange(len(merged))
+    source = source[near]
+
+    def column(name: str, kind: type, width: int) -> np.ndarray:
+        values = b"".join(value.as_py() for value in table[name])
+        return np.frombuffer(values, kind).reshape(-1, width)[source]
+
+    limits = column("limits", np.uint8, 2)
+    found = repeated_strings(merged["shared"][near], column("left", np.uint8, REACH - 1), limits)
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     anchor, first = np.nonzero(edges == 1)
     last = np.nonzero(edges == -1)[1] - 1
-    place = np.concatenate(places)[anchor]
-    return pa.table(
-        {"row": np.concatenate(rows)[anchor], "start": place - last, "end": place - first + LENGTH}
-    )
+    place = column("places", np.int64, 1)[anchor, 0]
+    row = column("rows", np.int64, 1)[anchor, 0]
+    return pa.table({"row": row, "start": place - last, "end": place - first + LENGTH})
 
 
 def _sorted_run(found: list[np.ndarray], splits: np.ndarray) -> pa.RecordBatch:

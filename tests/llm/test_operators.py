@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,42 @@ def test_merging_runs_gives_the_order_and_shared_lengths():
     assert [s for _, s in merged[1:]] == [len(os.path.commonprefix(p)) for p in zip(order, order[1:])]
 
 
+def test_repeats_are_read_from_what_neighbours_share():
+    """Made-up text around anchors, much of it alike on one side or both."""
+    draw = np.random.default_rng(4)
+    reach, length = substring_dedup.REACH, substring_dedup.LENGTH
+    around = np.full((120, substring_dedup.WIDTH), 97, np.uint8)
+    for row in around:
+        row[draw.integers(0, reach - 1, draw.integers(0, 3))] = 98
+        row[draw.integers(reach, len(row), draw.integers(0, 3))] = 98
+    around = around[np.argsort(np.ascontiguousarray(around[:, reach - 1 :]).view(f"S{length}")[:, 0])]
+    suffixes = [row[reach - 1 :].tobytes() for row in around]
+    shared = [0, *(len(os.path.commonprefix(pair)) for pair in zip(suffixes, suffixes[1:]))]
+    limits = np.sort(draw.integers(0, reach, (len(around), 2)), axis=1)
+    strings = [
+        {k: row[reach - 1 - k :][:length].tobytes() for k in range(low, high + 1)}
+        for row, (low, high) in zip(around, limits)
+    ]
+    seen = Counter((k, string) for own in strings for k, string in own.items())
+    wanted = [[k in own and seen[k, own[k]] > 1 for k in range(reach)] for own in strings]
+    found = substring_dedup.repeated_strings(np.array(shared), around[:, : reach - 1], limits)
+    assert found.tolist() == wanted and found.any()
+
+
+def test_no_repeat_is_found_without_the_merge(monkeypatch):
+    """With runs put one after another instead of merged, nothing is known to be shared."""
+    chained = lambda runs: ((i, 0) for i, run in enumerate(runs) for _ in run)
+    monkeypatch.setattr(substring_dedup, "merge_runs", chained)
+    text = np.frombuffer(sentence(random.Random(9), 100).encode(), np.uint8)
+    [(at, around, limits)] = substring_dedup.contexts(text)
+    uncut = np.zeros(0, f"S{substring_dedup.CORE}")
+    runs = [substring_dedup._sorted_run([np.full(len(at), i), at, around, limits], uncut) for i in (1, 2)]
+    table = pa.Table.from_batches(runs)
+    assert substring_dedup._merge_range(table).num_rows == 0
+    monkeypatch.undo()
+    assert substring_dedup._merge_range(table).num_rows > 0
+
+
 def test_shards_are_balanced_and_slots_have_no_gaps(docs):
     found = sharding.shard_plan(docs, shards=4).toPandas()
     largest = found["size"].max()
