@@ -54,7 +54,7 @@ PRINTS = (GOLDEN, 0xD6E8FEB86659FD93)
 
 
 def _factors(n: int) -> np.ndarray:
-    """Powers of an odd number, for fingerprints that slide."""
+    """Powers of an odd number, one for each place in what a fingerprint covers."""
     return np.cumprod(np.full(n, np.uint64(GOLDEN)), dtype=np.uint64)
 
 
@@ -62,8 +62,7 @@ def anchors(text: np.ndarray) -> np.ndarray:
     """The anchors of every string of ``LENGTH`` bytes in ``text``."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64)
-    octets = np.lib.stride_tricks.as_strided(text, (len(text) - 7, 8), (1, 1))
-    grams = np.ascontiguousarray(octets).view("<u8")[:, 0] * np.uint64(GOLDEN)
+    grams = np.ndarray(len(text) - 7, "<u8", text, strides=1) * np.uint64(GOLDEN)
     grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     least = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
     span = 1
@@ -72,7 +71,8 @@ def anchors(text: np.ndarray) -> np.ndarray:
         least = np.minimum(least[:-step], least[step:])
         span += step
     found = least[: len(text) - LENGTH + 1] & np.uint64(0xFFFFFFFF)
-    return np.unique(found).astype(np.int64)
+    # The least place moves only forward with the window.
+    return found[np.append(True, found[1:] != found[:-1])].astype(np.int64)
 
 
 def contexts(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -82,7 +82,7 @@ def contexts(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     document's edges is filled with zeros and belongs to no string.
     """
     padded = np.concatenate([np.zeros(REACH - 1, np.uint8), text, np.zeros(LENGTH, np.uint8)])
-    around, last = np.lib.stride_tricks.sliding_window_view(padded, WIDTH), -1
+    around, last = np.ndarray((len(padded) - WIDTH + 1, WIDTH), np.uint8, padded, strides=(1, 1)), -1
     for start in range(0, len(text) - LENGTH + 1, BLOCK):
         at = anchors(text[start : start + BLOCK + LENGTH - 1]) + start
         at = at[at > last]
@@ -94,9 +94,11 @@ def contexts(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 def _cores(around: np.ndarray) -> np.ndarray:
     """A fingerprint of what every string through the anchor holds on its right."""
-    mixed = np.zeros(len(around), np.uint64)
-    for column, factor in zip(around.T[REACH - 1 : REACH - 1 + CORE], _factors(CORE)):
-        mixed += column * factor
+    right = around[:, REACH - 1 : REACH - 1 + CORE]
+    # Eight bytes at a time; the last eight overlap those before.
+    words = np.concatenate([right[:, : CORE // 8 * 8], right[:, -8:]], axis=1).view("<u8")
+    words = (words ^ words >> np.uint64(32)) * np.uint64(GOLDEN)
+    mixed = ((words ^ words >> np.uint64(29)) * _factors(words.shape[1])).sum(axis=1, dtype=np.uint64)
     return (mixed ^ mixed >> np.uint64(29)) * np.uint64(GOLDEN)
 
 
@@ -375,19 +377,23 @@ def _common_spans(texts: DataFrame, common: np.ndarray) -> DataFrame:
     cores = texts.sparkSession.sparkContext.broadcast(common)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
 
         def summed() -> pa.RecordBatch:
-            pairs, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch({"first": pairs["a"], "second": pairs["b"], "times": times})
+            first, second = (np.concatenate(column) for column in zip(*held))
+            order = np.lexsort((second, first))
+            first, second = first[order], second[order]
+            new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
+            times = np.diff(np.append(np.flatnonzero(new), len(new)))
+            return pa.record_batch({"first": first[new], "second": second[new], "times": times})
 
         for _, _, first, second in _common_strings(batches, cores.value):
-            pairs = np.empty(len(first), [("a", "<i8"), ("b", "<i8")])
-            pairs["a"], pairs["b"] = first, second
-            held.append(pairs)
-            if sum(map(len, held)) >= BLOCK:
+            held.append((first, second))
+            size += len(first)
+            if size >= BLOCK:
                 yield summed()
-                held = []
+                held, size = [], 0
         if held:
             yield summed()
 
