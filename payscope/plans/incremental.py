@@ -3,7 +3,14 @@
 Every merge reduces its batch to a ledger of (customer, transaction id) in a
 folder of its own and publishes a new version of the table. A version names the
 ledgers that it includes, one for each batch, so merging a batch again replaces
-what it held before. Nothing counts until its version is appended to the log:
+what it held before.
+
+A batch that is new adds to the metrics in the table. Of the earlier ledgers it
+reads only the ids within its own range, to count no id twice; as ids rise with
+time, that is little, and a merge costs as much after many batches as after few.
+A batch that replaces another recomputes the customers of both from all ledgers.
+
+Nothing counts until its version is appended to the log:
 what a failed merge leaves behind belongs to no version and is never read.
 """
 
@@ -11,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,14 +31,28 @@ METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
 LEDGER_SCHEMA = (
     "customer_id bigint, transaction_id bigint, amount bigint, last_time timestamp_ntz"
 )
-LOG_SCHEMA = "version int, batch string, ledger string"
+STATE_COLUMNS = ("customer_id", "last_time", "frequency", "monetary")
+LOG_SCHEMA = "version int, batch string, ledger string, first_id bigint, last_id bigint"
 
 
 def _paths(table_dir: str) -> tuple[str, str, str]:
     return f"{table_dir}/ledger", f"{table_dir}/versions", f"{table_dir}/version_log"
 
 
-def _current_ledgers(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[str, str]]:
+class Ledger(NamedTuple):
+    """A batch's folder and the range of its transaction ids (None without any)."""
+
+    name: str
+    first_id: int | None
+    last_id: int | None
+
+    def overlaps(self, other: Ledger) -> bool:
+        if self.first_id is None or other.first_id is None:
+            return False
+        return self.first_id <= other.last_id and other.first_id <= self.last_id
+
+
+def _current_ledgers(spark: SparkSession, table_dir: str) -> tuple[int | None, dict[str, Ledger]]:
     """(current version, the ledger of each batch that it includes)."""
     _, _, log = _paths(table_dir)
     try:
@@ -41,7 +63,8 @@ def _current_ledgers(spark: SparkSession, table_dir: str) -> tuple[int | None, d
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None, {}
         raise
-    return (found[0]["version"] if found else None), {r["batch"]: r["ledger"] for r in found}
+    ledgers = {r["batch"]: Ledger(r["ledger"], r["first_id"], r["last_id"]) for r in found}
+    return (found[0]["version"] if found else None), ledgers
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -72,7 +95,7 @@ def batch_contribution(rows: DataFrame) -> DataFrame:
     )
 
 
-def _touched_metrics(ledger: DataFrame, touched: DataFrame, as_of: str | dt.date) -> DataFrame:
+def _touched_metrics(ledger: DataFrame, touched: DataFrame) -> DataFrame:
     """Metrics from ``ledger`` of the customers in ``touched``.
 
     Marks travel through the same aggregation instead of a join, so a customer
@@ -93,14 +116,36 @@ def _touched_metrics(ledger: DataFrame, touched: DataFrame, as_of: str | dt.date
     return (
         by_id.groupBy("customer_id")
         .agg(
-            days_until(F.max("last_time"), as_of).alias("recency"),
+            F.max("last_time").alias("last_time"),
             F.count("transaction_id").alias("frequency"),
             F.sum("amount").alias("monetary"),
             F.max("touched").alias("touched"),
             F.min("only_marks").alias("only_marks"),
         )
         .where("touched and not only_marks")
-        .select(*METRIC_COLUMNS)
+        .select(*STATE_COLUMNS)
+    )
+
+
+def _added_metrics(ledger: DataFrame, known: DataFrame) -> DataFrame:
+    """What a new batch adds for each of its customers; ids in ``known`` are counted already."""
+    ids = known.select("customer_id", "transaction_id", F.lit(True).alias("known"))
+    by_id = (
+        ledger.withColumn("known", F.lit(False))
+        .unionByName(ids, allowMissingColumns=True)
+        .groupBy("customer_id", "transaction_id")
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.max("last_time").alias("last_time"),
+            F.max("known").alias("known"),
+            F.min("known").alias("only_known"),
+        )
+        .where("not only_known")
+    )
+    return by_id.groupBy("customer_id").agg(
+        F.max("last_time").alias("last_time"),
+        F.count(F.when(~F.col("known"), F.col("transaction_id"))).alias("frequency"),
+        F.sum("amount").alias("monetary"),
     )
 
 
@@ -113,28 +158,44 @@ def merge_batch(
 ) -> int:
     """Merge one batch of delivered rows under the name ``batch_key``; returns the new version.
 
-    Recomputes every customer in the batch and every customer in what it
-    replaces, so one who is missing from a corrected delivery loses what the
-    first delivery added.
+    A batch merged again recomputes every customer in it and every customer in
+    what it replaces, so one who is missing from a corrected delivery loses what
+    the first delivery added. Recency counts up to ``as_of`` for all customers.
     """
     ledgers, versions, log = _paths(table_dir)
     previous, included = _current_ledgers(spark, table_dir)
-    own = f"{batch_key}-{uuid.uuid4().hex[:12]}"
-    batch_contribution(batch).write.parquet(f"{ledgers}/{own}")
-    replaced = [own, *([included[batch_key]] if batch_key in included else [])]
-    included = {**included, batch_key: own}
-
-    def read(names: list[str]) -> DataFrame:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(*(f"{ledgers}/{name}" for name in names))
 
-    touched = read(replaced).select("customer_id").distinct()
-    merged = _touched_metrics(read(list(included.values())), touched, as_of)
-    if previous is not None:
-        kept = read_customer_rfm(spark, table_dir, previous).join(touched, "customer_id", "left_anti")
-        merged = kept.unionByName(merged)
+    def read(found: list[Ledger]) -> DataFrame:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(*(f"{ledgers}/{each.name}" for each in found))
+
+    name = f"{batch_key}-{uuid.uuid4().hex[:12]}"
+    # Sorted by id, so that later merges can skip what lies outside their range.
+    batch_contribution(batch).sortWithinPartitions("transaction_id").write.parquet(f"{ledgers}/{name}")
+    own = Ledger(name, None, None)
+    own = Ledger(name, *read([own]).agg(F.min("transaction_id"), F.max("transaction_id")).first())
+    table = None if previous is None else spark.read.parquet(f"{versions}/v={previous}").select(*STATE_COLUMNS)
+    if batch_key in included:
+        touched = read([own, included[batch_key]]).select("customer_id").distinct()
+        current = _touched_metrics(read([*({**included, batch_key: own}).values()]), touched)
+        merged = table.join(touched, "customer_id", "left_anti").unionByName(current)
+    else:
+        near = [each for each in included.values() if own.overlaps(each)]
+        known = read(near or [own]).where(
+            F.col("transaction_id").between(own.first_id, own.last_id) if near else F.lit(False)
+        )
+        merged = _added_metrics(read([own]), known)
+        if table is not None:
+            merged = table.unionByName(merged).groupBy("customer_id").agg(
+                F.max("last_time").alias("last_time"),
+                F.sum("frequency").alias("frequency"),
+                F.sum("monetary").alias("monetary"),
+            )
+    included = {**included, batch_key: own}
     version = 0 if previous is None else previous + 1
-    merged.write.mode("overwrite").parquet(f"{versions}/v={version}")
-    entries = [(version, name, ledger) for name, ledger in included.items()]
+    merged.withColumn("recency", days_until(F.col("last_time"), as_of)).write.mode("overwrite").parquet(
+        f"{versions}/v={version}"
+    )
+    entries = [(version, key, *ledger) for key, ledger in included.items()]
     spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
     return version
 

@@ -102,7 +102,7 @@ def test_crashed_merge_leaves_nothing_to_later_merges(spark, monkeypatch):
         raise RuntimeError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(incremental, "_touched_metrics", fail)  # after the ledger is written
+        patch.setattr(incremental, "_added_metrics", fail)  # after the ledger is written
         incremental.merge_batch(spark, table, batches["month_2020_02"], "month_2020_02")
     incremental.merge_batch(spark, table, batches["month_2020_03"], "month_2020_03")
     without = rfm.rfm_metrics(facts(spark, [rows[0], rows[3]]))
@@ -125,6 +125,19 @@ def test_corrected_batch_removes_what_it_no_longer_holds(spark):
     assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
 
 
+def test_new_batch_reads_only_ledgers_that_share_its_ids(spark, monkeypatch):
+    rows = [(100 * m + i, 7 + i % 2, 1, 1, i, ts(2020, m, 5)) for m in range(1, 6) for i in range(4)]
+    rows.append((401, 8, 1, 1, 9, ts(2020, 5, 6)))  # an id of the month before
+    known, real = [], incremental._added_metrics
+    monkeypatch.setattr(incremental, "_added_metrics", lambda new, old: known.append(old.count()) or real(new, old))
+    table = tempfile.mkdtemp(prefix="rfm-ranges-")
+    for key, batch in incremental.monthly_batches(facts(spark, rows)):
+        incremental.merge_batch(spark, table, batch, key)
+    assert known == [0, 0, 0, 0, 3]
+    want = rfm.rfm_metrics(facts(spark, rows))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
+
+
 def test_keyed_log_snapshot(spark):
     path = tempfile.mkdtemp(prefix="keyed-log-snap-")
     keyed_log.write_update(spark.createDataFrame([(1, 10), (None, 5)], "k long, v long"), path, 0)
