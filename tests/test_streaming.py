@@ -138,6 +138,16 @@ def test_new_batch_reads_only_ledgers_that_share_its_ids(spark, monkeypatch):
     assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
 
 
+def test_merges_in_any_order_equal_one_query_over_all_rows(spark):
+    src = os.path.join(data_root(), "sf0.001")
+    rows = PaymentTables(spark, src).stacked()
+    year = F.coalesce(F.year("transaction_time"), F.lit(0))
+    table = tempfile.mkdtemp(prefix="rfm-years-")
+    for key, batch in (("late", year >= 2020), ("early", (year > 0) & (year < 2020)), ("no_time", year == 0)):
+        incremental.merge_batch(spark, table, rows.where(batch), key)
+    assert_same(incremental.read_customer_rfm(spark, table), src, incremental.UPSERT_CUSTOMER_RFM_SQL)
+
+
 def test_keyed_log_snapshot(spark):
     path = tempfile.mkdtemp(prefix="keyed-log-snap-")
     keyed_log.write_update(spark.createDataFrame([(1, 10), (None, 5)], "k long, v long"), path, 0)
