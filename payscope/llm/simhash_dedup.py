@@ -94,7 +94,9 @@ def _segment_links(members: DataFrame, max_bits: int) -> DataFrame:
     """Edges (a, b) between groups that hold fingerprints within ``max_bits``.
 
     Lookups skip every table entry that holds only the group of the one who
-    asks, so a large group costs no comparisons within itself.
+    asks, so a large group costs no comparisons within itself. The balls are far
+    larger than the table that they are made from, by whose size Spark would
+    choose to broadcast them, so their joins ask for a merge.
     """
     low = f"fingerprint & {(1 << SEGMENT_BITS) - 1}"
     high = f"shiftrightunsigned(fingerprint, {SEGMENT_BITS})"
@@ -108,6 +110,7 @@ def _segment_links(members: DataFrame, max_bits: int) -> DataFrame:
     )
     asked = saved(
         _with_ball(table, "value", SEGMENT_BITS, max_bits // 2)
+        .hint("merge")
         .join(saved(held, "segment-groups"), ["segment", "value"])
         .where("least <> group or most <> group")
         .drop("least", "most"),
@@ -115,7 +118,8 @@ def _segment_links(members: DataFrame, max_bits: int) -> DataFrame:
     )
     other = table.withColumnsRenamed({"group": "b", "fingerprint": "found"})
     return (
-        asked.join(other, ["segment", "value"])
+        asked.hint("merge")
+        .join(other, ["segment", "value"])
         .where(f"group < b and bit_count(fingerprint ^ found) <= {int(max_bits)}")
         .select(F.col("group").alias("a"), "b")
         .distinct()

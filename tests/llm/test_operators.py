@@ -80,6 +80,21 @@ def test_fingerprints_within_the_distance_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(prints, 3)
 
 
+def test_values_around_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def kept(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, label)
+
+    monkeypatch.setattr(simhash_dedup, "saved", kept)
+    members = spark.createDataFrame([(1, 5), (2, 7), (3, 5 << 40)], "group bigint, fingerprint bigint")
+    links = simhash_dedup._segment_links(members, 3)
+    plans.append(links._jdf.queryExecution().executedPlan().toString())
+    assert not any("Broadcast" in plan for plan in plans)
+    assert [tuple(row) for row in links.collect()] == [(1, 2)]
+
+
 def test_near_duplicates_keep_one_of_each_group(docs):
     found = {r["doc_id"]: r for r in simhash_dedup.near_duplicates(docs).collect()}
     prints = {i: int(r["fingerprint"], 16) for i, r in found.items()}
