@@ -20,11 +20,15 @@ from payscope.schemas import (
     SEGMENT_SCHEMA,
     STATUS_SCHEMA,
 )
+from payscope.session import task_count
 
 # Largest dimension (in rows) that is broadcast to every task. Beyond it the
 # join falls back to whatever Catalyst picks (sort-merge or AQE conversion).
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
+# Rows that one task de-duplicates. It keeps them all in memory, some hundred bytes each.
+DISTINCT_ROWS_PER_TASK = 250_000
+
 
 class SchemaMismatchError(ValueError):
     """A table's stored columns or types differ from its declared schema."""
@@ -133,10 +137,11 @@ def distinct_clustered(df: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataF
     A later aggregation grouping on (a superset of) those columns then reuses
     the distinct's partitioning instead of shuffling every row again. Choose
     near-unique columns (such as customer and transaction id) so a busy
-    customer still spreads over many tasks.
+    customer still spreads over many tasks. There are as many partitions as keep
+    the rows of each one few, however many rows there are.
     """
     if cluster_by:
-        df = df.repartition(*cluster_by)
+        df = df.repartition(task_count(df, DISTINCT_ROWS_PER_TASK), *cluster_by)
     return df.distinct()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope import jobs
 from payscope.operators.joins import spread_join
+from payscope.sources import tables
 from tests.conftest import data_root
 
 
@@ -14,6 +15,14 @@ def _rows_by_task(df):
     return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def test_deduplication_gives_each_task_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "DISTINCT_ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("id % 100 as id")
+    found = tables.distinct_clustered(rows, ("id",))
+    assert found.rdd.getNumPartitions() == 20
+    assert found.count() == 100
+
+
 def test_join_spreads_a_key_with_half_the_rows(spark):
     rows = spark.range(40_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
     per_key = rows.groupBy("k").agg(F.min("id").alias("first"))
