@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payscope.schemas import SUCCESS_STATUS_ID
 from payscope.session import written
+from payscope.sources.tables import broadcast_if_small
 
 #: Customers that a service's overall share counts for, beside those who use the known service.
 PRIOR = 20
@@ -31,7 +32,9 @@ def recommend_services(used: DataFrame, k: int = 3) -> DataFrame:
     the probability of using it given one of the customer's services, averaged
     over these. Rarely used services lend from the overall share.
     Customers with the same services get the same advice, so it is worked out
-    once for each distinct list.
+    once for each distinct list. Lists take far more room than their compressed
+    files, by whose size Spark would choose to broadcast them, so their joins ask
+    for a merge.
     """
     used = written(used, "paid-services")
     lists = written(used.groupBy("services").agg(F.count("*").alias("customers")), "service-lists")
@@ -59,11 +62,12 @@ def recommend_services(used: DataFrame, k: int = 3) -> DataFrame:
     best = Window.partitionBy("services").orderBy(F.desc("score"), "sub_category")
     advice = (
         lists.select("services", F.explode("services").alias("known"))
-        .join(likely, "known")
+        .hint("merge")
+        .join(broadcast_if_small(written(likely, "likely-services")), "known")
         .where(~F.array_contains("services", F.col("sub_category")))
         .groupBy("services", "sub_category")
         .agg(F.avg("likely").alias("score"))
         .withColumn("position", F.row_number().over(best))
         .where(F.col("position") <= k)
     )
-    return used.join(advice, "services").select("customer_id", "position", "sub_category", "score")
+    return used.hint("merge").join(advice, "services").select("customer_id", "position", "sub_category", "score")

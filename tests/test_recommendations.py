@@ -37,3 +37,11 @@ def test_hidden_services_are_found_more_often_than_by_chance(spark):
     hits = advice.join(hidden, "customer_id").where("sub_category = hidden").count()
     by_chance = rest.agg(F.sum(3 / (everything - F.size("services")))).first()[0]
     assert hits > 1.2 * by_chance, (hits, by_chance)
+
+
+def test_lists_of_services_are_not_broadcast(spark):
+    used = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "c"])], "customer_id bigint, services array<string>")
+    advice = recommend_services(used)
+    # Only the table of pairs of services is sent to every task.
+    assert advice._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
+    assert {(r["customer_id"], r["sub_category"]) for r in advice.collect()} == {(1, "c"), (2, "a")}
