@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.llm.common import broadcast_if_small, read_table, saved
+from payscope.operators.ranking import asc, with_positions
 from payscope.session import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -154,6 +155,34 @@ def mixed(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     return due.orderBy("position", "spread").select("doc.*")
 
 
+def mixing_order(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The rows of ``mixing_plan`` with first_place: where the mix has the document first.
+
+    All documents and their repeats are put in the order in which they are due.
+    Places count from 1; a document that is left out has none.
+    """
+    due = (
+        _placed(docs.select("doc_id", "text", "source"), max_repeats)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.greatest("times", F.lit(1)) - 1)))
+        .withColumn("position", F.when(F.col("times") > 0, _position(F.col("repeat"))))
+        .select("doc.doc_id", "size", "source_size", "target", "times", "repeat", "position", "spread")
+    )
+    order = [asc("position", nulls_first=False), asc("spread"), asc("doc_id"), asc("repeat")]
+    return (
+        with_positions(due, order, position_col="place")
+        .where("repeat = 0")
+        .select(
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("times") * F.col("size")).alias("taken"),
+            F.col("position").alias("first_position"),
+            F.when(F.col("times") > 0, F.col("place")).alias("first_place"),
+        )
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed: sources weigh 5, 2, 1 in turn and repeat at most three times."""
-    return mixing_plan(read_table(spark, data_dir, "documents"))
+    return mixing_order(read_table(spark, data_dir, "documents"))

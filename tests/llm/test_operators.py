@@ -272,6 +272,13 @@ def test_documents_come_when_their_source_is_due(docs):
     assert [first[i] for i in seen] == sorted(first.values())
 
 
+def test_first_places_are_those_of_the_mix(docs):
+    mix = [row["doc_id"] for row in mixing.mixed(docs).collect()]
+    places = {row["doc_id"]: row["first_place"] for row in mixing.mixing_order(docs).collect()}
+    assert len(places) == docs.count()
+    assert places == {i: mix.index(i) + 1 if i in mix else None for i in places}
+
+
 def test_targets_share_the_excess_of_limited_sources(spark):
     sizes = {"a": 1, "b": 1000, "c": 10, "d": 5000, None: 40}
     frame = spark.createDataFrame(list(sizes.items()), "source string, size bigint")
