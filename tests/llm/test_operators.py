@@ -50,7 +50,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return spark.createDataFrame(rows(), SCHEMA).repartition(3).cache()
+    kept = spark.createDataFrame(rows(), SCHEMA).repartition(3).cache()
+    yield kept
+    kept.unpersist(blocking=True)
 
 
 def brute_components(prints: dict[int, int], bits: int) -> dict[int, int]:
