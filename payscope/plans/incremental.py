@@ -5,9 +5,10 @@ folder of its own and publishes a new version of the table. A version names the
 ledgers that it includes, one for each batch, so merging a batch again replaces
 what it held before.
 
-A batch that is new adds to the metrics in the table. Of the earlier ledgers it
-reads only the ids within its own range, to count no id twice; as ids rise with
-time, that is little, and a merge costs as much after many batches as after few.
+A batch that is new adds to the metrics in the table. To count no id twice, it
+looks up earlier ids that lie near its own: in the same short stretches of numbers.
+As ids rise with time, in one series or in several, these are few, and a merge
+shuffles as much after many batches as after few.
 A batch that replaces another recomputes the customers of both from all ledgers.
 
 Nothing counts until its version is appended to the log:
@@ -20,18 +21,23 @@ import datetime as dt
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.calendar import days_until
 from payscope.schemas import SUCCESS_STATUS_ID
+from payscope.session import written
+from payscope.sources.tables import broadcast_if_small
 
 SUCCESS = SUCCESS_STATUS_ID
 METRIC_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
 LEDGER_SCHEMA = (
     "customer_id bigint, transaction_id bigint, amount bigint, last_time timestamp_ntz"
 )
+LEDGER_KEYS = ("customer_id", "transaction_id")
 STATE_COLUMNS = ("customer_id", "last_time", "frequency", "monetary")
+# Ids that differ in these lowest bits alone form a stretch.
+STRETCH_BITS = 12
 LOG_SCHEMA = "version int, batch string, ledger string, first_id bigint, last_id bigint"
 
 
@@ -127,26 +133,27 @@ def _touched_metrics(ledger: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
-def _added_metrics(ledger: DataFrame, known: DataFrame) -> DataFrame:
-    """What a new batch adds for each of its customers; ids in ``known`` are counted already."""
-    ids = known.select("customer_id", "transaction_id", F.lit(True).alias("known"))
-    by_id = (
-        ledger.withColumn("known", F.lit(False))
-        .unionByName(ids, allowMissingColumns=True)
-        .groupBy("customer_id", "transaction_id")
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.max("last_time").alias("last_time"),
-            F.max("known").alias("known"),
-            F.min("known").alias("only_known"),
-        )
-        .where("not only_known")
-    )
-    return by_id.groupBy("customer_id").agg(
-        F.max("last_time").alias("last_time"),
-        F.count(F.when(~F.col("known"), F.col("transaction_id"))).alias("frequency"),
-        F.sum("amount").alias("monetary"),
-    )
+def _stretch() -> Column:
+    return F.shiftright("transaction_id", STRETCH_BITS).alias("stretch")
+
+
+def _near_ids(ledger: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys in ``earlier`` whose transaction ids share a stretch with one of ``ledger``."""
+    stretches = written(ledger.select(_stretch()).distinct(), "id-stretches")
+    ids = earlier.select(*LEDGER_KEYS, _stretch())
+    return ids.join(broadcast_if_small(stretches), "stretch", "left_semi").select(*LEDGER_KEYS)
+
+
+def _added_metrics(ledger: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a new batch adds, in rows to be added up by customer; ids in ``earlier`` are counted already."""
+    one = F.col("transaction_id").isNotNull().cast("bigint")
+    added = ledger.select("customer_id", "last_time", one.alias("frequency"), F.col("amount").alias("monetary"))
+    if earlier.isEmpty():
+        return added
+    known = broadcast_if_small(written(_near_ids(ledger, earlier).distinct(), "known-ids"))
+    again = ledger.select(*LEDGER_KEYS).join(known, [*LEDGER_KEYS], "left_semi")
+    counted = again.select("customer_id", F.lit(-1).cast("bigint").alias("frequency"))
+    return added.unionByName(counted, allowMissingColumns=True)
 
 
 def merge_batch(
@@ -180,16 +187,15 @@ def merge_batch(
         merged = table.join(touched, "customer_id", "left_anti").unionByName(current)
     else:
         near = [each for each in included.values() if own.overlaps(each)]
-        known = read(near or [own]).where(
+        earlier = read(near or [own]).where(
             F.col("transaction_id").between(own.first_id, own.last_id) if near else F.lit(False)
         )
-        merged = _added_metrics(read([own]), known)
-        if table is not None:
-            merged = table.unionByName(merged).groupBy("customer_id").agg(
-                F.max("last_time").alias("last_time"),
-                F.sum("frequency").alias("frequency"),
-                F.sum("monetary").alias("monetary"),
-            )
+        added = _added_metrics(read([own]), earlier)
+        merged = (added if table is None else table.unionByName(added)).groupBy("customer_id").agg(
+            F.max("last_time").alias("last_time"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary").alias("monetary"),
+        )
     included = {**included, batch_key: own}
     version = 0 if previous is None else previous + 1
     merged.withColumn("recency", days_until(F.col("last_time"), as_of)).write.mode("overwrite").parquet(

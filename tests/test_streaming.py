@@ -138,6 +138,20 @@ def test_new_batch_reads_only_ledgers_that_share_its_ids(spark, monkeypatch):
     assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
 
 
+def test_ids_in_several_series_are_looked_up_near_the_batch_alone(spark, monkeypatch):
+    series = (0, 10**9, 2 * 10**9)  # every month has ids in each of them
+    rows = [(s + 10**6 * m + i, 7 + i % 2, 1, 1, i, ts(2020, m, 5)) for s in series for m in range(1, 4) for i in range(4)]
+    rows.append((10**9 + 2 * 10**6 + 1, 8, 1, 1, 9, ts(2020, 3, 6)))  # an id of the month before
+    near, real = [], incremental._near_ids
+    monkeypatch.setattr(incremental, "_near_ids", lambda *a: near.append(real(*a).count()) or real(*a))
+    table = tempfile.mkdtemp(prefix="rfm-series-")
+    for key, batch in incremental.monthly_batches(facts(spark, rows)):
+        incremental.merge_batch(spark, table, batch, key)
+    assert near == [0, 4]
+    want = rfm.rfm_metrics(facts(spark, rows))
+    assert _table_rows(incremental.read_customer_rfm(spark, table)) == _table_rows(want)
+
+
 def test_merges_in_any_order_equal_one_query_over_all_rows(spark):
     src = os.path.join(data_root(), "sf0.001")
     rows = PaymentTables(spark, src).stacked()
