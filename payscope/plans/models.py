@@ -138,8 +138,11 @@ def fit_churn_model(features: DataFrame):
 
 
 def churn_propensity(features: DataFrame, model=None) -> DataFrame:
-    """Logistic-regression probability that a 2019 customer has no 2020 success."""
-    prepared = _prepared(features)
+    """Logistic-regression probability that a 2019 customer has no 2020 success.
+
+    The features are written to the work folder, since scaling, fitting and scoring each read them.
+    """
+    prepared = _prepared(written(features, "churn-features"))
     if model is None and prepared.isEmpty():
         return prepared.select(
             "customer_id",

@@ -32,6 +32,11 @@ def test_churn_model_beats_chance_on_held_out_customers(spark):
     assert auc > 0.7
 
 
+def test_churn_features_are_computed_once(spark):
+    scored = jobs.churn_propensity(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Aggregate" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_matches_least_squares(spark):
     d = os.path.join(data_root(), "sf0.001")
     t = PaymentTables(spark, d)
