@@ -15,9 +15,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.session import task_count
+
 _EPOCH = "1970-01-01 00:00:00"
 #: Trailing totals cut their width into this many buckets, or the most that divide both.
 BUCKETS_PER_WIDTH = 720
+#: Rows that one task adds up for trailing totals.
+ROWS_PER_TASK = 250_000
 
 
 def micros_since_epoch(ts: Column) -> Column:
@@ -44,41 +48,52 @@ def trailing_totals(
     value_col: str,
     count_name: str,
     sum_name: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Count and sum of ``value_col`` over ``(t - width, t]`` per key, peers included.
 
+    With ``distinct``, rows that are equal in every column count once.
+
     Timelines are cut into buckets that divide the width (hours, for 30 days).
     The total at ``t`` is that of the full buckets before ``t``'s own, back to
     the one that holds ``t - width``, plus a running total inside the bucket:
     rows enter it at their own time and leave it again one width later. A busy
-    key is thus spread over as many groups as it has buckets.
+    key is thus spread over as many groups as a width has buckets. Rows are dealt by
+    their bucket's place within the width, which is the same one width later, so
+    that they are shuffled once.
     """
     bucket_us = width_us // math.gcd(width_us, BUCKETS_PER_WIDTH)
-    at, width = F.col("_at"), F.lit(width_us)
-    timed = rows.withColumns(
-        {"_at": micros_since_epoch(F.col(time_col)), "_w": F.lit(1).cast("long"), "_v": F.col(value_col).cast("long")}
-    ).withColumn("_bucket", at - F.pmod(at, F.lit(bucket_us)))
+    at, width, parts = F.col("_at"), F.lit(width_us), task_count(rows, ROWS_PER_TASK)
+    place = F.floor(F.pmod(micros_since_epoch(F.col(time_col)), width) / bucket_us).cast("int")
+    dealt = rows.withColumn("_place", place).repartition(parts, *key, "_place")
+    timed = (
+        (dealt.distinct() if distinct else dealt)
+        .withColumns(
+            {"_at": micros_since_epoch(F.col(time_col)), "_w": F.lit(1).cast("long"), "_v": F.col(value_col).cast("long")}
+        )
+        .withColumn("_bucket", at - F.pmod(at, F.lit(bucket_us)))
+    )
     moves = F.array(
         F.struct(F.lit(0).cast("long").alias("by"), F.lit(1).alias("sign")),
         F.struct(width.cast("long").alias("by"), F.lit(-1).alias("sign")),
     )
     moved = timed.withColumn("_move", F.explode(moves)).select(
         *rows.columns,
+        "_place",
         *[(F.col(c) + F.col("_move.by")).alias(c) for c in ("_at", "_bucket")],
         *[(F.col(c) * F.col("_move.sign")).alias(c) for c in ("_w", "_v")],
         (F.col("_move.sign") > 0).alias("_target"),
     )
     # One row per key and bucket: a short window even for the busiest key.
     before = Window.partitionBy(*key).orderBy("_bucket").rangeBetween(-width_us, -bucket_us)
-    full = timed.groupBy(*key, "_bucket").agg(F.sum("_w").alias("_w"), F.sum("_v").alias("_v"))
+    full = timed.groupBy(*key, "_place", "_bucket").agg(F.sum("_w").alias("_w"), F.sum("_v").alias("_v"))
     opening = full.select(
         *key,
+        "_place",
         "_bucket",
-        F.col("_bucket").alias("_at"),
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_w", "_v")],
-        F.lit(False).alias("_target"),
-    )
-    upto = Window.partitionBy(*key, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    ).repartition(parts, *key, "_place").withColumns({"_at": F.col("_bucket"), "_target": F.lit(False)})
+    upto = Window.partitionBy(*key, "_place", "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
     totals = moved.unionByName(opening, allowMissingColumns=True).withColumns(
         {count_name: F.sum("_w").over(upto), sum_name: F.sum("_v").over(upto)}
     )

@@ -125,11 +125,11 @@ def customer_rolling_spend(stacked: DataFrame, days: int = 30) -> DataFrame:
         & F.col("customer_id").isNotNull()
         & F.col("transaction_time").isNotNull()
         & F.col("charged_amount").isNotNull()
-    ).distinct()
+    ).drop("status_id")
     width = days * 24 * 3600 * 1_000_000
     out = trailing_totals(
         rows, ["customer_id"], "transaction_time", width, "charged_amount",
-        "rolling_30d_count", "rolling_30d_amount",
+        "rolling_30d_count", "rolling_30d_amount", distinct=True,
     )
     return out.select(
         "transaction_id",

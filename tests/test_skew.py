@@ -50,3 +50,9 @@ def test_join_spreads_a_key_with_half_the_rows(spark):
 def test_distinct_counts_do_not_copy_rows(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_trailing_totals_deal_rows_to_tasks_once(spark):
+    plan = jobs.customer_rolling_spend(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution()
+    above, _, _ = plan.executedPlan().toString().partition("Union")
+    assert "Window" in above and "Exchange" not in above
