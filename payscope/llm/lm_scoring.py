@@ -5,7 +5,7 @@ list of frequent words, given the word before it. Any other word is announced as
 such and then spelled. For each bit, several predictors look up how often a one
 followed in their own hashed context. Their predictions are mixed by weights that
 a gate selects by how much the predictors have seen, and an adaptive map corrects
-what the mix gets wrong. While a text is scored, it also sets the weight of its
+what the mix gets wrong. Both are learned from every word of all training texts. While a text is scored, it also sets the weight of its
 own repetitions: the more often it has repeated itself so far, the more a further
 repetition is expected. Rare words seen in training are also remembered whole:
 the share of words that are new decides how much of the probability is left for
@@ -15,7 +15,7 @@ spelling. The result is a probability for every text, and so its bits per byte.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,19 +34,18 @@ BLOCK = 1 << 16
 PART = 1 << 17
 #: Bytes of texts whose words are looked up at once; a longer text is taken alone.
 TEXT_BYTES = 2 << 20
-#: The mixing weights are fitted on this many distinct training words at most.
-FIT_WORDS = 40_000
 #: The most frequent words, which every task keeps at hand; no longer than this many bytes.
 COMMON_WORDS, COMMON_BYTES = 1 << 18, 64
 #: Places in the list of frequent words that stand for the end of a text and for any other word.
 END_CODE, OTHER_CODE, FIRST_CODE = 1, 2, 3
-#: The weights for pairs of words are fitted on about this many places in training texts.
-FIT_PAIRS = 100_000
 #: How many repetitions a text must show before they count as much as the model's own expectation.
 REPEATS_PRIOR = 1.0
 #: Stands for the end of a text among the words; no word can contain it.
 END = "\n"
 CONFIDENCE, BUCKETS, LIMIT = 4, 33, 8.0
+#: Steps that fit the mixing weights, and how strongly each bit holds these to equal shares:
+#: without that, they would follow the rounding of the predictions.
+FIT_STEPS, FIT_PRIOR = 40, 0.03
 PARTS = "part bigint, counts binary"
 
 
@@ -66,6 +65,7 @@ class Spelling:
 
     SIZES = tuple(ORDERS.values())
     STEPS = 8
+    LEVELS = 12
 
     def __init__(self, words: list[bytes]) -> None:
         flat = np.frombuffer(b"".join(w + b" " for w in words), np.uint8).astype(np.uint64)
@@ -106,6 +106,7 @@ class Pairs:
     """
 
     SIZES = (20, 22)
+    LEVELS = 32
     LENGTH_BITS = 5
     STEPS = LENGTH_BITS + COMMON_WORDS.bit_length()
 
@@ -145,50 +146,101 @@ def _seen(total: np.ndarray) -> np.ndarray:
     return np.digitize(total, (1, 4, 32))
 
 
+def _predict(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return _stretch((ones + 0.2) / (zeros + ones + 0.4)).astype(np.float32)
+
+
+class Evidence:
+    """Counts how the predictions of all training bits went together with the bits themselves.
+
+    The tables hold these bits already, so each bit is taken out of its own
+    predictions. These are rounded to a few levels, so that the counts of any
+    number of texts fit a table of fixed size: what the weights are learned from.
+    """
+
+    def __init__(self, tables: list[np.ndarray], kind: type[Spelling | Pairs]) -> None:
+        self.levels, self.steps = kind.LEVELS, kind.STEPS
+        self.codes, self.values = [], []
+        for table in tables:
+            codes, weighed, weight = np.zeros(table.shape, np.uint8), np.zeros(self.levels), np.zeros(self.levels)
+            for bit in (0, 1):
+                zeros, ones = np.maximum(0, table - np.eye(2, dtype=np.int64)[bit]).T
+                found, times = _predict(zeros, ones), table[:, bit]
+                scaled = (np.clip(found, -LIMIT, LIMIT) + LIMIT) * ((self.levels - 1) / (2 * LIMIT))
+                level = np.rint(scaled).astype(np.uint8)
+                weighed += np.bincount(level, found * times, self.levels)
+                weight += np.bincount(level, times, self.levels)
+                codes[:, bit] = level * CONFIDENCE + _seen(zeros + ones)
+            self.codes.append(codes.ravel())
+            self.values.append(weighed / np.maximum(weight, 1))
+        #: The table's size is 2 << size.
+        self.size = (self.steps * self.levels ** len(tables) * CONFIDENCE**2 - 1).bit_length()
+
+    def add(self, counts: np.ndarray, items: Spelling | Pairs, times: np.ndarray | None = None) -> None:
+        """Count the bits of ``items``, each occurring ``times``."""
+        for bit in range(self.steps):
+            owner, slots, ones = items.step(bit)
+            codes = [own[at * 2 + ones].astype(np.int64) for own, at in zip(self.codes, slots)]
+            cell = np.full(len(owner), bit)
+            for code in codes:
+                cell = cell * self.levels + code // CONFIDENCE
+            for code in codes[:-3:-1]:
+                cell = cell * CONFIDENCE + code % CONFIDENCE
+            np.add.at(counts, cell * 2 + ones, np.uint32(1) if times is None else times[owner])
+
+    def cells(self, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(step, confidence, predictions, zeros, ones) of every combination that occurs."""
+        used = np.flatnonzero(counts.any(axis=1))
+        rest, seen = np.divmod(used, CONFIDENCE**2)
+        x = np.empty((len(used), len(self.values)))
+        for i in reversed(range(len(self.values))):
+            rest, level = np.divmod(rest, self.levels)
+            x[:, i] = self.values[i][level]
+        return rest, seen, x, *counts[used].T.astype(float)
+
+
 class Mixer:
     """Mixes the predictors' tables, each a row of zeros and ones counted for every slot."""
 
     def __init__(self, tables: list[np.ndarray], steps: int) -> None:
-        self.counts, self.steps = tables, steps
-        self.stretched = [self._predict(t[:, 0], t[:, 1]) for t in tables]
+        self.steps = steps
+        self.stretched = [_predict(t[:, 0], t[:, 1]) for t in tables]
         self.seen = [_seen(t.sum(axis=1)).astype(np.uint8) for t in tables]
         self.weights = np.full((CONFIDENCE**2 * steps, len(tables)), 1.2 / len(tables))
         self.map = np.tile(_squash(np.linspace(-LIMIT, LIMIT, BUCKETS)), (CONFIDENCE**2, 1))
 
-    @staticmethod
-    def _predict(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-        return _stretch((ones + 0.2) / (zeros + ones + 0.4)).astype(np.float32)
-
-    def fit(self, groups: Sequence[Spelling | Pairs], rate: float = 0.1) -> None:
-        """Learn weights, then the map, from training items, a group at a time.
+    def fit(
+        self, step: np.ndarray, seen: np.ndarray, x: np.ndarray, zeros: np.ndarray, ones: np.ndarray
+    ) -> None:
+        """Learn weights by logistic regression, then the map, from ``Evidence.cells``.
 
-        The counts hold these items already, so each bit is taken out of its
-        own predictions.
+        Newton's method, at each gate by itself; a step that makes it worse is taken back and shortened.
         """
-        for mapping in (False, False, True):
-            hits, tries = np.zeros_like(self.map), np.zeros_like(self.map)
-            for group in groups:
-                for bit in range(self.steps):
-                    _, slots, y = group.step(bit)
-                    inputs, seen = [], []
-                    for table, at in zip(self.counts, slots):
-                        zeros, ones = np.maximum(0, table[at] - np.eye(2, dtype=np.int64)[y]).T
-                        inputs.append(self._predict(zeros, ones))
-                        seen.append(_seen(zeros + ones))
-                    x, level = np.stack(inputs, axis=1), seen[-1] * CONFIDENCE + seen[-2]
-                    gate = level * self.steps + bit
-                    mix = (self.weights[gate] * x).sum(axis=1)
-                    if mapping:
-                        bucket = self._bucket(mix)
-                        np.add.at(hits, (level, bucket), y)
-                        np.add.at(tries, (level, bucket), 1)
-                        continue
-                    step, times = np.zeros_like(self.weights), np.bincount(gate, minlength=len(self.weights))
-                    np.add.at(step, gate, (y - _squash(mix))[:, None] * x)
-                    self.weights += rate * step / np.maximum(times, 1)[:, None]
-            if mapping:
-                self.map = (hits + 20 * self.map) / (tries + 20)
-        self.counts = []
+        if not len(step):
+            return
+        gate, total, start = seen * self.steps + step, zeros + ones, self.weights
+        inputs, gates = range(x.shape[1]), len(start)
+        rate, best, tried = np.ones(gates), np.full(gates, np.inf), start
+        prior = 1 + FIT_PRIOR * np.bincount(gate, total, gates)
+        for _ in range(FIT_STEPS):
+            one = np.clip(_squash((tried[gate] * x).sum(axis=1)), 1e-12, 1 - 1e-12)
+            loss = -np.bincount(gate, ones * np.log(one) + zeros * np.log1p(-one), gates)
+            loss += prior / 2 * ((tried - start) ** 2).sum(axis=1)
+            better = loss <= best
+            if better.any():
+                error, spread = ones - total * one, total * one * (1 - one)
+                slope = np.stack([np.bincount(gate, error * x[:, i], gates) for i in inputs], axis=1)
+                slope -= prior[:, None] * (tried - start)
+                curve = [np.bincount(gate, spread * x[:, i] * x[:, j], gates) for i in inputs for j in inputs]
+                curve = np.stack(curve, axis=1).reshape(gates, len(inputs), -1) + prior[:, None, None] * np.eye(len(inputs))
+                found = np.linalg.solve(curve, slope[:, :, None])[:, :, 0]
+                move = np.where(better[:, None], found, move) if np.isfinite(best).any() else found
+            self.weights = np.where(better[:, None], tried, self.weights)
+            best, rate = np.minimum(best, loss), np.where(better, np.minimum(1, 2 * rate), rate / 4)
+            tried = self.weights + rate[:, None] * move
+        at = seen * BUCKETS + self._bucket((self.weights[gate] * x).sum(axis=1))
+        hits, tries = (np.bincount(at, n, self.map.size).reshape(self.map.shape) for n in (ones, total))
+        self.map = (hits + 20 * self.map) / (tries + 20)
 
     @staticmethod
     def _bucket(mix: np.ndarray) -> np.ndarray:
@@ -337,15 +389,46 @@ def _added_up(parts: DataFrame, sizes: Sequence[int]) -> list[np.ndarray]:
     return [table.reshape(-1, 2) for table in np.split(flat, ends[:-1])]
 
 
+def fitted_mixer(
+    tables: list[np.ndarray],
+    kind: type[Spelling | Pairs],
+    rows: DataFrame,
+    groups: Callable[[pa.RecordBatch], Iterator[tuple[Spelling | Pairs, np.ndarray | None]]],
+) -> Mixer:
+    """A mixer of ``tables`` whose weights are learned from all ``rows``.
+
+    ``groups`` makes the items of a batch of rows, and how often each occurs.
+    """
+    evidence = Evidence(tables, kind)
+    shared = rows.sparkSession.sparkContext.broadcast(evidence)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 << shared.value.size, np.uint32)
+        for batch in batches:
+            for items, times in groups(batch):
+                shared.value.add(counts, items, times)
+        yield from _in_parts([counts])
+
+    (counts,) = _added_up(rows.mapInArrow(each, PARTS), [evidence.size])
+    mixer = Mixer(tables, kind.STEPS)
+    mixer.fit(*evidence.cells(counts))
+    return mixer
+
+
+def _spelled(batch: pa.RecordBatch) -> Iterator[tuple[Spelling, None]]:
+    own = _as_bytes(batch["word"])
+    for start, end in _blocks(own):
+        yield Spelling(own[start:end]), None
+
+
 def _spelling_counts(words: DataFrame) -> list[np.ndarray]:
     """The tables of the spelling predictors, from distinct words."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [np.zeros(2 << size, np.uint32) for size in Spelling.SIZES]
         for batch in batches:
-            own = _as_bytes(batch["word"])
-            for start, end in _blocks(own):
-                _count_bits(tables, Spelling(own[start:end]))
+            for items, _ in _spelled(batch):
+                _count_bits(tables, items)
         yield from _in_parts(tables)
 
     return _added_up(words.select("word").mapInArrow(each, PARTS), Spelling.SIZES)
@@ -369,33 +452,43 @@ def _places(coded: pa.DictionaryArray, frequent: pa.Array) -> np.ndarray:
     return place[coded.indices.to_numpy()].astype(np.int64) if len(coded) else np.zeros(0, np.int64)
 
 
-def pair_mixer(texts: DataFrame, frequent: pa.Array, tokens: int) -> Mixer:
-    """A mixer that predicts words from the word before, learned from ``texts``."""
+def _packed(pairs: np.ndarray, times: np.ndarray) -> bytes:
+    """Ascending pairs and how often each occurs, compressed."""
+    numbers = np.concatenate([np.diff(pairs, prepend=0), times]).astype("<i8")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _counted_pairs(batch: pa.RecordBatch) -> Iterator[tuple[Pairs, np.ndarray]]:
+    """What ``_packed`` made; the part is the number of pairs, negated."""
+    for part, packed in zip(batch["part"].to_pylist(), batch["counts"]):
+        planes = pa.decompress(packed.as_buffer(), decompressed_size=-16 * part, codec="zstd", asbytes=True)
+        steps, times = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(2, -1)
+        pairs = np.cumsum(steps)
+        for start in range(0, len(pairs), BLOCK):
+            own = slice(start, start + BLOCK)
+            yield _unpacked(pairs[own]), times[own].astype(np.uint32)
+
+
+def pair_mixer(texts: DataFrame, frequent: pa.Array) -> Mixer:
+    """A mixer that predicts words from the word before, learned from all ``texts``."""
     words = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, drawn = [np.zeros(2 << size, np.uint32) for size in Pairs.SIZES], []
+        tables = [np.zeros(2 << size, np.uint32) for size in Pairs.SIZES]
         for batch in _slices(batches):
             coded, owner = _texts_as_words(batch["text"])
             pairs, _ = _pairs(_places(coded, words.value), owner, batch.num_rows)
-            chance = np.random.default_rng(len(pairs)).random(len(pairs))
-            drawn.append(pairs[chance * max(tokens, 1) < FIT_PAIRS])
             distinct, times = np.unique(pairs, return_counts=True)
             for start in range(0, len(distinct), BLOCK):
                 own = slice(start, start + BLOCK)
                 _count_bits(tables, _unpacked(distinct[own]), times[own].astype(np.uint32))
+            packed = pa.array([_packed(distinct, times)], pa.binary())
+            yield pa.record_batch({"part": pa.array([-len(distinct)], pa.int64()), "counts": packed})
         yield from _in_parts(tables)
-        if drawn:
-            sample = np.concatenate(drawn).astype("<i8").tobytes()
-            yield pa.record_batch({"part": pa.array([-1], pa.int64()), "counts": pa.array([sample], pa.binary())})
 
     found = saved(texts.select("text").mapInArrow(each, PARTS), "pair-counts")
-    mixer = Mixer(_added_up(found.where("part >= 0"), Pairs.SIZES), Pairs.STEPS)
-    samples = [np.frombuffer(row["counts"], "<i8") for row in found.where("part < 0").collect()]
-    sample = np.sort(np.concatenate([np.zeros(0, np.int64), *samples]))
-    np.random.default_rng(0).shuffle(sample)
-    mixer.fit([_unpacked(sample[i : i + 500]) for i in range(0, len(sample), 500)])
-    return mixer
+    tables = _added_up(found.where("part >= 0"), Pairs.SIZES)
+    return fitted_mixer(tables, Pairs, found.where("part < 0"), _counted_pairs)
 
 
 def word_scores(counts: DataFrame) -> tuple[DataFrame, int]:
@@ -408,10 +501,7 @@ def word_scores(counts: DataFrame) -> tuple[DataFrame, int]:
         F.sum("train").alias("n"), F.count("*").alias("v"), F.count_if(F.col("train") == 1).alias("once")
     ).first()
     tokens, distinct = row["n"] or 0, row["v"]
-    mixer = Mixer(_spelling_counts(learned), Spelling.STEPS)
-    drawn = learned.orderBy(F.xxhash64("word"), "word").select("word").limit(FIT_WORDS)
-    own = _as_bytes(pa.array([r["word"] for r in drawn.collect()], pa.string()))
-    mixer.fit([Spelling(own[i : i + 200]) for i in range(0, len(own), 200)])
+    mixer = fitted_mixer(_spelling_counts(learned), Spelling, learned.select("word"), _spelled)
     new = (row["once"] + 0.5) / (tokens + 1)
     model = counts.sparkSession.sparkContext.broadcast(mixer)
 
@@ -461,7 +551,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     ).toArrow()
     end = words.where(F.col("word") == END).first()
     frequent = common["word"].combine_chunks()
-    mixer = pair_mixer(docs.where(is_training), frequent, tokens)
+    mixer = pair_mixer(docs.where(is_training), frequent)
     left = 1 - sum(10 ** common["score"].to_numpy()) - (10 ** end["score"] if end else 0)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, common["base"].to_numpy(), mixer))
     end_known, end_base = (float(end["train"] > 0), end["base"]) if end else (0.0, 0.0)

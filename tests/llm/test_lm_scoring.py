@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payscope.llm import lm_scoring
@@ -35,3 +36,27 @@ def test_repetitions_adapt_the_weight_within_their_own_text():
 def test_no_words():
     none = np.zeros(0, np.int64)
     assert len(lm_scoring.with_repetitions(np.zeros(0), none, none)) == 0
+
+
+def test_mixing_weights_are_learned_from_every_training_word(spark, monkeypatch):
+    # Made-up words; there are more of them than one block holds.
+    words = [f"word{i}" for i in range(50_000)]
+    rows = spark.createDataFrame([(w,) for w in words], "word string").repartition(3)
+    seen, real = [], lm_scoring.Mixer.fit
+    monkeypatch.setattr(lm_scoring.Mixer, "fit", lambda self, *cells: seen.append(cells) or real(self, *cells))
+    tables = lm_scoring._spelling_counts(rows)
+    mixer = lm_scoring.fitted_mixer(tables, lm_scoring.Spelling, rows, lm_scoring._spelled)
+    *_, zeros, ones = seen[0]
+    assert zeros.sum() + ones.sum() == 8 * sum(len(w) + 1 for w in words)
+    known, other = mixer.log10(lm_scoring.Spelling([b"word777", b"qzx;~!?"]))
+    assert known > -6 > other
+
+
+def test_weights_for_pairs_are_learned_from_every_place(spark, monkeypatch):
+    # Made-up texts of two words and an end each, three places in all.
+    texts = spark.createDataFrame([("a b",)] * 40_000, "text string").repartition(3)
+    seen, real = [], lm_scoring.Mixer.fit
+    monkeypatch.setattr(lm_scoring.Mixer, "fit", lambda self, *cells: seen.append(cells) or real(self, *cells))
+    lm_scoring.pair_mixer(texts, pa.array(["a", "b"]))
+    step, *_, zeros, ones = seen[0]
+    assert (zeros + ones)[step == 0].sum() == 3 * 40_000
